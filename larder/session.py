@@ -71,3 +71,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise functions of ``module_name`` by value when Spark sends them to Python workers.
+
+    Code that runs inside tasks (``mapInPandas`` and friends) then needs no
+    installed copy of this package on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
