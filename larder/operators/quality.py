@@ -60,6 +60,24 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*checked)
 
 
+def range_violations(df: DataFrame) -> dict[str, int]:
+    """Number of values beyond their column's unsigned range, per checked column of ``df``.
+
+    One aggregate over the columns that have a declared range; a clean table
+    gives an empty dict.
+    """
+    checked = [c for c in df.columns if c in UNSIGNED_LIMITS]
+    if not checked:
+        return {}
+    counts = df.agg(
+        *[
+            F.sum(F.when((F.col(c) < 0) | (F.col(c) > UNSIGNED_LIMITS[c]), 1).otherwise(0)).alias(c)
+            for c in checked
+        ]
+    ).first()
+    return {c: counts[c] for c in checked if counts[c]}
+
+
 def duplicate_orders(orders: DataFrame) -> DataFrame:
     """Orders staged more than once: rows, distinct files and repeats within a file."""
     per_file = orders.groupBy("order_id", "source_file").agg(F.count(F.lit(1)).alias("rows"))

@@ -43,8 +43,10 @@ def snapshot_tables(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]
 
 def _range_check(orders: DataFrame, lines: DataFrame) -> None:
     """Fail before any write when a value does not fit its declared column."""
-    Q.clean_orders(orders).agg(F.count(F.lit(1))).collect()
-    Q.clean_order_lines(lines).agg(F.count(F.lit(1))).collect()
+    for name, df in (("orders", orders), ("order_products", lines)):
+        bad = Q.range_violations(df)
+        if bad:
+            raise ValueError(f"{name}: values out of range per column: {bad}")
 
 
 def load_snapshot(

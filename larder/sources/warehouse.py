@@ -47,6 +47,8 @@ def snapshot_overwrite(df: DataFrame, database: str, table: str) -> None:
 
 def load_audit(spark: SparkSession, database: str) -> DataFrame:
     """Rows held by each warehouse table: (table_name, row_count)."""
+    for name in WAREHOUSE_TABLES:
+        spark.catalog.refreshTable(table_name(database, name))
     counts = [
         spark.table(table_name(database, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
