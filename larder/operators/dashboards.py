@@ -81,33 +81,39 @@ def total_aisles(aisle_stats: DataFrame) -> DataFrame:
 
 
 def executive_summary(orders: DataFrame, lines: DataFrame, aisle_limit: int = 30) -> DataFrame:
-    """The eight headline numbers in one row, from one scan of each fact table.
+    """The eight headline numbers in one row, from one aggregate over both fact tables.
 
-    ``total_aisles`` is the row count of the aisle summary cut at
-    ``aisle_limit``, i.e. the smaller of the limit and the number of aisle groups.
+    Orders and lines are tagged and unioned (only the columns the figures use),
+    so a single aggregation job reads each table once. ``total_aisles`` is the
+    row count of the aisle summary cut at ``aisle_limit``, i.e. the smaller of
+    the limit and the number of aisle groups.
     """
-    per_orders = orders.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_distinct("user_id").alias("unique_users"),
-        exact_mean_2dp(F.sum("product_count"), F.count(F.lit(1))).alias("avg_basket_size"),
+    tag = F.col("_from_orders")
+    both = orders.select(F.lit(True).alias("_from_orders"), "user_id", "product_count").unionByName(
+        lines.select(
+            F.lit(False).alias("_from_orders"), "reordered", "product_name", "department", "aisle_id", "aisle"
+        ),
+        allowMissingColumns=True,
     )
-    per_lines = lines.agg(
-        F.count(F.lit(1)).alias("total_products_ordered"),
-        rate_multiply_first(F.sum("reordered"), F.count(F.lit(1))).alias("reorder_rate_pct"),
-        F.count_distinct("product_name").alias("unique_products"),
-        F.count_distinct("department").alias("total_departments"),
-        F.count_distinct("aisle_id", "aisle", "department").alias("aisle_groups"),
+    order_rows = F.count(F.when(tag, F.lit(1)))
+    line_rows = F.count(F.when(~tag, F.lit(1)))
+
+    def on_lines(c: str):
+        return F.when(~tag, F.col(c))
+
+    figures = both.agg(
+        order_rows.alias("total_orders"),
+        line_rows.alias("total_products_ordered"),
+        F.count_distinct(F.when(tag, F.col("user_id"))).alias("unique_users"),
+        exact_mean_2dp(F.sum(F.when(tag, F.col("product_count"))), order_rows).alias("avg_basket_size"),
+        rate_multiply_first(F.sum(on_lines("reordered")), line_rows).alias("reorder_rate_pct"),
+        F.count_distinct(on_lines("product_name")).alias("unique_products"),
+        F.count_distinct(on_lines("department")).alias("total_departments"),
+        F.count_distinct(on_lines("aisle_id"), on_lines("aisle"), on_lines("department")).alias("aisle_groups"),
     )
-    line_values = {c: per_lines.select(c).scalar() for c in per_lines.columns}
-    return per_orders.select(
-        "total_orders",
-        line_values["total_products_ordered"].alias("total_products_ordered"),
-        "unique_users",
-        "avg_basket_size",
-        line_values["reorder_rate_pct"].alias("reorder_rate_pct"),
-        line_values["unique_products"].alias("unique_products"),
-        line_values["total_departments"].alias("total_departments"),
-        F.least(line_values["aisle_groups"], F.lit(aisle_limit)).cast("long").alias("total_aisles"),
+    return figures.select(
+        *[c for c in figures.columns if c != "aisle_groups"],
+        F.least(F.col("aisle_groups"), F.lit(aisle_limit)).cast("long").alias("total_aisles"),
     )
 
 
