@@ -13,6 +13,7 @@ records why), and appends the orders and lines of the valid ones to the lake.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,12 @@ def load_snapshot(
     _range_check(orders, lines)
     typed_orders = Q.clean_orders(orders)
     typed_lines = Q.clean_order_lines(lines)
-    for name, df in snapshot_tables(typed_orders, typed_lines).items():
-        W.snapshot_overwrite(df, database, name)
+    tables = snapshot_tables(typed_orders, typed_lines)
+    # the seven overwrites are independent jobs; submitted together they share the executors
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        writes = [pool.submit(W.snapshot_overwrite, df, database, name) for name, df in tables.items()]
+        for write in writes:
+            write.result()
     return W.load_audit(spark, database)
 
 
