@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """The first ``k`` rows in ``order`` (all rows, sorted, when ``k`` is None)."""
@@ -54,6 +56,7 @@ def global_row_number(
     part = "__range_part"
     keyed = df.repartitionByRange(num_partitions, *order).withColumn(part, F.spark_partition_id())
     # pin the range boundaries so both uses below see the same partitioning
+    ensure_checkpoint_dir(spark)
     keyed = keyed.checkpoint(eager=True)
     sizes = keyed.groupBy(part).agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

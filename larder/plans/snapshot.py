@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import marts as M
 from larder.operators import quality as Q
-from larder.session import new_run_dir
+from larder.session import ensure_checkpoint_dir, new_run_dir
 from larder.sources import lake as L
 from larder.sources import payloads as P
 from larder.sources import warehouse as W
@@ -85,6 +85,7 @@ def ingest_payloads(spark: SparkSession, log: DataFrame, lake_root: str, run_id:
     time for both appends and the rejection record.
     """
     run_id = run_id or uuid.uuid4().hex
+    ensure_checkpoint_dir(spark)
     checked = P.with_payload_status(log).drop("payload").checkpoint(eager=True)
     rejected = checked.where(F.col("status") != P.OK).select("batch_id", "landed_at", "status")
     valid = checked.where(F.col("status") == P.OK)

@@ -65,6 +65,11 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has the session's shared folder to write to."""
+    return work_root(spark)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the work root for one job run."""
     path = f"{work_root(spark)}/larder/{name}/{uuid.uuid4().hex}"
