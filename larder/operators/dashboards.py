@@ -343,3 +343,64 @@ def top_products_with_rate(top_products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best sellers with lines and reorder rate."""
     return top_k(top_products, product_order(), n).select("product_name", "order_count", "reorder_rate")
 
+
+
+# -- further views -----------------------------------------------------------
+
+
+def reorder_rate_by_cart_position(lines: DataFrame) -> DataFrame:
+    """Lines, reorders and reorder rate per position in the cart, by position.
+
+    Products put in the cart first are the habitual ones; the rate falling with
+    position shows how much of a basket is routine.
+    """
+    from larder.functions.columns import rate_divide_first
+
+    return (
+        lines.groupBy(F.col("add_to_cart_order").cast("int").alias("add_to_cart_order"))
+        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("reordered").cast("long").alias("reorder_count"))
+        .withColumn("reorder_rate", rate_divide_first("reorder_count", "line_count"))
+        .orderBy("add_to_cart_order")
+    )
+
+
+def department_hour_profile(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines per department and hour of day, with the hour's share of the department's lines.
+
+    Each order's hour comes from its distinct (order_id, hour) rows, so an order
+    staged in several files does not multiply its lines; lines whose order is
+    not staged are left out. The join is on order_id and is left to the
+    optimizer (sort-merge for two large inputs).
+    """
+    from pyspark.sql import Window
+
+    hours = orders.select("order_id", "order_hour_of_day").distinct()
+    counted = (
+        lines.select("order_id", "department_id", "department")
+        .join(hours, "order_id")
+        .groupBy(
+            F.col("department_id").cast("int").alias("department_id"),
+            "department",
+            F.col("order_hour_of_day").cast("smallint").alias("order_hour_of_day"),
+        )
+        .agg(F.count(F.lit(1)).alias("line_count"))
+    )
+    # at most one row per hour value within a department
+    per_department = Window.partitionBy("department_id", "department")
+    return counted.withColumn(
+        "share_pct", rate_multiply_first(F.col("line_count"), F.sum("line_count").over(per_department))
+    ).orderBy("department_id", "department", "order_hour_of_day")
+
+
+def order_gap_distribution(orders: DataFrame) -> DataFrame:
+    """Order rows per days since the customer's previous order; null for first orders.
+
+    NaN and infinite gaps count as unknown (null), like a first order.
+    """
+    from larder.functions.columns import finite_or_null
+
+    return (
+        orders.groupBy(finite_or_null("days_since_prior_order").alias("days_since_prior_order"))
+        .agg(F.count(F.lit(1)).alias("order_count"))
+        .orderBy(F.asc_nulls_first("days_since_prior_order"))
+    )

@@ -283,3 +283,21 @@ def all_product_loyalty_distribution(spark: SparkSession, folder: str) -> DataFr
         .agg(F.count(F.lit(1)).alias("product_count"), F.sum("lines").cast("long").alias("line_count"))
         .orderBy(F.desc("product_count"), F.asc("loyalty_level"))
     )
+
+
+# -- further views -----------------------------------------------------------
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder rate per position in the cart."""
+    return D.reorder_rate_by_cart_position(_lines(spark, folder))
+
+
+def department_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per department and hour of day, with each hour's share of the department."""
+    return D.department_hour_profile(_orders(spark, folder), _lines(spark, folder))
+
+
+def order_gap_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per days since the customer's previous order."""
+    return D.order_gap_distribution(_orders(spark, folder))
