@@ -1,67 +1,144 @@
 """Recompute every dashboard result from one snapshot in one job.
 
-The snapshot's summary tables and the few fact-level aggregates the
-dashboards need are declared once and shared by all 27 questions. The answers
-form a single plan executed as one job, in which Spark reuses each identical
-aggregation exchange, so the facts are scanned once per distinct summary
-rather than once per question. The answers are
-returned together as one long table, one row per result row:
-(dashboard, question, position, row), where ``row`` is the result row as JSON
-and ``position`` its 1-based place in the question's order.
+Each fact table is scanned into one small pre-aggregated cube:
+
+* orders by (hour, day, basket size) with their row count, bounded by the
+  number of hour, day and size values;
+* lines by product variant (id, name, aisle, department) and reorder flag,
+  bounded by the number of variants.
+
+Two narrow passes add what a cube cannot carry: distinct orders per
+department and distinct customers. The four results are checkpointed, and the
+five summary tables and all 27 answers are derived from them, so the facts are
+read four times in all rather than once per question, and every later step
+works on a few thousand rows. The answers are returned together as one long
+table, one row per result row: (dashboard, question, position, row), where
+``row`` is the result row as JSON and ``position`` its 1-based place in the
+question's order.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.columns import exact_mean_2dp, rate_divide_first, rate_multiply_first, reorder_label
 from larder.operators import dashboards as D
-from larder.operators import marts as M
+from larder.operators.marts import aisle_order, department_order, product_order
 from larder.operators.quality import clean_order_lines, clean_orders
+from larder.operators.ranking import top_k
+from larder.session import ensure_checkpoint_dir
 from larder.sources.tables import staged_order_lines, staged_orders
 
 EXECUTIVE = "executive summary"
 WHEN_WHERE = "when and where"
 INSIGHTS = "business insights"
 
+ORDER_CUBE_KEYS = ["order_hour_of_day", "order_dow", "product_count"]
+LINE_CUBE_KEYS = ["product_id", "product_name", "aisle_id", "aisle", "department_id", "department", "reordered"]
 
-def snapshot_summaries(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """The summary tables plus the fact aggregates the dashboards read."""
+
+def fact_cubes(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """The two cubes and two distinct counts everything else is derived from, checkpointed."""
+    ensure_checkpoint_dir(orders.sparkSession)
     parts = {
-        "top_products": M.top_products(lines),
-        "department_stats": M.department_stats(lines),
-        "aisle_stats": M.aisle_stats(lines),
-        "hourly_distribution": M.hourly_distribution(orders),
-        "dow_distribution": M.dow_distribution(orders),
-        "order_totals": orders.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("user_id").alias("users"),
-            F.sum("product_count").alias("products"),
+        "orders": orders.groupBy(*ORDER_CUBE_KEYS).agg(F.count(F.lit(1)).alias("n")),
+        "lines": lines.groupBy(*LINE_CUBE_KEYS).agg(F.count(F.lit(1)).alias("n")),
+        "department_orders": lines.groupBy("department_id", "department").agg(
+            F.count_distinct("order_id").alias("order_count")
         ),
-        "basket_sizes": D.basket_size_distribution(orders),
-        "line_totals": lines.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("reordered").alias("reorders"),
-            F.count_distinct("product_name").alias("names"),
+        "users": orders.agg(F.count_distinct("user_id").alias("users")),
+    }
+    # four independent jobs; submitted together they share the executors
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        done = {name: pool.submit(df.checkpoint, True) for name, df in parts.items()}
+        return {name: future.result() for name, future in done.items()}
+
+
+def snapshot_summaries(cubes: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five summary tables and the fact figures the dashboards read, from the cubes."""
+    oc, lc = cubes["orders"], cubes["lines"]
+    weighted_reorders = F.sum(F.col("reordered") * F.col("n")).cast("long")
+    products = lc.groupBy("product_id", "product_name").agg(
+        F.sum("n").alias("order_count"), weighted_reorders.alias("reorder_count")
+    )
+    top_products = top_k(
+        products.select(
+            "product_id", "product_name", "order_count", "reorder_count",
+            rate_divide_first("reorder_count", "order_count").alias("reorder_rate"),
         ),
-        "reorder_flags": D.reorder_vs_new(lines),
+        product_order(),
+        30,
+    )
+    departments = lc.groupBy("department_id", "department").agg(
+        F.sum("n").alias("total_products_ordered"),
+        F.count_distinct("product_id").alias("unique_products"),
+        weighted_reorders.alias("reorder_count"),
+    ).join(cubes["department_orders"], ["department_id", "department"])
+    department_stats = departments.select(
+        F.col("department_id").cast("int"), "department", "total_products_ordered", "unique_products",
+        "reorder_count", "order_count",
+        rate_divide_first("reorder_count", "total_products_ordered").alias("reorder_rate"),
+    ).orderBy(*department_order())
+    aisles = lc.groupBy("aisle_id", "aisle", "department").agg(
+        F.sum("n").alias("total_products_ordered"), F.count_distinct("product_id").alias("unique_products")
+    )
+    aisle_stats = top_k(
+        aisles.select(F.col("aisle_id").cast("int"), "aisle", "department", "total_products_ordered", "unique_products"),
+        aisle_order(),
+        30,
+    )
+
+    def per(key: str, alias: str) -> DataFrame:
+        return (
+            oc.groupBy(F.col(key).cast("smallint").alias(alias))
+            .agg(F.sum("n").alias("order_count"))
+            .orderBy(alias)
+        )
+
+    basket_sizes = (
+        oc.groupBy(F.col("product_count").cast("int").alias("basket_size"))
+        .agg(F.sum("n").alias("order_count"))
+        .orderBy("basket_size")
+    )
+    flags = (
+        lc.groupBy("reordered")
+        .agg(F.sum("n").alias("count"))
+        .orderBy(F.desc("count"), F.asc("reordered"))
+        .select(reorder_label("reordered").alias("order_type"), "count")
+    )
+    order_totals = oc.agg(
+        F.sum("n").alias("rows"), F.sum(F.col("product_count") * F.col("n")).alias("products")
+    )
+    line_totals = lc.agg(
+        F.sum("n").alias("rows"), weighted_reorders.alias("reorders"), F.count_distinct("product_name").alias("names")
+    )
+    return {
+        "top_products": top_products,
+        "department_stats": department_stats,
+        "aisle_stats": aisle_stats,
+        "hourly_distribution": per("order_hour_of_day", "order_hour_of_day"),
+        "dow_distribution": per("order_dow", "order_dow"),
+        "order_totals": order_totals,
+        "users": cubes["users"],
+        "basket_sizes": basket_sizes,
+        "line_totals": line_totals,
+        "reorder_flags": flags,
     }
-    return parts
 
 
 def dashboard_results(s: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
     """All 27 dashboard results from the snapshot summaries."""
-    from larder.functions.columns import exact_mean_2dp, rate_multiply_first
-
-    o, ln = s["order_totals"], s["line_totals"]
+    o, ln, users = s["order_totals"], s["line_totals"], s["users"]
     tp, ds, ais = s["top_products"], s["department_stats"], s["aisle_stats"]
     hd, dd = s["hourly_distribution"], s["dow_distribution"]
     return {
         (EXECUTIVE, "total_orders"): o.select(F.col("rows").alias("total_orders")),
         (EXECUTIVE, "total_products_ordered"): ln.select(F.col("rows").alias("total_products_ordered")),
-        (EXECUTIVE, "unique_users"): o.select(F.col("users").alias("unique_users")),
+        (EXECUTIVE, "unique_users"): users.select(F.col("users").alias("unique_users")),
         (EXECUTIVE, "avg_basket_size"): o.select(exact_mean_2dp("products", "rows").alias("avg_basket_size")),
         (EXECUTIVE, "overall_reorder_rate"): ln.select(rate_multiply_first("reorders", "rows").alias("reorder_rate_pct")),
         (EXECUTIVE, "unique_products"): ln.select(F.col("names").alias("unique_products")),
@@ -104,7 +181,7 @@ def _long_form(dashboard: str, question: str, result: DataFrame) -> DataFrame:
 
 def refresh_dashboards(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every dashboard result in long form, from one snapshot of ``orders`` and ``lines``."""
-    summaries = snapshot_summaries(clean_orders(orders), clean_order_lines(lines))
+    summaries = snapshot_summaries(fact_cubes(clean_orders(orders), clean_order_lines(lines)))
     parts = [_long_form(d, q, df) for (d, q), df in dashboard_results(summaries).items()]
     return reduce(DataFrame.unionByName, parts)
 
