@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import _col
-from larder.session import ship_by_value
+from larder.session import ensure_checkpoint_dir, ship_by_value
 
 ship_by_value(__name__)
 
@@ -82,6 +82,9 @@ def heavy_hitter_counters(df: DataFrame, column: str, k: int = 2000) -> DataFram
 
     partial = df.select(column).mapInPandas(summarise, "item long, estimate long, rows long")
     merged = partial.groupBy("item").agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows"))
+    # at most k counters per task: checkpoint them so the Python pass runs once
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
     total = merged.agg(F.sum("rows")).scalar()
     return merged.where(F.col("item").isNotNull()).select("item", "estimate", total.alias("total"))
 
