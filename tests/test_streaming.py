@@ -50,3 +50,46 @@ def test_window_counts_and_running_totals_equal_batch(spark, odd, scratch):
     start_complete_to_folder(department_totals(payload_stream(spark, landing)), f"{scratch}/d", f"{scratch}/dck").awaitTermination()
     got = sorted(map(tuple, read_result(spark, f"{scratch}/d", "department_id INT, department STRING, total_products_ordered BIGINT, reorder_count BIGINT, reorder_rate DOUBLE").collect()))
     assert got == sorted(map(tuple, department_totals(log).collect()))
+
+
+def _brute_force(spark, folder):
+    """Window and department figures from the payload text with Python's json module."""
+    import datetime as dt
+    import json
+
+    required_orders = ["order_id", "user_id", "order_number", "order_dow", "order_hour_of_day"]
+    required_products = ["product_id", "product_name", "aisle_id", "aisle", "department_id", "department",
+                         "add_to_cart_order", "reordered"]
+    windows, departments = {}, {}
+    for row in order_payloads(spark, folder).collect():
+        try:
+            doc = json.loads(row.payload)
+        except ValueError:
+            continue
+        orders = doc.get("orders") or []
+        if any(o.get(f) is None for o in orders for f in required_orders):
+            continue
+        if any(p.get(f) is None for o in orders for p in (o.get("products") or []) for f in required_products):
+            continue
+        start = row.fetched_at.replace(minute=30 if row.fetched_at.minute >= 30 else 0, second=0, microsecond=0)
+        w = windows.setdefault(start, [0, 0, 0])
+        w[0] += 1
+        w[1] += len(orders)
+        w[2] += sum(len(o.get("products") or []) for o in orders)
+        for o in orders:
+            for p in o.get("products") or []:
+                d = departments.setdefault((p["department_id"], p["department"]), [0, 0])
+                d[0] += 1
+                d[1] += p["reordered"]
+    windows = {(k, k + dt.timedelta(minutes=30), *v) for k, v in windows.items()}
+    return windows, departments
+
+
+def test_streaming_aggregates_equal_a_plain_json_count(spark, odd):
+    from larder.plans import streams
+
+    windows, departments = _brute_force(spark, odd)
+    assert set(map(tuple, streams.landed_orders_per_window(spark, odd).collect())) == windows
+    got = {(r.department_id, r.department): [r.total_products_ordered, r.reorder_count]
+           for r in streams.running_department_totals(spark, odd).collect()}
+    assert got == departments
