@@ -78,7 +78,10 @@ def _product_lacks_value(p: Column) -> Column:
 
 def with_payload_status(log: DataFrame, text_col: str = "payload") -> DataFrame:
     """Add ``doc`` (the parsed payload) and ``status`` to every landing-log row."""
-    parsed = log.withColumn("doc", parse_payload(text_col))
+    # Exploding a one-element array makes the parsed struct a generated column:
+    # later filters and field accesses cannot be pushed below it, so the text
+    # is parsed exactly once per row.
+    parsed = log.select("*", F.explode(F.array(parse_payload(text_col))).alias("doc"))
     text = F.col(text_col)
     doc = F.col("doc")
     orders = doc["orders"]
