@@ -221,3 +221,29 @@ def flatten_order_products(valid: DataFrame) -> DataFrame:
         F.col("order_id").cast("long"),
         *[F.col(f"p.{name}").cast(dtype).alias(name) for name, dtype in PRODUCT_FIELDS],
     )
+
+
+def read_landed_files(spark, path: str, file_glob: str = "*.json"):
+    """Landed payload files as landing-log rows, one row per file.
+
+    Each file holds one payload, compact or pretty-printed. ``source_file`` is
+    the file's path, ``landed_at`` its modification time, and ``fetched_at``
+    and ``batch_id`` come from the file name ``orders_YYYYMMDD_HHMMSS.json``
+    (the batch id is the fetch time as a number, YYYYMMDDHHMMSS). Validation
+    and flattening then apply exactly as to the landing log.
+    """
+    files = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    stamp = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{8}_\d{6})", 1)
+    return files.select(
+        F.regexp_replace(stamp, "_", "").try_cast("long").alias("batch_id"),
+        F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz").alias("fetched_at"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("payload"),
+    )

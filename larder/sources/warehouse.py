@@ -56,3 +56,12 @@ def load_audit(spark: SparkSession, database: str) -> DataFrame:
         for name in WAREHOUSE_TABLES
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def warehouse_listing(spark: SparkSession, database: str) -> DataFrame:
+    """The warehouse's tables and their columns: (table_name, position, column_name, data_type)."""
+    rows = []
+    for name in WAREHOUSE_TABLES:
+        for position, field in enumerate(spark.table(table_name(database, name)).schema.fields, start=1):
+            rows.append((name, position, field.name, field.dataType.simpleString()))
+    return spark.createDataFrame(rows, "table_name STRING, position INT, column_name STRING, data_type STRING")

@@ -14,11 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.schemas import PAYLOAD_LOG_SCHEMA
 
 
-def payload_stream(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
-    """Stream the landing-log files under ``path`` (optionally only those matching ``file_glob``)."""
+def payload_stream(
+    spark: SparkSession, path: str, file_glob: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Stream the landing-log files under ``path`` (optionally only those matching ``file_glob``).
+
+    With ``archive_dir``, files are moved there once the batch that read them
+    has committed, so the landing area holds only pending input.
+    """
     reader = spark.readStream.schema(PAYLOAD_LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.parquet(path)
 
 

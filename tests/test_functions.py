@@ -1,3 +1,5 @@
+"""Column expressions on made-up values."""
+
 from pyspark.sql import functions as F
 
 from larder.functions import (

@@ -1,3 +1,5 @@
+"""Frequent product sets; the random baskets are made up for the test."""
+
 import math
 import random
 from itertools import combinations

@@ -1,3 +1,5 @@
+"""Typing and audits of staged rows; every row here is made up for the test."""
+
 import pytest
 
 from larder.operators import quality as Q

@@ -1,3 +1,5 @@
+"""Rankings; the random rows are made up for the test."""
+
 import random
 
 from pyspark.sql import Window
