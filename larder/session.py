@@ -46,22 +46,31 @@ def _conf(spark: SparkSession, key: str) -> str | None:
         return None
 
 
+def _context_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and staged tables of this session."""
+    """The shared folder for checkpoints and staged tables of this session.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only when neither is set is a private folder created and registered as the
+    context's checkpoint folder, for local runs and tests.
+    """
     root = _conf(spark, "spark.checkpoint.dir")
+    context_dir = _context_dir(spark)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = context_dir
     if not root:
         root = tempfile.mkdtemp(prefix="larder-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
+    if context_dir is None:
+        try:
             spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+        except Exception:
+            pass
     return root.rstrip("/")
 
 
