@@ -2,6 +2,8 @@
 
     python -m larder list
     python -m larder run top_products --data /path/to/tables [--out /path/result] [--master local[8]]
+    python -m larder load --data /path/to/tables --database orders_analytics [--location /shared/warehouse]
+    python -m larder dashboards --database orders_analytics [--out /path/result]
 
 A run prints up to 50 result rows, or writes the whole result as Parquet with
 ``--out``.
@@ -24,6 +26,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--master", default=None)
+    load = sub.add_parser("load", help="load the staged lake of a folder into a warehouse database")
+    load.add_argument("--data", required=True)
+    load.add_argument("--database", default="orders_analytics")
+    load.add_argument("--location", default=None)
+    load.add_argument("--master", default=None)
+    dash = sub.add_parser("dashboards", help="answer every dashboard question from a loaded warehouse")
+    dash.add_argument("--database", default="orders_analytics")
+    dash.add_argument("--out", default=None)
+    dash.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
@@ -31,7 +42,21 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
     spark = build_session(master=args.master)
-    result = registry[args.job](spark, args.data)
+    if args.command == "load":
+        from larder.plans.snapshot import load_snapshot
+        from larder.sources.tables import staged_order_lines, staged_orders
+
+        result = load_snapshot(
+            spark, staged_orders(spark, args.data), staged_order_lines(spark, args.data), args.database, args.location
+        )
+        result.show(truncate=False)
+        return
+    if args.command == "dashboards":
+        from larder.plans.dashboard_refresh import warehouse_dashboards
+
+        result = warehouse_dashboards(spark, args.database)
+    else:
+        result = registry[args.job](spark, args.data)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -186,6 +186,30 @@ def refresh_dashboards(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def warehouse_summaries(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The dashboards' inputs read from a loaded warehouse instead of the lake.
+
+    The five summary tables are used as stored; the fact figures come from one
+    small cube per fact table, as in the refresh.
+    """
+    from larder.sources.warehouse import table_name
+
+    def table(name: str) -> DataFrame:
+        return spark.table(table_name(database, name))
+
+    cubes = fact_cubes(table("orders"), table("order_products"))
+    derived = snapshot_summaries(cubes)
+    for name in ("top_products", "department_stats", "aisle_stats", "hourly_distribution", "dow_distribution"):
+        derived[name] = table(name)
+    return derived
+
+
+def warehouse_dashboards(spark: SparkSession, database: str) -> DataFrame:
+    """Every dashboard result in long form, answered from the warehouse tables."""
+    parts = [_long_form(d, q, df) for (d, q), df in dashboard_results(warehouse_summaries(spark, database)).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All 27 dashboard results over the staged lake of ``folder``."""
     return refresh_dashboards(staged_orders(spark, folder), staged_order_lines(spark, folder))
