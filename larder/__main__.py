@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     dash = sub.add_parser("dashboards", help="answer every dashboard question from a loaded warehouse")
     dash.add_argument("--database", default="orders_analytics")
     dash.add_argument("--out", default=None)
+    dash.add_argument("--location", default=None, help="folder a load wrote, when the catalog does not persist")
     dash.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     registry = jobs()
@@ -53,7 +54,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.command == "dashboards":
         from larder.plans.dashboard_refresh import warehouse_dashboards
+        from larder.sources.warehouse import warehouse_attach
 
+        if args.location:
+            warehouse_attach(spark, args.database, args.location)
         result = warehouse_dashboards(spark, args.database)
     else:
         result = registry[args.job](spark, args.data)

@@ -33,6 +33,20 @@ def warehouse_create(spark: SparkSession, database: str, location: str | None =
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name(database, name)} ({ddl(schema)}) USING parquet")
 
 
+def warehouse_attach(spark: SparkSession, database: str, location: str) -> None:
+    """Register the seven tables already stored under ``location`` in this session's catalog.
+
+    Needed when the catalog does not persist between applications (no
+    metastore): a later application attaches the folders a load wrote.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    for name, (schema, _) in WAREHOUSE_TABLES.items():
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table_name(database, name)} ({ddl(schema)}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{name}'"
+        )
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Columns of ``df`` in the table's declared order and types (ANSI casts fail on overflow)."""
     schema, _ = WAREHOUSE_TABLES[table]
