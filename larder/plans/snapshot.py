@@ -30,7 +30,12 @@ DEFAULT_DATABASE = "orders_analytics"
 
 
 def snapshot_tables(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """The seven warehouse tables built from typed orders and lines."""
+    """The seven warehouse tables built from typed orders and lines.
+
+    Each summary is its own pruned aggregation (three to five columns of the
+    lines, one of the orders); they run concurrently with the two fact writes,
+    which dominate the load's reading.
+    """
     return {
         "orders": orders,
         "order_products": lines,
