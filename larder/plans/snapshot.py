@@ -49,10 +49,12 @@ def snapshot_tables(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]
 
 def _range_check(orders: DataFrame, lines: DataFrame) -> None:
     """Fail before any write when a value does not fit its declared column."""
-    for name, df in (("orders", orders), ("order_products", lines)):
-        bad = Q.range_violations(df)
-        if bad:
-            raise ValueError(f"{name}: values out of range per column: {bad}")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checks = {name: pool.submit(Q.range_violations, df) for name, df in (("orders", orders), ("order_products", lines))}
+        for name, check in checks.items():
+            bad = check.result()
+            if bad:
+                raise ValueError(f"{name}: values out of range per column: {bad}")
 
 
 def load_snapshot(
