@@ -404,3 +404,51 @@ def order_gap_distribution(orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("order_count"))
         .orderBy(F.asc_nulls_first("days_since_prior_order"))
     )
+
+
+def catalog_top_products(lines: DataFrame, catalog: DataFrame, n: int = 30) -> DataFrame:
+    """Best sellers by catalog product, under the catalog's current name.
+
+    Lines are first summed per product_id (every spelling of a product merges),
+    then joined to the catalog by id; a product missing from the catalog keeps
+    a null name. The join sees one row per product, not per line.
+    """
+    from larder.functions.columns import rate_divide_first
+
+    per_product = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("reordered").cast("long").alias("reorder_count")
+    )
+    named = per_product.join(catalog.select("product_id", "product_name"), "product_id", "left")
+    ranked = named.select(
+        F.col("product_id").cast("long"),
+        "product_name",
+        "order_count",
+        "reorder_count",
+        rate_divide_first("reorder_count", "order_count").alias("reorder_rate"),
+    )
+    return top_k(ranked, [F.desc("order_count"), F.asc("product_id")], n)
+
+
+def user_reorder_cadence(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per customer: orders, median days between orders and the share of lines that are reorders.
+
+    Orders count once per order_id (repeated staged rows collapse); the median
+    is the exact median of the finite gaps of those orders (null when there
+    are none). Lines are summed per order first, then per customer, so no
+    customer's lines are gathered.
+    """
+    from larder.functions.columns import finite_or_null, rate_multiply_first
+
+    per_order = orders.select(
+        "order_id", "user_id", finite_or_null("days_since_prior_order").alias("gap")
+    ).distinct()
+    order_lines = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.when(F.col("reordered") == 1, 1).otherwise(0)).alias("reorders")
+    )
+    joined = per_order.join(order_lines, "order_id", "left")
+    return joined.groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.median("gap").alias("median_days_between"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("line_count"),
+        rate_multiply_first(F.sum("reorders"), F.sum("lines")).alias("reorder_share_pct"),
+    )

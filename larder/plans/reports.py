@@ -301,3 +301,15 @@ def department_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
 def order_gap_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per days since the customer's previous order."""
     return D.order_gap_distribution(_orders(spark, folder))
+
+
+def catalog_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 best sellers by catalog product, with the catalog's current names."""
+    from larder.sources.tables import product_catalog
+
+    return D.catalog_top_products(_lines(spark, folder), product_catalog(spark, folder))
+
+
+def user_reorder_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders, median days between orders, reorder share of lines."""
+    return D.user_reorder_cadence(_orders(spark, folder), _lines(spark, folder))
