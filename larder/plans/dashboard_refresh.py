@@ -1,20 +1,11 @@
 """Recompute every dashboard result from one snapshot in one job.
 
-Each fact table is scanned into one small pre-aggregated cube:
-
-* orders by (hour, day, basket size) with their row count, bounded by the
-  number of hour, day and size values;
-* lines by product variant (id, name, aisle, department) and reorder flag,
-  bounded by the number of variants.
-
-Two narrow passes add what a cube cannot carry: distinct orders per
-department and distinct customers. The four results are checkpointed, and the
-five summary tables and all 27 answers are derived from them, so the facts are
-read four times in all rather than once per question, and every later step
-works on a few thousand rows. The answers are returned together as one long
-table, one row per result row: (dashboard, question, position, row), where
-``row`` is the result row as JSON and ``position`` its 1-based place in the
-question's order.
+The facts are read into small checkpointed cubes (see ``larder.operators.cubes``)
+and the five summary tables and all 27 answers are derived from them, so the
+facts are read four times in all rather than once per question. The answers
+are returned together as one long table, one row per result row:
+(dashboard, question, position, row), where ``row`` is the result row as JSON
+and ``position`` its 1-based place in the question's order.
 """
 
 from __future__ import annotations
@@ -34,6 +25,7 @@ EXECUTIVE = "executive summary"
 WHEN_WHERE = "when and where"
 INSIGHTS = "business insights"
 
+
 def dashboard_results(s: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
     """All 27 dashboard results from the snapshot summaries."""
     o, ln, users = s["order_totals"], s["line_totals"], s["users"]
