@@ -19,17 +19,41 @@ def baskets(lines: DataFrame, order: str = "order_id", item: str = "product_id")
     return lines.groupBy(order).agg(F.collect_set(item).alias("items"))
 
 
+def _model(lines: DataFrame, min_support: float, min_confidence: float, num_partitions: int | None):
+    spark = lines.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return FPGrowth(
+        itemsCol="items", minSupport=min_support, minConfidence=min_confidence, numPartitions=parts
+    ).fit(baskets(lines))
+
+
+def association_rules(
+    lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2, num_partitions: int | None = None
+) -> DataFrame:
+    """Rules "baskets with these products also hold that one" among frequent product sets.
+
+    One row per rule with a single consequent: antecedent (ascending ids),
+    consequent, order_count (baskets holding both), confidence (share of the
+    antecedent's baskets that hold the consequent) and lift (confidence over
+    the consequent's share of all baskets).
+    """
+    model = _model(lines, min_support, min_confidence, num_partitions)
+    rules = model.associationRules
+    return rules.select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.col("consequent")[0].cast("long").alias("consequent"),
+        F.col("confidence").cast("double"),
+        F.col("lift").cast("double"),
+        F.col("support").cast("double"),
+    )
+
+
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, num_partitions: int | None = None) -> DataFrame:
     """Every product set contained in at least ceil(min_support * baskets) baskets.
 
     Columns: items (ascending product ids), size, order_count.
     """
-    spark = lines.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=parts).fit(
-        baskets(lines)
-    )
-    found = model.freqItemsets
+    found = _model(lines, min_support, 1.0, num_partitions).freqItemsets
     return found.select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),

@@ -43,3 +43,27 @@ def test_subsets_of_reported_sets_are_reported(spark, sf001):
         for size in range(1, len(items)):
             for sub in combinations(items, size):
                 assert found[sub] >= count
+
+
+def test_rules_follow_from_itemset_counts(spark, sf001):
+    from larder.operators.itemsets import association_rules, baskets
+    from larder.sources.tables import staged_order_lines
+
+    lines = staged_order_lines(spark, sf001)
+    n_baskets = baskets(lines).count()
+    counts = {tuple(r.items): r.order_count for r in frequent_itemsets(lines, 0.01).collect()}
+    rules = association_rules(lines, 0.01, 0.2).collect()
+    assert rules
+    expected = set()
+    for items, both in counts.items():
+        for c in items:
+            rest = tuple(i for i in items if i != c)
+            if rest and both / counts[rest] >= 0.2:
+                expected.add((rest, c))
+    assert {(tuple(r.antecedent), r.consequent) for r in rules} == expected
+    for r in rules:
+        both = counts[tuple(sorted([*r.antecedent, r.consequent]))]
+        confidence = both / counts[tuple(r.antecedent)]
+        assert abs(r.confidence - confidence) < 1e-9
+        assert abs(r.lift - confidence / (counts[(r.consequent,)] / n_baskets)) < 1e-9
+        assert abs(r.support - both / n_baskets) < 1e-9
