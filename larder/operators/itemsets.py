@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.session import shuffle_partitions
+
 
 def baskets(lines: DataFrame, order: str = "order_id", item: str = "product_id") -> DataFrame:
     """One row per order with its distinct products (repeats collapse)."""
@@ -21,7 +23,7 @@ def baskets(lines: DataFrame, order: str = "order_id", item: str = "product_id")
 
 def _model(lines: DataFrame, min_support: float, min_confidence: float, num_partitions: int | None):
     spark = lines.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = num_partitions or shuffle_partitions(spark)
     return FPGrowth(
         itemsCol="items", minSupport=min_support, minConfidence=min_confidence, numPartitions=parts
     ).fit(baskets(lines))

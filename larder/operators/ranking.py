@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import ensure_checkpoint_dir
+from larder.session import ensure_checkpoint_dir, shuffle_partitions
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
@@ -52,7 +52,7 @@ def global_row_number(
     """
     spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        num_partitions = shuffle_partitions(spark)
     part = "__range_part"
     keyed = df.repartitionByRange(num_partitions, *order).withColumn(part, F.spark_partition_id())
     # pin the range boundaries so both uses below see the same partitioning

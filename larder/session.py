@@ -74,6 +74,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or ``default`` when it is not a number."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", str(default)))
+    except (TypeError, ValueError):
+        return default
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has the session's shared folder to write to."""
     return work_root(spark)
