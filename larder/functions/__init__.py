@@ -18,6 +18,7 @@ from larder.functions.columns import (
     rate_multiply_first,
     reorder_label,
     reorder_tier,
+    size_or_zero,
 )
 
 __all__ = [
@@ -38,4 +39,5 @@ __all__ = [
     "rate_multiply_first",
     "reorder_label",
     "reorder_tier",
+    "size_or_zero",
 ]

@@ -73,6 +73,12 @@ def hundredths(c: str | Column) -> Column:
     return F.round(_col(c) * F.lit(100.0), 0).cast("long")
 
 
+def size_or_zero(arr: str | Column) -> Column:
+    """Length of an array, 0 when the array is null (whatever the session's size-of-null rule)."""
+    a = _col(arr)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
+
+
 def finite_or_null(c: str | Column) -> Column:
     """NaN, +Infinity and -Infinity become null; other values pass unchanged."""
     x = _col(c)

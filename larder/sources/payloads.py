@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.columns import finite_or_null
+from larder.functions.columns import finite_or_null, size_or_zero
 from larder.schemas import (
     CORRUPT_FIELD,
     ORDER_FIELDS,
@@ -57,11 +57,6 @@ def _is_unparseable(doc: Column, text: Column) -> Column:
     )
 
 
-def _size0(arr: Column) -> Column:
-    """Length of an array, 0 when the array is null."""
-    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
-
-
 def _order_lacks_value(o: Column) -> Column:
     missing = o.isNull()
     for name in REQUIRED_ORDER_FIELDS:
@@ -118,14 +113,14 @@ def payload_validation(log: DataFrame) -> DataFrame:
     line_count = F.aggregate(
         F.coalesce(orders, F.array()),
         F.lit(0).cast("long"),
-        lambda acc, o: acc + _size0(o["products"]).cast("long"),
+        lambda acc, o: acc + size_or_zero(o["products"]).cast("long"),
     )
     return checked.select(
         "batch_id",
         "landed_at",
         "status",
         F.when(parseable, F.col("doc.total_orders")).cast("long").alias("declared_orders"),
-        F.when(parseable, _size0(orders)).cast("int").alias("order_count"),
+        F.when(parseable, size_or_zero(orders)).cast("int").alias("order_count"),
         F.when(parseable, line_count).cast("long").alias("line_count"),
     ).distinct()
 
@@ -204,7 +199,7 @@ def flatten_orders(valid: DataFrame, keep_non_finite: bool = True) -> DataFrame:
             cols.append(F.coalesce(F.col("o.eval_set"), F.lit("unknown")).alias(name))
         else:
             cols.append(F.col(f"o.{name}").cast(dtype).alias(name))
-    cols.append(_size0(F.col("o.products")).cast("int").alias("product_count"))
+    cols.append(size_or_zero(F.col("o.products")).cast("int").alias("product_count"))
     return exploded.select(*cols)
 
 

@@ -15,14 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.functions.columns import rate_divide_first
+from larder.functions.columns import rate_divide_first, size_or_zero
 from larder.sources import payloads as P
 
 
-def _size0(c):
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
-
-
 def orders_per_window(payloads: DataFrame, width: str = "30 minutes") -> DataFrame:
     """Valid payload rows, their orders and lines per window of fetch time.
 
@@ -31,11 +27,11 @@ def orders_per_window(payloads: DataFrame, width: str = "30 minutes") -> DataFra
     valid = P.valid_payloads(payloads)
     counted = valid.select(
         "fetched_at",
-        _size0(F.col("doc.orders")).cast("long").alias("orders"),
+        size_or_zero(F.col("doc.orders")).cast("long").alias("orders"),
         F.aggregate(
             F.coalesce(F.col("doc.orders"), F.array()),
             F.lit(0).cast("long"),
-            lambda acc, o: acc + _size0(o["products"]).cast("long"),
+            lambda acc, o: acc + size_or_zero(o["products"]).cast("long"),
         ).alias("lines"),
     )
     return counted.groupBy(F.window("fetched_at", width).alias("w")).agg(
