@@ -93,3 +93,29 @@ def test_streaming_aggregates_equal_a_plain_json_count(spark, odd):
     got = {(r.department_id, r.department): [r.total_products_ordered, r.reorder_count]
            for r in streams.running_department_totals(spark, odd).collect()}
     assert got == departments
+
+
+def test_failed_run_is_replayed_once_and_committed_input_never_reloads(spark, odd, scratch):
+    log = order_payloads(spark, odd)
+    valid = P.valid_payloads(log)
+    ok_batches = sorted(r.batch_id for r in valid.select("batch_id").distinct().collect())
+    first, second = ok_batches[: len(ok_batches) // 2], ok_batches[len(ok_batches) // 2:]
+    landing, ck, load_log = f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/log"
+    refresh = SnapshotRefresh(spark, f"r_{uuid.uuid4().hex[:8]}", f"{scratch}/wh", load_log)
+
+    def failing(batch, epoch_id):
+        refresh(batch, epoch_id)
+        raise RuntimeError("made-up failure after the run's writes")
+
+    log.where(F.col("batch_id").isin(first)).write.mode("append").parquet(landing)
+    start_refresh(payload_stream(spark, landing), refresh, ck).awaitTermination()
+    log.where(F.col("batch_id").isin(second)).write.mode("append").parquet(landing)
+    try:
+        start_refresh(payload_stream(spark, landing), failing, ck).awaitTermination()
+    except Exception:
+        pass
+    start_refresh(payload_stream(spark, landing), refresh, ck).awaitTermination()
+    start_refresh(payload_stream(spark, landing), refresh, ck).awaitTermination()
+    counts = {(r.batch_id, r.landed_at): r.load_count for r in load_counts(spark, load_log).collect()}
+    want = {(r.batch_id, r.landed_at): r["count"] for r in valid.groupBy("batch_id", "landed_at").count().collect()}
+    assert counts == want
