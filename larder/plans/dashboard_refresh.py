@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.columns import exact_mean_2dp, rate_multiply_first
@@ -63,15 +63,14 @@ def dashboard_results(s: dict[str, DataFrame]) -> dict[tuple[str, str], DataFram
 
 
 def _long_form(dashboard: str, question: str, result: DataFrame) -> DataFrame:
-    # the result is small and sorted; one partition keeps its order for numbering
-    ordered = result.coalesce(1).select(
-        F.monotonically_increasing_id().alias("_seq"), F.to_json(F.struct(*result.columns), {"ignoreNullFields": "false"}).alias("row")
-    )
-    return ordered.select(
+    # The result is small and sorted. In a single partition the generated ids
+    # are 0, 1, 2, ... in row order, so they number the rows without a window.
+    single = result.coalesce(1)
+    return single.select(
         F.lit(dashboard).alias("dashboard"),
         F.lit(question).alias("question"),
-        F.row_number().over(Window.orderBy("_seq")).cast("int").alias("position"),
-        "row",
+        (F.monotonically_increasing_id() + F.lit(1)).cast("int").alias("position"),
+        F.to_json(F.struct(*result.columns), {"ignoreNullFields": "false"}).alias("row"),
     )
 
 
