@@ -8,8 +8,8 @@ Each fact table is read once into a cube:
   bounded by the number of variants.
 
 Two narrow passes add what a cube cannot carry: distinct orders per
-department and distinct customers. The results are checkpointed (they are
-small), and every summary table and dashboard figure is derived from them with
+department and distinct customers. The results are small; each is written
+once to the shared work folder and read back, which cuts the lineage, and every summary table and dashboard figure is derived from them with
 exact integer sums, so a question never reads the facts again.
 """
 
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from larder.functions.columns import rate_divide_first, reorder_label
 from larder.operators.marts import aisle_order, department_order, product_order
 from larder.operators.ranking import top_k
-from larder.session import ensure_checkpoint_dir
+from larder.session import ensure_checkpoint_dir, materialize
 
 ORDER_CUBE_KEYS = ["order_hour_of_day", "order_dow", "product_count"]
 LINE_CUBE_KEYS = ["product_id", "product_name", "aisle_id", "aisle", "department_id", "department", "reordered"]
 
 
 def fact_cubes(orders: DataFrame, lines: DataFrame, with_users: bool = True) -> dict[str, DataFrame]:
-    """The two cubes and the distinct counts everything else is derived from, checkpointed."""
+    """The two cubes and the distinct counts everything else is derived from, written once."""
     ensure_checkpoint_dir(orders.sparkSession)
     parts = {
         "orders": orders.groupBy(*ORDER_CUBE_KEYS).agg(F.count(F.lit(1)).alias("n")),
@@ -43,7 +43,7 @@ def fact_cubes(orders: DataFrame, lines: DataFrame, with_users: bool = True) ->
         parts["users"] = orders.agg(F.count_distinct("user_id").alias("users"))
     # four independent jobs; submitted together they share the executors
     with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-        done = {name: pool.submit(df.checkpoint, True) for name, df in parts.items()}
+        done = {name: pool.submit(materialize, df, f"cube_{name}") for name, df in parts.items()}
         return {name: future.result() for name, future in done.items()}
 
 

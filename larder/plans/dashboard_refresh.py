@@ -1,6 +1,6 @@
 """Recompute every dashboard result from one snapshot in one job.
 
-The facts are read into small checkpointed cubes (see ``larder.operators.cubes``)
+The facts are read into small cubes written once to the shared folder (see ``larder.operators.cubes``)
 and the five summary tables and all 27 answers are derived from them, so the
 facts are read four times in all rather than once per question. The answers
 are returned together as one long table, one row per result row:

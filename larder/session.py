@@ -106,3 +106,15 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the plan a single time
+    (an eager checkpoint computes it once to count and again to write).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"staged/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
