@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from larder.functions.columns import rate_divide_first, reorder_label
 from larder.operators.marts import aisle_order, department_order, product_order
 from larder.operators.ranking import top_k
-from larder.session import ensure_checkpoint_dir, materialize
+from larder.session import materialize
 
 ORDER_CUBE_KEYS = ["order_hour_of_day", "order_dow", "product_count"]
 LINE_CUBE_KEYS = ["product_id", "product_name", "aisle_id", "aisle", "department_id", "department", "reordered"]
@@ -31,7 +31,6 @@ LINE_CUBE_KEYS = ["product_id", "product_name", "aisle_id", "aisle", "department
 
 def fact_cubes(orders: DataFrame, lines: DataFrame, with_users: bool = True) -> dict[str, DataFrame]:
     """The two cubes and the distinct counts everything else is derived from, written once."""
-    ensure_checkpoint_dir(orders.sparkSession)
     parts = {
         "orders": orders.groupBy(*ORDER_CUBE_KEYS).agg(F.count(F.lit(1)).alias("n")),
         "lines": lines.groupBy(*LINE_CUBE_KEYS).agg(F.count(F.lit(1)).alias("n")),

@@ -15,12 +15,13 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import marts as M
 from larder.operators import quality as Q
-from larder.session import ensure_checkpoint_dir, new_run_dir
+from larder.session import new_run_dir
 from larder.sources import lake as L
 from larder.sources import payloads as P
 from larder.sources import warehouse as W
@@ -87,21 +88,28 @@ def ingest_payloads(spark: SparkSession, log: DataFrame, lake_root: str, run_id:
     """Append the orders and lines of valid payloads in ``log`` to the lake.
 
     Returns a dict with the run id, the appended ``orders`` and ``lines`` (read
-    back from the lake) and ``rejected`` payloads (batch_id, landed_at, status).
-    The parsed payloads are checkpointed once, so the text is parsed a single
-    time for both appends and the rejection record.
+    back from the lake) and ``rejected`` payloads (batch_id, landed_at, status,
+    read back from the rejection record). The parsed payloads are persisted
+    for the three writes, so the text is parsed once; a lost block is simply
+    parsed again from its payload file.
     """
     run_id = run_id or uuid.uuid4().hex
-    ensure_checkpoint_dir(spark)
-    checked = P.with_payload_status(log).drop("payload").checkpoint(eager=True)
-    rejected = checked.where(F.col("status") != P.OK).select("batch_id", "landed_at", "status")
-    valid = checked.where(F.col("status") == P.OK)
-    orders = P.flatten_orders(valid, keep_non_finite=False)
-    lines = P.flatten_order_products(valid)
-    L.lake_append(orders, lines, lake_root, run_id)
-    rejected.write.mode("append").parquet(f"{lake_root.rstrip('/')}/rejected/{L.RUN_COLUMN}={run_id}")
+    rejected_dir = f"{lake_root.rstrip('/')}/rejected/{L.RUN_COLUMN}={run_id}"
+    checked = P.with_payload_status(log).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = checked.where(F.col("status") != P.OK).select("batch_id", "landed_at", "status")
+        valid = checked.where(F.col("status") == P.OK)
+        L.lake_append(P.flatten_orders(valid, keep_non_finite=False), P.flatten_order_products(valid), lake_root, run_id)
+        rejected.write.mode("append").parquet(rejected_dir)
+    finally:
+        checked.unpersist()
     appended_orders, appended_lines = L.lake_run(spark, lake_root, run_id)
-    return {"run_id": run_id, "orders": appended_orders, "lines": appended_lines, "rejected": rejected}
+    return {
+        "run_id": run_id,
+        "orders": appended_orders,
+        "lines": appended_lines,
+        "rejected": spark.read.schema("batch_id BIGINT, landed_at TIMESTAMP_NTZ, status STRING").parquet(rejected_dir),
+    }
 
 
 # -- jobs over a folder of tables ------------------------------------------------
