@@ -43,3 +43,14 @@ def test_command_line_lists_jobs(capsys):
     main(["list"])
     out = capsys.readouterr().out
     assert "top_products:" in out and "dashboard_refresh:" in out
+
+
+def test_attach_registers_a_stored_warehouse(spark, odd, scratch):
+    first, second = f"wh_{uuid.uuid4().hex[:8]}", f"wh_{uuid.uuid4().hex[:8]}"
+    location = f"{scratch}/wh"
+    load_snapshot(spark, staged_orders(spark, odd), staged_order_lines(spark, odd), first, location)
+    W.warehouse_attach(spark, second, location)
+    for name in W.WAREHOUSE_TABLES:
+        a = sorted(map(tuple, spark.table(W.table_name(first, name)).collect()), key=repr)
+        b = sorted(map(tuple, spark.table(W.table_name(second, name)).collect()), key=repr)
+        assert a == b, name
