@@ -12,11 +12,12 @@ records why), and appends the orders and lines of the valid ones to the lake.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import marts as M
@@ -29,6 +30,8 @@ from larder.sources.tables import order_payloads, staged_order_lines, staged_ord
 
 DEFAULT_DATABASE = "orders_analytics"
 
+_log = logging.getLogger(__name__)
+
 
 def snapshot_tables(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     """The seven warehouse tables built from typed orders and lines.
@@ -75,13 +78,20 @@ def load_snapshot(
     _range_check(orders, lines)
     typed_orders = Q.clean_orders(orders)
     typed_lines = Q.clean_order_lines(lines)
+    # rows read are observed while the fact tables are written, without another job
+    seen = {"orders": Observation("orders_read"), "order_products": Observation("order_products_read")}
     tables = snapshot_tables(typed_orders, typed_lines)
+    for name, observation in seen.items():
+        tables[name] = tables[name].observe(observation, F.count(F.lit(1)).alias("rows"))
     # the seven overwrites are independent jobs; submitted together they share the executors
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         writes = [pool.submit(W.snapshot_overwrite, df, database, name) for name, df in tables.items()]
         for write in writes:
             write.result()
-    return W.load_audit(spark, database)
+    audit = W.load_audit(spark, database)
+    for name, observation in seen.items():
+        _log.info("%s: %s rows read", name, observation.get.get("rows"))
+    return audit
 
 
 def ingest_payloads(spark: SparkSession, log: DataFrame, lake_root: str, run_id: str | None = None) -> dict:
