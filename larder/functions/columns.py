@@ -24,6 +24,9 @@ PERIOD_BANDS = [
     ("Evening (18-23)", 18, 23),
 ]
 
+# Customer tenure bands by order number: (label, first, last), bounds inclusive.
+TENURE_BANDS = [("first order", 1, 1), ("2-5", 2, 5), ("6-20", 6, 20), ("over 20", 21, None)]
+
 # Peak shopping hours; 12 and 13 are off-peak.
 DEFAULT_PEAK_HOURS = (10, 11, 14, 15, 16, 17)
 
@@ -94,6 +97,16 @@ def period_label(hour: str | Column) -> Column:
     return expr
 
 
+def tenure_band(order_number: str | Column) -> Column:
+    """Tenure band of an order number; null below 1."""
+    n = _col(order_number)
+    expr = None
+    for label, lo, hi in TENURE_BANDS:
+        cond = n >= lo if hi is None else n.between(lo, hi)
+        expr = (F.when if expr is None else expr.when)(cond, F.lit(label))
+    return expr
+
+
 def day_name(dow: str | Column) -> Column:
     """Name of a day number, 0 = Sunday; null for any other value."""
     d = _col(dow)

@@ -452,3 +452,44 @@ def user_reorder_cadence(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("line_count"),
         rate_multiply_first(F.sum("reorders"), F.sum("lines")).alias("reorder_share_pct"),
     )
+
+
+def department_reorder_by_dow(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines, reorders and reorder rate per department and day of week.
+
+    Tells weekend stocking-up from weekday top-ups. Each order's day comes
+    from its distinct (order_id, day) rows; lines whose order is not staged are
+    left out.
+    """
+    from larder.functions.columns import rate_divide_first
+
+    days = orders.select("order_id", "order_dow").distinct()
+    counted = (
+        lines.select("order_id", "department_id", "department", "reordered")
+        .join(days, "order_id")
+        .groupBy(
+            F.col("department_id").cast("int").alias("department_id"),
+            "department",
+            F.col("order_dow").cast("smallint").alias("order_dow"),
+        )
+        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("reordered").cast("long").alias("reorder_count"))
+    )
+    return counted.withColumn("reorder_rate", rate_divide_first("reorder_count", "line_count")).orderBy(
+        "department_id", "department", "order_dow"
+    )
+
+
+def basket_size_by_tenure(orders: DataFrame) -> DataFrame:
+    """Order rows and exact mean basket size per band of the customer's order number."""
+    from larder.functions.columns import tenure_band
+
+    return (
+        orders.groupBy(tenure_band("order_number").alias("tenure"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            exact_mean_2dp(F.sum("product_count"), F.count(F.lit(1))).alias("avg_basket_size"),
+            F.min("order_number").cast("long").alias("first_order_number"),
+        )
+        .orderBy(F.asc_nulls_first("first_order_number"))
+        .drop("first_order_number")
+    )

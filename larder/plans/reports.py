@@ -313,3 +313,13 @@ def catalog_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def user_reorder_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: orders, median days between orders, reorder share of lines."""
     return D.user_reorder_cadence(_orders(spark, folder), _lines(spark, folder))
+
+
+def department_reorder_by_dow(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder rate per department and day of week."""
+    return D.department_reorder_by_dow(_orders(spark, folder), _lines(spark, folder))
+
+
+def basket_size_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean basket size per band of the customer's order number."""
+    return D.basket_size_by_tenure(_orders(spark, folder))
