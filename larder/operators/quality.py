@@ -60,22 +60,26 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*checked)
 
 
-def range_violations(df: DataFrame) -> dict[str, int]:
-    """Number of values beyond their column's unsigned range, per checked column of ``df``.
+def range_check(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """Rows of ``df`` and the number of values beyond each checked column's unsigned range.
 
     One aggregate over the columns that have a declared range; a clean table
     gives an empty dict.
     """
     checked = [c for c in df.columns if c in UNSIGNED_LIMITS]
-    if not checked:
-        return {}
     counts = df.agg(
+        F.count(F.lit(1)).alias("__rows"),
         *[
             F.sum(F.when((F.col(c) < 0) | (F.col(c) > UNSIGNED_LIMITS[c]), 1).otherwise(0)).alias(c)
             for c in checked
-        ]
+        ],
     ).first()
-    return {c: counts[c] for c in checked if counts[c]}
+    return counts["__rows"], {c: counts[c] for c in checked if counts[c]}
+
+
+def range_violations(df: DataFrame) -> dict[str, int]:
+    """Number of values beyond their column's unsigned range, per checked column of ``df``."""
+    return range_check(df)[1]
 
 
 def duplicate_orders(orders: DataFrame) -> DataFrame:

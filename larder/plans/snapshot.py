@@ -17,7 +17,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import marts as M
@@ -52,13 +52,14 @@ def snapshot_tables(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]
 
 
 def _range_check(orders: DataFrame, lines: DataFrame) -> None:
-    """Fail before any write when a value does not fit its declared column."""
+    """Fail before any write when a value does not fit its declared column; log rows read."""
     with ThreadPoolExecutor(max_workers=2) as pool:
-        checks = {name: pool.submit(Q.range_violations, df) for name, df in (("orders", orders), ("order_products", lines))}
+        checks = {name: pool.submit(Q.range_check, df) for name, df in (("orders", orders), ("order_products", lines))}
         for name, check in checks.items():
-            bad = check.result()
+            rows, bad = check.result()
             if bad:
                 raise ValueError(f"{name}: values out of range per column: {bad}")
+            _log.info("%s: %s rows read", name, rows)
 
 
 def load_snapshot(
@@ -78,20 +79,13 @@ def load_snapshot(
     _range_check(orders, lines)
     typed_orders = Q.clean_orders(orders)
     typed_lines = Q.clean_order_lines(lines)
-    # rows read are observed while the fact tables are written, without another job
-    seen = {"orders": Observation("orders_read"), "order_products": Observation("order_products_read")}
     tables = snapshot_tables(typed_orders, typed_lines)
-    for name, observation in seen.items():
-        tables[name] = tables[name].observe(observation, F.count(F.lit(1)).alias("rows"))
     # the seven overwrites are independent jobs; submitted together they share the executors
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         writes = [pool.submit(W.snapshot_overwrite, df, database, name) for name, df in tables.items()]
         for write in writes:
             write.result()
-    audit = W.load_audit(spark, database)
-    for name, observation in seen.items():
-        _log.info("%s: %s rows read", name, observation.get.get("rows"))
-    return audit
+    return W.load_audit(spark, database)
 
 
 def ingest_payloads(spark: SparkSession, log: DataFrame, lake_root: str, run_id: str | None = None) -> dict:
