@@ -1,4 +1,9 @@
-"""Every job by name, for the command line."""
+"""Every job by name, for the command line.
+
+A job is a public function of (session, folder) defined in one of the job
+modules below; the load, ingest and dashboard refresh jobs live in their own
+modules and are added by name.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +11,19 @@ from larder.plans import audits, insights, reports, snapshot, streams
 from larder.plans.dashboard_refresh import dashboard_refresh
 
 
-def _public(module) -> dict:
-    names = getattr(module, "JOBS", None) or [
-        n for n in dir(module)
-        if not n.startswith("_") and callable(getattr(module, n)) and getattr(getattr(module, n), "__module__", "") == module.__name__
-    ]
-    return {n: getattr(module, n) for n in names}
+def _defined_in(module) -> dict:
+    return {
+        name: obj
+        for name, obj in vars(module).items()
+        if not name.startswith("_") and callable(obj) and getattr(obj, "__module__", "") == module.__name__
+    }
 
 
 def jobs() -> dict:
     """Job name -> function of (spark, folder)."""
     found = {}
     for module in (reports, audits, insights, streams):
-        found.update(_public(module))
+        found.update(_defined_in(module))
     found["load_order_snapshot"] = snapshot.load_order_snapshot
     found["ingest_order_payloads"] = snapshot.ingest_order_payloads
     found["dashboard_refresh"] = dashboard_refresh

@@ -54,3 +54,13 @@ def test_attach_registers_a_stored_warehouse(spark, odd, scratch):
         a = sorted(map(tuple, spark.table(W.table_name(first, name)).collect()), key=repr)
         b = sorted(map(tuple, spark.table(W.table_name(second, name)).collect()), key=repr)
         assert a == b, name
+
+
+def test_command_line_runs_a_job_to_parquet(spark, data_root, scratch):
+    from larder.__main__ import main
+
+    out = f"{scratch}/top"
+    main(["run", "top_products", "--data", f"{data_root}/sf0.01", "--out", out])
+    written = spark.read.parquet(out)
+    assert written.count() == 30
+    assert written.columns == ["product_id", "product_name", "order_count", "reorder_count", "reorder_rate"]
