@@ -69,11 +69,11 @@ def _byte_table(name: str) -> np.ndarray:
     return values[_byte_table("lower")] if name == "lower hash" else values
 
 
-def split_words(column: pa.Array) -> Words:
-    """Find the words of every text."""
+def split_words(column: pa.Array, inside_word: np.ndarray | None = None) -> Words:
+    """Find the words of every text; ``inside_word`` says for each byte value whether words hold it."""
     data, bounds = text_bytes(column)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_byte_table("space")[data]
+    inside[:-1] = (~_byte_table("space") if inside_word is None else inside_word)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cut = bounds[1:-1]
