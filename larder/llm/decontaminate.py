@@ -13,14 +13,15 @@ taken in blocks of at most about ``BLOCK_BYTES``, each against all documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.text_arrays import SPACES, pieces, text_bytes
+from larder.llm.text_arrays import SPACES, column_function, text_bytes
 
 Q = 8
 EDITS = 0.08  #: allowed edits as a share of an item's length
@@ -130,6 +131,45 @@ def align(item: np.ndarray, text: np.ndarray, first: int, width: int, most: int)
     return int(row[best]), first + len(item) + best
 
 
+def passages_of(items: Items) -> Callable[[Column], Column]:
+    """A function of a text column: the items found in each text, each at its best place."""
+
+    def search(texts: pa.Array) -> pa.Array:
+        data, bounds = normalised(texts)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for which, diagonal in items.regions(data):
+            item, edits = items.texts[which], int(items.edits[which])
+            width = 2 * (edits + 1)
+            middle = min(max(0, diagonal + (width + len(item)) // 2), len(data) - 1)
+            row = int(np.searchsorted(bounds, middle, side="right")) - 1
+            if best.get((row, which), (1,))[0]:
+                text, first = data[bounds[row] : bounds[row + 1]], int(diagonal - bounds[row])
+                low = max(0, first)
+                exact = text[low : max(0, first + width + len(item))].tobytes().find(item.tobytes())
+                # an alignment may leave the band that its q-grams lie in, by its edits
+                place = (0, low + exact + len(item)) if exact >= 0 else align(item, text, first - edits, width + 2 * edits, edits)
+                if place:
+                    best[row, which] = min(place, best.get((row, which), place))
+        rows: list[list[dict]] = [[] for _ in range(len(texts))]
+        for (row, which), (edits, end) in best.items():
+            rows[row].append({"item_id": items.ids[which], "ends_at": end, "edits": edits})
+        return pa.array(rows, _FOUND)
+
+    return column_function("array<struct<item_id:long,ends_at:long,edits:int>>", search)
+
+
+_FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("ends_at", pa.int64()), ("edits", pa.int32())]))
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark's items in blocks of about ``BLOCK_BYTES``; null texts are left out."""
+    items = benchmark.select("item_id", "text").where("text is not null")
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield Items([r.item_id for r in rows], [r.text for r in rows])
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark item found in every document.
 
@@ -138,51 +178,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Items of under ``Q`` bytes and null texts are found nowhere. Repeated
     documents and items each give their rows. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            known = Items(*shared.value)
-            for piece in pieces(batches):
-                yield _search(piece, known)
-
-        part = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search, "doc_id long, item_id long, ends_at long, edits int")
-        found = part if found is None else found.unionByName(part)
-    return found
-
-
-def _search(piece: pa.RecordBatch, known: Items) -> pa.RecordBatch:
-    data, bounds = normalised(piece.column("text"))
-    best: dict[tuple[int, int], tuple[int, int]] = {}
-    for which, diagonal in known.regions(data):
-        edits, item = int(known.edits[which]), known.texts[which]
-        width = 2 * (edits + 1)
-        row = int(np.searchsorted(bounds, min(max(0, diagonal + width // 2 + len(item) // 2), len(data) - 1), side="right")) - 1
-        if best.get((row, which), (1,))[0] == 0:
-            continue
-        a, b = bounds[row], bounds[row + 1]
-        text, first = data[a:b], diagonal - a
-        low = max(0, first)
-        exact = text[low : max(0, first + width + len(item))].tobytes().find(item.tobytes())
-        # an alignment may leave the band that its q-grams lie in by its edits
-        place = (0, low + exact + len(item)) if exact >= 0 else align(item, text, int(first) - edits, width + 2 * edits, edits)
-        if place:
-            best[row, which] = min(place, best.get((row, which), place))
-    ids = piece.column("doc_id").take(pa.array([row for row, _ in best], pa.int64()))
-    items = pa.array([known.ids[which] for _, which in best], pa.int64())
-    return pa.RecordBatch.from_arrays(
-        [ids, items, pa.array([int(end) for _, end in best.values()], pa.int64()), pa.array([e for e, _ in best.values()], pa.int32())],
-        ["doc_id", "item_id", "ends_at", "edits"],
-    )
+    parts = [docs.select("doc_id", F.inline(passages_of(items)(F.col("text")))) for items in item_blocks(benchmark)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    found = find_passages(docs, benchmark).select(F.col("doc_id").alias("__found")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("__found"), "left_anti")
+    for items in item_blocks(benchmark):
+        docs = docs.where(F.size(passages_of(items)(F.col("text"))) == 0)
+    return docs

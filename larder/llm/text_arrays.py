@@ -7,13 +7,15 @@ here loops over single words or characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql.functions import arrow_udf
 
 #: Texts are worked on in pieces of about this many bytes; one longer text is a piece of its own.
 PIECE_BYTES = 2 << 20
@@ -30,7 +32,7 @@ class Words(NamedTuple):
     first: np.ndarray  #: index of each text's first word; one longer than the column
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches that hold about ``most`` bytes of text each, null texts made empty."""
     for batch in batches:
         if not batch.num_rows:
@@ -46,6 +48,17 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = PI
             row = stop
 
 
+def column_function(returns: str, work: Callable[[pa.Array], pa.Array]) -> Callable[[Column], Column]:
+    """A function of a text column that applies ``work`` to pieces of it, inside tasks."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        done = [work(piece.column(0)) for piece in pieces([pa.RecordBatch.from_arrays([texts], ["text"])])]
+        return pa.concat_arrays(done) if done else work(texts)
+
+    apply.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return arrow_udf(apply, returns)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column without nulls, and where each text begins (one longer than the column)."""
     wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)

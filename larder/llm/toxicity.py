@@ -13,16 +13,16 @@ turns the matches into a probability.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.near_dedup import minima
-from larder.llm.text_arrays import mix, pieces, split_words, word_hashes
+from larder.llm.text_arrays import column_function, mix, pieces, split_words, word_hashes
 
 #: So many toxic and so many clean labelled documents are learned from at most.
 SAMPLE_DOCS = 4000
@@ -42,7 +42,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
-FEATURES = "exact double, fuzzy double, quoted double, words double"
+MATCHES = ("exact", "fuzzy", "quoted", "words")
 
 
 class Term(NamedTuple):
@@ -139,27 +139,25 @@ def _is_quoted(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word: int
     return not REPORTING.isdisjoint(re.findall(r"\w+", f"{before} {after}".lower()))
 
 
-def _features(lexicon: list[Term]):
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(lexicon)
-        for piece in pieces(batches):
-            data, starts, ends, first = split_words(piece.column("text"), _LETTER)
-            counts = np.zeros((4, len(piece)))
-            counts[3] = np.diff(first)
-            found = automaton.match(data, starts, ends)
-            hits = np.flatnonzero(found)
-            rows = np.searchsorted(first, hits, side="right") - 1
-            for word, row in zip(hits.tolist(), rows.tolist(), strict=True):
-                quoted = _is_quoted(data, starts, ends, word, first[row], first[row + 1])
-                counts[2 if quoted else found[word] - 1, row] += 1
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *map(pa.array, counts)], ["doc_id", "exact", "fuzzy", "quoted", "words"])
+def match_counts(lexicon: list[Term]) -> Callable[[Column], Column]:
+    """A function of a text column: matches that are exact, misspelled and quoted, and the number of words."""
+    built: list[Automaton] = []
 
-    return features
+    def count(texts: pa.Array) -> pa.Array:
+        if not built:
+            built.append(Automaton(lexicon))
+        data, starts, ends, first = split_words(texts, _LETTER)
+        counts = np.zeros((4, len(texts)))
+        counts[3] = np.diff(first)
+        found = built[0].match(data, starts, ends)
+        hits = np.flatnonzero(found)
+        rows = np.searchsorted(first, hits, side="right") - 1
+        for word, row in zip(hits.tolist(), rows.tolist(), strict=True):
+            quoted = _is_quoted(data, starts, ends, word, first[row], first[row + 1])
+            counts[2 if quoted else found[word] - 1, row] += 1
+        return pa.StructArray.from_arrays(list(map(pa.array, counts)), list(MATCHES))
 
-
-def match_counts(docs: DataFrame, lexicon: list[Term]) -> DataFrame:
-    """Per document: words, and matches that are exact, misspelled, and quoted."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_features(lexicon), f"doc_id long, {FEATURES}")
+    return column_function(", ".join(f"{name} double" for name in MATCHES), count)
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +237,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from documents and their labels (doc_id, toxic); at most ``SAMPLE_DOCS`` of each label are read."""
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS)
     lexicon = learn_lexicon(sample)
-    counts = match_counts(sample, lexicon).join(F.broadcast(labels.select("doc_id", "toxic")), "doc_id").select("exact", "fuzzy", "quoted", "words", "toxic").toPandas()
-    x, y = _evidence(*(counts[c].to_numpy() for c in ("exact", "fuzzy", "quoted", "words"))), counts.toxic.to_numpy(float)
+    counts = sample.select("toxic", match_counts(lexicon)(F.col("text")).alias("found")).select("toxic", "found.*").toPandas()
+    x, y = _evidence(*(counts[c].to_numpy() for c in MATCHES)), counts.toxic.to_numpy(float)
     slope, level = 4.0, -2.0
     for _ in range(50):  # Newton steps; the ridge holds the weights where the labels leave no doubt
         p = 1 / (1 + np.exp(-np.clip(slope * x + level, -30, 30)))
@@ -254,18 +252,25 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     return Model(lexicon, [float(round(slope, 6)), float(round(level, 6))])
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Each document's probability of being toxic, with its match counts.
+def score(model: Model) -> Callable[[Column], Column]:
+    """A function of a text column: the probability that a text is toxic.
 
-    A null or empty text has no matches and gets the lowest score. Repeated rows
-    are scored each. No documents give no rows.
+    A null or empty text has no matches and gets the lowest score.
     """
     slope, level = model.weights
-    evidence = _evidence(*map(F.col, ("exact", "fuzzy", "quoted", "words")), log=F.log1p, root=F.sqrt)
-    return match_counts(docs, model.lexicon).withColumn("score", 1 / (1 + F.exp(-(evidence * F.lit(slope) + F.lit(level)))))
+    count = match_counts(model.lexicon)
+
+    def probability(text: Column) -> Column:
+        found = count(text)
+        evidence = _evidence(*(found[name] for name in MATCHES), log=F.log1p, root=F.sqrt)
+        return 1 / (1 + F.exp(-(evidence * F.lit(slope) + F.lit(level))))
+
+    return probability
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The documents that score under ``threshold``, with all their columns."""
-    rejected = score(docs, fit(docs, labels)).where(F.col("score") >= threshold).select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"] == F.col("__rejected"), "left_anti")
+    """The documents that score under ``threshold``, with all their columns.
+
+    Repeated rows are judged each. No documents give no rows.
+    """
+    return docs.where(score(fit(docs, labels))(F.col("text")) < threshold)
