@@ -7,34 +7,38 @@ group is everything that links connect.
 1. Documents with the same set form a class, which one of them stands for.
 2. Each class gets ``BANDS * ROWS`` minima under universal hash functions. Two
    classes that agree in all ``ROWS`` minima of a band are candidates. A pair at
-   a similarity of 0.8 is missed with a chance of one in ten million.
+   a similarity of 0.8 is missed with a chance of one in two million.
 3. A candidate pair is judged by sizes, then by the share of equal minima, and
    last, exactly, on the full sets.
 4. Links become components by alternating large-star and small-star steps.
 
 A band's bucket can hold a third of all documents, so its pairs are never all
 listed. First each member is compared with one other; what that joins is one
-component and needs no more comparing. Only members that are still outside of
-their bucket's main component are compared with all its members.
+component and needs no more comparing. Members still outside of their bucket's
+main component are compared with the first document of each other component.
+Distances between sets obey the triangle inequality, so that one distance rules
+out nearly all others of the component; only the rest are compared singly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.text_arrays import mix, pieces, split_words, word_hashes
 from larder.session import materialize
 
-BANDS = 40
-ROWS = 5
+BANDS = 80
+ROWS = 8
 #: Pairs whose share of equal minima is so far under the wanted similarity are no links; six standard deviations.
-SLACK = 0.17
+SLACK = 0.1
+#: One bit of each minimum, in so many 64-bit numbers, goes along with a bucket's members.
+MARKS = BANDS * ROWS // 64
 
 
 def _shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +77,7 @@ def _sketch(length: int):
             values, first = _shingles(piece.column("text"), length)
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
-            keys, bands, signatures = np.zeros((2, len(piece)), np.int64), [None] * len(piece), [None] * len(piece)
+            keys, bands, signatures, marks = np.zeros((2, len(piece)), np.int64), *([None] * len(piece) for _ in range(3))
             if len(full):
                 least = minima(values, first[full])
                 rows = least.reshape(len(full), BANDS, ROWS).astype(np.uint64)
@@ -81,13 +85,14 @@ def _sketch(length: int):
                 for i in range(ROWS):
                     total = mix(total * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
                 small = mix(least.astype(np.uint64)).astype(np.uint8)
+                bits = np.packbits(small[:, : 64 * MARKS] & 1, axis=1).view(np.int64)
                 for i, at in enumerate(full.tolist()):
-                    bands[at], signatures[at] = total[i].view(np.int64), small[i].tobytes()
+                    bands[at], signatures[at], marks[at] = total[i].view(np.int64), small[i].tobytes(), bits[i]
                 keys[0, full] = np.add.reduceat(mix(values), first[full]).view(np.int64)
                 keys[1, full] = np.bitwise_xor.reduceat(mix(values + np.uint64(1)), first[full]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "key_a", "key_b", "bands", "signature"],
+                [piece.column("doc_id"), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary()), pa.array(marks, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "key_a", "key_b", "bands", "signature", "marks"],
             )
 
     return sketch
@@ -103,45 +108,71 @@ def _sets(length: int):
     return sets
 
 
-def _similar(percent: int, column: str, exact: bool):
-    """Keeps the pairs whose signatures or sets are alike enough."""
+def _same_minima(percent: int):
+    """Keeps the pairs whose signatures agree enough for a link."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = np.uint64 if exact else np.uint8
         for batch in batches:
-            good = []
-            for a, b in zip(batch.column(f"{column}_a"), batch.column(f"{column}_b"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), kind) for v in (a, b))
-                if exact:
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    good.append(100 * both >= percent * (len(x) + len(y) - both))
-                else:
-                    good.append(np.count_nonzero(x == y) >= len(x) * (percent / 100 - SLACK))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("signature_a", "signature_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= percent / 100 - SLACK))
 
     return keep
 
 
-def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are links, judged by signature and then on the full sets."""
-    for column, table in (("signature", signatures), ("shingles", sets)):
-        for side in "ab":
-            pairs = pairs.join(table.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        pairs = pairs.mapInArrow(_similar(percent, column, column == "shingles"), "a long, b long")
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles each pair of sets has in common and in all."""
+    for batch in batches:
+        both, union = [], []
+        for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
+            both.append(len(np.intersect1d(x, y, assume_unique=True)))
+            union.append(len(x) + len(y) - both[-1])
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "both", "union"])
+
+
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Add a column of both documents of each pair (a, b)."""
+    for side in "ab":
+        pairs = pairs.join(table.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
     return pairs
 
 
-def _pair_up(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs of (id, size, component) rows in one bucket that sizes allow and no component joins yet."""
-    x, y = (df.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "component"))) for df, s in ((left, "x"), (right, "y")))
-    fits = F.least("size_x", "size_y") * 100 >= F.greatest("size_x", "size_y") * percent
-    pairs = x.join(y, "bucket").where(fits & (F.col("component_x") != F.col("component_y")))
-    return pairs.select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The exact similarity of each pair (a, b), and whether it is a link."""
+    counts = _with_both(pairs, sets, "shingles").mapInArrow(_shared, "a long, b long, both long, union long")
+    return counts.select("a", "b", (F.col("both") / F.col("union")).alias("similarity"), (F.col("both") * 100 >= F.col("union") * percent).alias("linked"))
+
 
+def _marks_allow(percent: int) -> Column:
+    """Whether marks_x and marks_y differ in no more bits than a link's would, by five standard deviations."""
+    bits, differ = 64 * MARKS, (1 - percent / 100) / 2
+    unlike = sum(F.bit_count(F.col("marks_x")[i].bitwiseXOR(F.col("marks_y")[i])) for i in range(MARKS))
+    return unlike <= bits * differ + 5 * (bits * differ * (1 - differ)) ** 0.5
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("found"))
-    return members.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("found", "id")).drop("found")
+
+def _links_between(members: DataFrame, sets: DataFrame, links_among: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links between documents that share a bucket but no component yet.
+
+    ``members`` has bucket, id, leader, size, component and the ``similarity``
+    to the component's first document.
+    """
+    mains = members.where("id = leader").select("bucket", F.col("component").alias("main"))
+    outside = members.join(mains, "bucket").where("component <> main").select("bucket", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("marks").alias("marks_x"), F.col("component").alias("own"), "main")
+    present = members.groupBy("bucket", "component").agg(F.min("similarity").alias("farthest"), F.min("size").alias("least"), F.max("size").alias("most"), F.count("id").alias("many"), F.first("marks").alias("marks_y"))
+    once = (F.col("component") == F.col("main")) | (F.col("component") < F.col("own"))
+    may_fit = (F.col("size_x") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("size_x") * percent)
+    may_fit &= (F.col("many") > 1) | _marks_allow(percent)
+    tries = materialize(outside.join(present, "bucket").where(once & may_fit).select("bucket", "component", "x", "size_x", "farthest"), "component_tries")
+    firsts = _compared(tries.select(F.col("component").alias("a"), F.col("x").alias("b")).distinct(), sets, percent)
+    firsts = materialize(firsts.select(F.col("a").alias("component"), F.col("b").alias("x"), F.col("similarity").alias("to_first"), "linked"), "compared_firsts")
+    # with distances of 1 - similarity, x and y can only be linked if their distances to a third differ by no more than a link's
+    reach = 1 - percent / 100 + 1e-9
+    open_tries = tries.join(firsts.where("not linked"), ["component", "x"]).where(F.col("farthest") - F.col("to_first") <= reach)
+    fits = F.least("size", "size_x") * 100 >= F.greatest("size", "size_x") * percent
+    near = F.abs(F.col("similarity") - F.col("to_first")) <= reach
+    pairs = open_tries.join(members.where("id <> component"), ["bucket", "component"]).where(fits & near)
+    rest = links_among(pairs.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
+    return firsts.where("linked").select(F.col("component").alias("a"), F.col("x").alias("b")).unionByName(rest)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -155,32 +186,32 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     without a doc_id a row is left alone. No documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, signature binary"
+    schema = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, signature binary, marks array<long>"
     sketches = materialize(texts.mapInArrow(_sketch(shingle), schema), "sketches")
     key = ["n_shingles", "key_a", "key_b"]
     classes = sketches.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id is not null")
     classes = materialize(classes, "shingle_classes")
     heads = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    heads = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands", "signature")
+    heads = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands", "signature", "marks")
 
-    banded = heads.select("id", "size", F.explode("bands").alias("bucket"))
+    banded = heads.select("id", "size", "marks", F.explode("bands").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = materialize(banded.join(leaders.select("bucket", "leader"), "bucket"), "bucket_members")
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     signatures = materialize(heads.select("id", "signature").join(ids.withColumnRenamed("doc_id", "id"), "id", "left_semi"), "signatures")
     sets = materialize(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets(shingle), "id long, shingles binary"), "shingle_sets")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return materialize(_linked(pairs, signatures, sets, percent), "links")
+    def links_among(pairs: DataFrame) -> DataFrame:
+        likely = _with_both(pairs, signatures, "signature").mapInArrow(_same_minima(percent), "a long, b long")
+        return materialize(_compared(likely, sets, percent).where("linked").select("a", "b"), "links")
 
     nearest = members.where("leader < id").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
-    links = verified(nearest)
-    for last in (False, True):
-        members = materialize(_labelled(members, links), "labelled_members")
-        mains = members.where("id = leader").select("bucket", F.col("component").alias("main"))
-        outside = members.join(mains, "bucket").where("component <> main").drop("main")
-        others = members if last else members.where("id = leader")
-        links = links.unionByName(verified(_pair_up(outside, others, percent)))
+    links = links_among(nearest)
+    joined = connected_components(links).select(F.col("node").alias("id"), "component")
+    to_first = _compared(joined.where("id <> component").select(F.col("component").alias("a"), F.col("id").alias("b")), sets, percent)
+    joined = joined.join(to_first.select(F.col("b").alias("id"), "similarity"), "id", "left")
+    members = members.join(joined, "id", "left").withColumns({"component": F.coalesce("component", "id"), "similarity": F.coalesce("similarity", F.lit(1.0))})
+    links = links.unionByName(_links_between(materialize(members, "labelled_members"), sets, links_among, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "id")
     named = classes.join(groups, "id", "left").select(*(F.col(c).alias(f"_{c}") for c in key), F.coalesce("component", "id").alias("component_id"), "copies")
