@@ -8,8 +8,8 @@ group is everything that links connect.
 2. Each class gets ``BANDS * ROWS`` minima under universal hash functions. Two
    classes that agree in all ``ROWS`` minima of a band are candidates. A pair at
    a similarity of 0.8 is missed with a chance of one in two million.
-3. A candidate pair is judged by sizes, then by the share of equal minima, and
-   last, exactly, on the full sets.
+3. A candidate pair is judged by sizes, then by signatures of one bit for each
+   minimum, and last, exactly, on the full sets.
 4. Links become components by alternating large-star and small-star steps.
 
 A band's bucket can hold a third of all documents, so its pairs are never all
@@ -35,10 +35,6 @@ from larder.session import materialize
 
 BANDS = 80
 ROWS = 8
-#: Pairs whose share of equal minima is so far under the wanted similarity are no links; six standard deviations.
-SLACK = 0.1
-#: One bit of each minimum, in so many 64-bit numbers, goes along with a bucket's members.
-MARKS = BANDS * ROWS // 64
 
 
 def _shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,22 +73,21 @@ def _sketch(length: int):
             values, first = _shingles(piece.column("text"), length)
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
-            keys, bands, signatures, marks = np.zeros((2, len(piece)), np.int64), *([None] * len(piece) for _ in range(3))
+            keys, bands, marks = np.zeros((2, len(piece)), np.int64), [None] * len(piece), [None] * len(piece)
             if len(full):
                 least = minima(values, first[full])
                 rows = least.reshape(len(full), BANDS, ROWS).astype(np.uint64)
                 total = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
                 for i in range(ROWS):
                     total = mix(total * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
-                small = mix(least.astype(np.uint64)).astype(np.uint8)
-                bits = np.packbits(small[:, : 64 * MARKS] & 1, axis=1).view(np.int64)
+                bits = np.packbits(mix(least.astype(np.uint64)).astype(np.uint8) & 1, axis=1).view(np.int64)
                 for i, at in enumerate(full.tolist()):
-                    bands[at], signatures[at], marks[at] = total[i].view(np.int64), small[i].tobytes(), bits[i]
+                    bands[at], marks[at] = total[i].view(np.int64), bits[i]
                 keys[0, full] = np.add.reduceat(mix(values), first[full]).view(np.int64)
                 keys[1, full] = np.bitwise_xor.reduceat(mix(values + np.uint64(1)), first[full]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary()), pa.array(marks, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "key_a", "key_b", "bands", "signature", "marks"],
+                [piece.column("doc_id"), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "key_a", "key_b", "bands", "marks"],
             )
 
     return sketch
@@ -108,17 +103,6 @@ def _sets(length: int):
     return sets
 
 
-def _same_minima(percent: int):
-    """Keeps the pairs whose signatures agree enough for a link."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("signature_a", "signature_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= percent / 100 - SLACK))
-
-    return keep
-
-
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many shingles each pair of sets has in common and in all."""
     for batch in batches:
@@ -130,6 +114,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "both", "union"])
 
 
+def _marks_allow(percent: int, one: str = "marks_a", other: str = "marks_b") -> Column:
+    """Whether two signatures differ in no more bits than a link's would, by five standard deviations."""
+    bits, differ = BANDS * ROWS, (1 - percent / 100) / 2
+    unlike = sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(bits // 64))
+    return unlike <= bits * differ + 5 * (bits * differ * (1 - differ)) ** 0.5
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add a column of both documents of each pair (a, b)."""
     for side in "ab":
@@ -143,13 +134,6 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counts.select("a", "b", (F.col("both") / F.col("union")).alias("similarity"), (F.col("both") * 100 >= F.col("union") * percent).alias("linked"))
 
 
-def _marks_allow(percent: int) -> Column:
-    """Whether marks_x and marks_y differ in no more bits than a link's would, by five standard deviations."""
-    bits, differ = 64 * MARKS, (1 - percent / 100) / 2
-    unlike = sum(F.bit_count(F.col("marks_x")[i].bitwiseXOR(F.col("marks_y")[i])) for i in range(MARKS))
-    return unlike <= bits * differ + 5 * (bits * differ * (1 - differ)) ** 0.5
-
-
 def _links_between(members: DataFrame, sets: DataFrame, links_among: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links between documents that share a bucket but no component yet.
 
@@ -161,7 +145,7 @@ def _links_between(members: DataFrame, sets: DataFrame, links_among: Callable[[D
     present = members.groupBy("bucket", "component").agg(F.min("similarity").alias("farthest"), F.min("size").alias("least"), F.max("size").alias("most"), F.count("id").alias("many"), F.first("marks").alias("marks_y"))
     once = (F.col("component") == F.col("main")) | (F.col("component") < F.col("own"))
     may_fit = (F.col("size_x") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("size_x") * percent)
-    may_fit &= (F.col("many") > 1) | _marks_allow(percent)
+    may_fit &= (F.col("many") > 1) | _marks_allow(percent, "marks_x", "marks_y")
     tries = materialize(outside.join(present, "bucket").where(once & may_fit).select("bucket", "component", "x", "size_x", "farthest"), "component_tries")
     firsts = _compared(tries.select(F.col("component").alias("a"), F.col("x").alias("b")).distinct(), sets, percent)
     firsts = materialize(firsts.select(F.col("a").alias("component"), F.col("b").alias("x"), F.col("similarity").alias("to_first"), "linked"), "compared_firsts")
@@ -186,31 +170,31 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     without a doc_id a row is left alone. No documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, signature binary, marks array<long>"
+    schema = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, marks array<long>"
     sketches = materialize(texts.mapInArrow(_sketch(shingle), schema), "sketches")
     key = ["n_shingles", "key_a", "key_b"]
     classes = sketches.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id is not null")
     classes = materialize(classes, "shingle_classes")
     heads = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    heads = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands", "signature", "marks")
+    heads = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands", "marks")
 
-    banded = heads.select("id", "size", "marks", F.explode("bands").alias("bucket"))
+    banded = heads.select("id", "size", F.explode("bands").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = materialize(banded.join(leaders.select("bucket", "leader"), "bucket"), "bucket_members")
     ids = members.select(F.col("id").alias("doc_id")).distinct()
-    signatures = materialize(heads.select("id", "signature").join(ids.withColumnRenamed("doc_id", "id"), "id", "left_semi"), "signatures")
+    signatures = materialize(heads.select("id", "marks").join(ids.withColumnRenamed("doc_id", "id"), "id", "left_semi"), "signatures")
     sets = materialize(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets(shingle), "id long, shingles binary"), "shingle_sets")
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        likely = _with_both(pairs, signatures, "signature").mapInArrow(_same_minima(percent), "a long, b long")
-        return materialize(_compared(likely, sets, percent).where("linked").select("a", "b"), "links")
+        likely = _with_both(pairs, signatures, "marks").where(_marks_allow(percent))
+        return materialize(_compared(likely.select("a", "b"), sets, percent).where("linked").select("a", "b"), "links")
 
     nearest = members.where("leader < id").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
     links = links_among(nearest)
     joined = connected_components(links).select(F.col("node").alias("id"), "component")
     to_first = _compared(joined.where("id <> component").select(F.col("component").alias("a"), F.col("id").alias("b")), sets, percent)
     joined = joined.join(to_first.select(F.col("b").alias("id"), "similarity"), "id", "left")
-    members = members.join(joined, "id", "left").withColumns({"component": F.coalesce("component", "id"), "similarity": F.coalesce("similarity", F.lit(1.0))})
+    members = members.join(signatures, "id").join(joined, "id", "left").withColumns({"component": F.coalesce("component", "id"), "similarity": F.coalesce("similarity", F.lit(1.0))})
     links = links.unionByName(_links_between(materialize(members, "labelled_members"), sets, links_among, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "id")
