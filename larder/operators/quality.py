@@ -210,25 +210,10 @@ def late_payloads(log: DataFrame, interval_seconds: int = 1800) -> DataFrame:
 def redelivered_payloads(log: DataFrame) -> DataFrame:
     """Batches whose payload landed more than once, and whether all copies are identical.
 
-    Copies are compared through four independent fingerprints of the text
-    (length, CRC-32, Murmur3 and xxHash64): all copies are the same when every
-    fingerprint has a single value in the batch. Two different texts agree on
-    all four with probability about 2^-128. The fingerprints are numbers, so
-    the aggregation is a hash aggregation that never sorts or ships text.
+    Copies are compared by the SHA-256 of their text, so no text is shuffled.
     """
-    text = F.col("payload")
-    prints = log.select(
-        "batch_id",
-        "landed_at",
-        F.length(text).alias("_len"),
-        F.crc32(F.encode(text, "UTF-8")).alias("_crc"),
-        F.hash(text).alias("_murmur"),
-        F.xxhash64(text).alias("_xx"),
-    )
-    same = None
-    for c in ("_len", "_crc", "_murmur", "_xx"):
-        equal = F.min(c) == F.max(c)
-        same = equal if same is None else same & equal
+    prints = log.select("batch_id", "landed_at", F.sha2("payload", 256).alias("_digest"))
+    same = F.min("_digest") == F.max("_digest")
     per_batch = prints.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("landed_at").alias("landing_count"),

@@ -68,15 +68,19 @@ def load_snapshot(
     lines: DataFrame,
     database: str = DEFAULT_DATABASE,
     location: str | None = None,
+    check_ranges: bool = True,
 ) -> DataFrame:
     """Replace the seven warehouse tables with a snapshot of ``orders`` and ``lines``.
 
+    With ``check_ranges``, a value out of its documented range fails the load
+    before it writes anything; without, such values are loaded as they are.
     Returns (table_name, row_count) for every table after the load.
     """
     W.warehouse_create(spark, database, location)
     if orders.isEmpty():
         return W.load_audit(spark, database)
-    _range_check(orders, lines)
+    if check_ranges:
+        _range_check(orders, lines)
     typed_orders = Q.clean_orders(orders)
     typed_lines = Q.clean_order_lines(lines)
     tables = snapshot_tables(typed_orders, typed_lines)
@@ -104,7 +108,7 @@ def ingest_payloads(spark: SparkSession, log: DataFrame, lake_root: str, run_id:
         rejected = checked.where(F.col("status") != P.OK).select("batch_id", "landed_at", "status")
         valid = checked.where(F.col("status") == P.OK)
         L.lake_append(P.flatten_orders(valid, keep_non_finite=False), P.flatten_order_products(valid), lake_root, run_id)
-        rejected.write.mode("append").parquet(rejected_dir)
+        rejected.write.mode("overwrite").parquet(rejected_dir)
     finally:
         checked.unpersist()
     appended_orders, appended_lines = L.lake_run(spark, lake_root, run_id)

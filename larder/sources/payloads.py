@@ -17,8 +17,11 @@ for (orders, lines, or the few violations) are generated.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.functions.columns import finite_or_null, size_or_zero
 from larder.schemas import (
@@ -41,20 +44,51 @@ _JSON_OPTIONS = {
 }
 
 
+_TEXT_FIELDS = {
+    "orders": [name for name, kind in ORDER_FIELDS if isinstance(kind, T.StringType)],
+    "products": [name for name, kind in PRODUCT_FIELDS if isinstance(kind, T.StringType)],
+}
+
+
+def _kinds_schema() -> str:
+    """The fields whose JSON type a typed parse would not check, kept as found."""
+    products = ",".join(f"{name}:variant" for name in _TEXT_FIELDS["products"])
+    orders = ",".join(f"{name}:variant" for name in [*_TEXT_FIELDS["orders"], "days_since_prior_order"])
+    return f"struct<orders:array<struct<{orders},products:array<struct<{products}>>>>>"
+
+
+def _read_whole(text: Column, schema: str) -> Column:
+    """Parse text that holds exactly one JSON value of the schema; null for anything else.
+
+    The parser stops after the first value, so the text is read inside a larger
+    document whose end must be reached too.
+    """
+    around = F.concat(F.lit('{"payload":['), text, F.lit('],"end":1}'))
+    read = F.from_json(around, f"struct<payload:array<{schema}>,end:int,{CORRUPT_FIELD}:string>", _JSON_OPTIONS)
+    whole = read[CORRUPT_FIELD].isNull() & (read["end"] == 1) & (F.size(read["payload"]) == 1)
+    return F.when(whole, read["payload"][0])
+
+
 def parse_payload(text: str | Column) -> Column:
-    """Parse payload text into a PAYLOAD_SCHEMA struct (null or flagged when malformed)."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(t, PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    """Parse payload text into a PAYLOAD_SCHEMA struct, null when malformed."""
+    return _read_whole(F.col(text) if isinstance(text, str) else text, PAYLOAD_SCHEMA.simpleString())
 
 
-def _is_unparseable(doc: Column, text: Column) -> Column:
-    trimmed = F.trim(text)
-    return (
-        doc.isNull()
-        | doc[CORRUPT_FIELD].isNotNull()
-        | ~trimmed.startswith("{")
-        | ~trimmed.endswith("}")
-    )
+def _has_wrong_kind(text: Column) -> Column:
+    """Whether a text field holds another JSON type, or a number is given as text."""
+
+    def kind(value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+
+    def not_text(row: Column, names: list[str]) -> Column:
+        return reduce(Column.__or__, [~kind(row[name]).isin("STRING", "VOID") for name in names])
+
+    def wrong(order: Column) -> Column:
+        products = F.exists(order["products"], lambda p: F.coalesce(not_text(p, _TEXT_FIELDS["products"]), F.lit(False)))
+        return not_text(order, _TEXT_FIELDS["orders"]) | (kind(order["days_since_prior_order"]) == "STRING") | F.coalesce(products, F.lit(False))
+
+    orders = _read_whole(text, _kinds_schema())["orders"]
+    return F.coalesce(F.exists(orders, lambda o: F.coalesce(wrong(o), F.lit(False))), F.lit(False))
 
 
 def _order_lacks_value(o: Column) -> Column:
@@ -76,8 +110,8 @@ def with_payload_status(log: DataFrame, text_col: str = "payload") -> DataFrame:
     # Exploding a one-element array makes the parsed struct a generated column:
     # later filters and field accesses cannot be pushed below it, so the text
     # is parsed exactly once per row.
-    parsed = log.select("*", F.explode(F.array(parse_payload(text_col))).alias("doc"))
-    text = F.col(text_col)
+    read = F.struct(parse_payload(text_col).alias("doc"), _has_wrong_kind(F.col(text_col)).alias("wrong_kind"))
+    parsed = log.select("*", F.explode(F.array(read)).alias("read")).select("*", "read.doc", "read.wrong_kind").drop("read")
     doc = F.col("doc")
     orders = doc["orders"]
     any_missing = F.coalesce(
@@ -89,11 +123,11 @@ def with_payload_status(log: DataFrame, text_col: str = "payload") -> DataFrame:
         F.lit(False),
     )
     status = (
-        F.when(_is_unparseable(doc, text), F.lit(UNPARSEABLE))
+        F.when(doc.isNull() | F.col("wrong_kind"), F.lit(UNPARSEABLE))
         .when(any_missing, F.lit(MISSING_FIELD))
         .otherwise(F.lit(OK))
     )
-    return parsed.withColumn("status", status)
+    return parsed.withColumn("status", status).drop("wrong_kind")
 
 
 def valid_payloads(log: DataFrame, text_col: str = "payload") -> DataFrame:

@@ -47,7 +47,8 @@ class SnapshotRefresh:
             valid = checked.where(F.col("status") == P.OK)
             orders = P.flatten_orders(valid, keep_non_finite=False).drop("batch_id")
             lines = P.flatten_order_products(valid).drop("batch_id")
-            load_snapshot(self.spark, orders, lines, self.database, self.location)
+            # a value out of range must not stop all later input
+            load_snapshot(self.spark, orders, lines, self.database, self.location, check_ranges=False)
             if self.load_log:
                 (
                     valid.select("batch_id", "landed_at", F.lit(epoch_id).cast("long").alias("epoch"))

@@ -31,5 +31,8 @@ def payload_stream(
 
 
 def table_stream(spark: SparkSession, folder: str, name: str = "order_payloads") -> DataFrame:
-    """Stream the landing-log table ``name`` kept as ``<folder>/<name>.parquet``."""
-    return payload_stream(spark, folder, f"{name}.parquet")
+    """Stream the landing-log table ``name``, one file or a folder of part files.
+
+    The braces make the path a pattern: the source takes a single file only from one.
+    """
+    return payload_stream(spark, f"{folder.rstrip('/')}/{{{name}.parquet}}")
