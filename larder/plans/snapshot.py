@@ -73,7 +73,8 @@ def load_snapshot(
     """Replace the seven warehouse tables with a snapshot of ``orders`` and ``lines``.
 
     With ``check_ranges``, a value out of its documented range fails the load
-    before it writes anything; without, such values are loaded as they are.
+    before it writes anything; without, the rows must have their final types
+    and are loaded as they are.
     Returns (table_name, row_count) for every table after the load.
     """
     W.warehouse_create(spark, database, location)
@@ -81,9 +82,8 @@ def load_snapshot(
         return W.load_audit(spark, database)
     if check_ranges:
         _range_check(orders, lines)
-    typed_orders = Q.clean_orders(orders)
-    typed_lines = Q.clean_order_lines(lines)
-    tables = snapshot_tables(typed_orders, typed_lines)
+        orders, lines = Q.clean_orders(orders), Q.clean_order_lines(lines)
+    tables = snapshot_tables(orders, lines)
     # the seven overwrites are independent jobs; submitted together they share the executors
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         writes = [pool.submit(W.snapshot_overwrite, df, database, name) for name, df in tables.items()]
