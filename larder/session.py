@@ -10,6 +10,7 @@ the system temporary directory is set on the session once.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -65,6 +66,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = context_dir
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="larder-")
     if context_dir is None:
         try:
