@@ -17,7 +17,9 @@ listed. First each member is compared with one other; what that joins is one
 component and needs no more comparing. Members still outside of their bucket's
 main component are compared with the first document of each other component.
 Distances between sets obey the triangle inequality, so that one distance rules
-out nearly all others of the component; only the rest are compared singly.
+out nearly all others of the component. What is left is tried with a few central
+documents of the component. What links with none of these is compared singly
+with members that share enough of their differences from the first document.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
@@ -35,6 +37,8 @@ from larder.session import materialize
 
 BANDS = 80
 ROWS = 8
+#: So many documents of a component are tried before all others that may be similar.
+CENTRAL = 8
 
 
 def _shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +138,55 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counts.select("a", "b", (F.col("both") / F.col("union")).alias("similarity"), (F.col("both") * 100 >= F.col("union") * percent).alias("linked"))
 
 
+def _differences(percent: int):
+    """The shingles that only one of each two sets has, and the two counts that ``_sharing_differences`` needs.
+
+    ``enough`` is how many of them must be looked up, ``beyond`` half of what they exceed a link's differences by.
+    """
+    reach = (100 - percent) / (100 + percent)
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart, enough, beyond = [], [], []
+            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
+                x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (a, b))
+                apart.append(np.setxor1d(x, y, assume_unique=True))
+                enough.append(len(apart[-1]) - int((len(apart[-1]) + reach * (len(x) - len(y))) / 2 - 1e-9))
+                beyond.append((len(apart[-1]) - reach * (len(x) + len(y))) / 2)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart, pa.list_(pa.int64())), pa.array(enough, pa.int64()), pa.array(beyond, pa.float64())], ["a", "b", "apart", "enough", "beyond"])
+
+    return differences
+
+
+def _sharing_differences(outside: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of an outside document ``x`` and a component's member ``id`` that may be linked.
+
+    ``outside`` has (component, x), where x isn't linked with the component's
+    first document. Two sets are linked if no more than a share r of their sizes'
+    sum is in only one of them. So x differs from the first document in more than
+    that, and can only be linked with a member that shares with x more than
+    ``(d + r * (size of the first - size of the member)) / 2`` of the d shingles
+    in which the member differs from the first. Looking up all but so many of
+    these d finds every such pair; the ones rarest among outside documents are taken.
+    Of these, a pair must share as many as half of what x's differences from the
+    first document exceed a link's by.
+    """
+
+    def apart(rows: DataFrame, name: str) -> DataFrame:
+        pairs = rows.select(F.col("component").alias("a"), F.col(name).alias("b")).distinct()
+        found = _with_both(pairs, sets, "shingles").mapInArrow(_differences(percent), "a long, b long, apart array<long>, enough long, beyond double")
+        return found.select(F.col("a").alias("component"), F.col("b").alias(name), "enough", "beyond", F.explode("apart").alias("shingle"))
+
+    outside = materialize(outside, "outside_documents")
+    theirs = materialize(apart(outside, "x").drop("enough"), "outside_differences")
+    counts = theirs.groupBy("component", "shingle").agg(F.count("x").alias("n"))
+    inside = members.where("id <> component").join(outside.select("component").distinct(), "component", "left_semi")
+    rarest = Window.partitionBy("component", "id").orderBy(F.coalesce("n", F.lit(0)), "shingle")
+    rare = apart(inside, "id").drop("beyond").join(counts, ["component", "shingle"], "left").withColumn("rank", F.row_number().over(rarest))
+    shared = theirs.join(rare.where("rank <= enough and n > 0").select("component", "shingle", "id"), ["component", "shingle"])
+    return shared.groupBy("component", "id", "x").agg(F.count("shingle").alias("both"), F.first("beyond").alias("beyond")).where("both >= beyond - 1e-6").select("id", "x")
+
+
 def _links_between(members: DataFrame, sets: DataFrame, links_among: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links between documents that share a bucket but no component yet.
 
@@ -152,10 +205,13 @@ def _links_between(members: DataFrame, sets: DataFrame, links_among: Callable[[D
     # with distances of 1 - similarity, x and y can only be linked if their distances to a third differ by no more than a link's
     reach = 1 - percent / 100 + 1e-9
     open_tries = tries.join(firsts.where("not linked"), ["component", "x"]).where(F.col("farthest") - F.col("to_first") <= reach)
-    fits = F.least("size", "size_x") * 100 >= F.greatest("size", "size_x") * percent
-    near = F.abs(F.col("similarity") - F.col("to_first")) <= reach
-    pairs = open_tries.join(members.where("id <> component"), ["bucket", "component"]).where(fits & near)
-    rest = links_among(pairs.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
+    central = members.where("id <> component").groupBy("component").agg(F.array(*[F.max(F.when(F.pmod(F.hash("id"), F.lit(CENTRAL)) == i, F.struct("similarity", "id")))["id"] for i in range(CENTRAL)]).alias("ids"))
+    trials = open_tries.select("component", "x").distinct().join(central, "component").select("component", "x", F.explode("ids").alias("id")).where("id is not null")
+    trials = materialize(trials.select("component", "x", F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")), "central_trials")
+    found = links_among(trials.select("a", "b").distinct())
+    settled = trials.join(found, ["a", "b"]).select("component", "x").distinct()
+    pairs = _sharing_differences(open_tries.select("component", "x").distinct().join(settled, ["component", "x"], "left_anti"), members, sets, percent)
+    rest = links_among(pairs.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()).unionByName(found)
     return firsts.where("linked").select(F.col("component").alias("a"), F.col("x").alias("b")).unionByName(rest)
 
 

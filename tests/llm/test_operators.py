@@ -57,7 +57,8 @@ def test_exact_copies(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(map(max, want.values()))
 
 
-def test_near_duplicates(docs, texts):
+def _near_duplicates(texts):
+    """Each text's number of word pairs and its group, from comparing all texts with each other."""
     sets = []
     for t in texts:
         w = _lower(t).encode().split()
@@ -67,8 +68,30 @@ def test_near_duplicates(docs, texts):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+
+
+def test_near_duplicates(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, 2).collect()}
-    assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+    assert got == _near_duplicates(texts)
+
+
+def test_near_duplicates_just_below_and_above_the_threshold(spark):
+    # made-up copies of one text with more and more words changed; some share their changes only with each other
+    rng = random.Random(8)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for i in range(240):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randrange(1, 16)):
+            copy[at] = f"x{i}-{at}"
+        if i % 6 == 0:
+            for at in range(10, 24 + i % 4 * 2, 2):
+                copy[at] = f"shared{at}"
+        texts.append(" ".join(copy))
+    want = _near_duplicates(texts)
+    assert len({group for _, group in want.values()}) > 10
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
 def test_repeated_passages(docs, texts):
