@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import (
@@ -493,3 +493,34 @@ def basket_size_by_tenure(orders: DataFrame) -> DataFrame:
         .orderBy(F.asc_nulls_first("first_order_number"))
         .drop("first_order_number")
     )
+
+
+def aisle_reorder_lift(lines: DataFrame) -> DataFrame:
+    """Every aisle's reorder rate relative to its department's, unrounded.
+
+    Above 1 the aisle is reordered more than its department; null where the
+    department has no reorders. Department figures are summed from the aisles'.
+    """
+    keys = [F.col("aisle_id").cast("int").alias("aisle_id"), "aisle", F.col("department_id").cast("int").alias("department_id"), "department"]
+    aisles = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_products_ordered"), F.sum("reordered").alias("reorders"))
+    department = Window.partitionBy("department_id", "department")
+    of_department = F.sum("reorders").over(department) / F.sum("total_products_ordered").over(department) * 100
+    rates = aisles.withColumns({"reorder_rate": F.col("reorders") / F.col("total_products_ordered") * 100, "department_reorder_rate": of_department})
+    return rates.drop("reorders").withColumn("reorder_lift", F.try_divide("reorder_rate", "department_reorder_rate"))
+
+
+def first_item_share(lines: DataFrame) -> DataFrame:
+    """Per department, the baskets whose first cart item comes from it and their share of all baskets.
+
+    An order staged several times is one basket. Ties for the first place go to
+    the smallest product_id. Departments that never come first have 0.
+    """
+    from larder.functions.columns import rate_multiply_first
+
+    department = [F.col("department_id").cast("int").alias("department_id"), "department"]
+    first = F.min(F.struct("add_to_cart_order", "product_id", "department_id", "department")).alias("first")
+    firsts = lines.groupBy("order_id").agg(first).select("first.*").groupBy(*department).agg(F.count(F.lit(1)).alias("baskets"))
+    present = lines.select(*department).distinct().withColumn("baskets", F.lit(0).cast("long"))
+    counted = present.unionByName(firsts).groupBy("department_id", "department").agg(F.sum("baskets").alias("first_item_baskets"))
+    baskets = firsts.agg(F.sum("baskets")).scalar()
+    return counted.withColumn("share_pct", rate_multiply_first("first_item_baskets", baskets))

@@ -323,3 +323,13 @@ def department_reorder_by_dow(spark: SparkSession, folder: str) -> DataFrame:
 def basket_size_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Mean basket size per band of the customer's order number."""
     return D.basket_size_by_tenure(_orders(spark, folder))
+
+
+def aisle_reorder_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each aisle's reorder rate relative to its department's, showing which aisles drive loyalty."""
+    return D.aisle_reorder_lift(_lines(spark, folder))
+
+
+def first_item_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of baskets that start with an item of each department."""
+    return D.first_item_share(_lines(spark, folder))
