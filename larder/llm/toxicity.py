@@ -1,8 +1,9 @@
 """Scoring documents for toxicity by fuzzy matching against a learned lexicon.
 
 The lexicon is learned from labelled documents: words, and beginnings of words,
-that toxic documents share and clean ones don't have. Its trie is intersected
-with a Levenshtein automaton into one table of states, which all words of many
+that are much more frequent in toxic documents than in clean ones. A term that
+clean ones hold now and then counts less. The lexicon's trie is intersected with a
+Levenshtein automaton into one table of states, which all words of many
 documents walk at the same time; longer terms also match with one edit.
 
 A match inside quotation marks, or close to a word that reports speech, counts
@@ -13,6 +14,7 @@ turns the matches into a probability.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -23,13 +25,16 @@ from pyspark.sql import functions as F
 
 from larder.llm.near_dedup import minima
 from larder.llm.text_arrays import column_function, mix, pieces, split_words, word_hashes
+from larder.session import materialize
 
 #: So many toxic and so many clean labelled documents are learned from at most.
 SAMPLE_DOCS = 4000
 #: A term must stand in so many toxic documents, and in this share of them.
 LEAST_DOCS, LEAST_SHARE = 4, 0.01
-#: Of the documents with a term, at most this share may be clean.
-CLEAN_SHARE = 0.02
+#: A term is so many times as frequent in toxic documents as in clean ones; clean ones may quote it or hold it by chance.
+TIMES = 10
+#: A match of a term that is so many times as frequent counts 1, of others by the logarithm.
+FULL_TIMES = 1000
 PREFIXES = range(4, 13)
 #: Terms of so many letters also match with one edit after the first letter.
 FUZZY_LENGTH = 5
@@ -50,81 +55,105 @@ class Term(NamedTuple):
 
     text: str
     stem: bool
+    near: bool = True  #: whether words one edit away count, too
+    weight: float = 1.0  #: what a match counts
 
 
 class Automaton:
     """A lexicon's trie intersected with a Levenshtein automaton of up to one edit.
 
-    A state is a set of (trie node, edits so far, term is long enough for an
-    edit); states are numbered as they are reached and 0 is the dead one.
+    A state is a set of (trie node, edits so far); states are numbered as they
+    are reached and 0 is the dead one. An outcome is what a word matches: a
+    number of edits and the terms that are so far away; 0 is no match.
     """
 
     def __init__(self, lexicon: list[Term]):
-        nodes: list[dict[int, int]] = [{}]
-        self.ends: dict[int, tuple[bool, bool]] = {}
-        fuzzy = {0: False}
-        for text, stem in lexicon:
-            node, data = 0, text.encode()
-            for byte in data:
-                if byte not in nodes[node]:
-                    nodes[node][byte] = len(nodes)
-                    nodes.append({})
-                node = nodes[node][byte]
-                fuzzy[node] = fuzzy.get(node, False) or len(text) >= FUZZY_LENGTH and not stem
-            whole, begins = self.ends.get(node, (False, False))
-            self.ends[node] = (whole or not stem, begins or stem)
-        self.nodes, self.fuzzy = nodes, fuzzy
-        used = sorted({byte for node in nodes for byte in node})
+        self.lexicon = lexicon
+        self.nodes: list[dict[int, int]] = [{}]
+        self.ends: dict[tuple[int, bool], list[int]] = {}
+        self.near = {0: any(term.near for term in lexicon)}
+        for number, term in enumerate(lexicon):
+            node = 0
+            for byte in term.text.encode():
+                if byte not in self.nodes[node]:
+                    self.nodes[node][byte] = len(self.nodes)
+                    self.nodes.append({})
+                node = self.nodes[node][byte]
+                self.near[node] = self.near.get(node, False) or term.near
+            self.ends.setdefault((node, term.stem), []).append(number)
+        used = sorted({byte for node in self.nodes for byte in node})
         self.classes = np.zeros(256, np.int32)
         self.classes[used] = np.arange(1, len(used) + 1)
         start = frozenset({(0, 0)})
-        known, todo, rows = {frozenset(): 0, start: 1}, [start], [[0] * (len(used) + 1)]
+        known, rows = {frozenset(): 0, start: 1}, [np.zeros(len(used) + 1, np.int32)]
+        todo = deque([start])
         while todo:
-            state, row = todo.pop(0), []
-            for byte in (-1, *used):
+            state = todo.popleft()
+            row = np.zeros(len(used) + 1, np.int32)
+            for byte in (-1, *sorted(self._telling(state))):
                 after = self._step(state, byte)
                 if after not in known:
                     known[after] = len(known)
                     todo.append(after)
-                row.append(known[after])
+                if byte < 0:
+                    row[:] = known[after]
+                else:
+                    row[self.classes[byte]] = known[after]
             rows.append(row)
-        self.table = np.array(rows, np.int32)
-        #: By state: 1 if a word that ends here is a term, 2 if it is one edit away, else 0; and the same for any word that goes on.
-        self.whole, self.begun = (np.array([self._match(s, i) for s in known], np.int8) for i in (0, 1))
+        self.table = np.array(rows)
+        outcomes: dict[tuple[int, tuple[int, ...]], int] = {(2, ()): 0}
+        #: By state: the outcome of a word that ends here, and of any word that goes on.
+        self.whole, self.begun = (np.array([outcomes.setdefault(self._match(s, stem), len(outcomes)) for s in known], np.int32) for stem in (False, True))
+        self.terms = [terms for _, terms in outcomes]
+        self.edits = np.array([edits for edits, _ in outcomes])
+        self.weights = np.array([max((lexicon[n].weight for n in terms), default=0.0) for terms in self.terms])
+
+    def _telling(self, state: frozenset) -> set[int]:
+        """The bytes that lead on from a state in another way than any byte does."""
+        found = set()
+        for node, edits in state:
+            found.update(self.nodes[node])
+            if not edits and self.near[node]:
+                found.update(*(self.nodes[child] for child in self.nodes[node].values()))
+        return found
 
     def _step(self, state: frozenset, byte: int) -> frozenset:
         after = set()
         for node, edits in state:
             follow = self.nodes[node].get(byte)
-            if follow is not None:
+            if follow is not None and (not edits or self.near[follow]):
                 after.add((follow, edits))
-            if not edits and node and self.fuzzy[node]:
+            if not edits and node and self.near[node]:
                 after.add((node, 1))  # a letter too many
                 for child in self.nodes[node].values():
-                    if self.fuzzy[child]:
+                    if self.near[child]:
                         after.add((child, 1))  # another letter
                         if byte in self.nodes[child]:
                             after.add((self.nodes[child][byte], 1))  # a letter left out
         return frozenset(x for x in after if not (x[1] and (x[0], 0) in after))
 
-    def _match(self, state: frozenset, kind: int) -> int:
-        edits = [e for node, e in state if self.ends.get(node, (False, False))[kind]]
-        if not kind:  # the last letter may be left out
-            edits += [1 for node, e in state if not e and node and any(self.fuzzy[c] and self.ends.get(c, (False,))[0] for c in self.nodes[node].values())]
-        return min(edits) + 1 if edits else 0
+    def _match(self, state: frozenset, stem: bool) -> tuple[int, tuple[int, ...]]:
+        exact = {n for node, edits in state if not edits for n in self.ends.get((node, stem), ())}
+        if exact:
+            return 0, tuple(sorted(exact))
+        ends = [(node, stem) for node, edits in state if edits]
+        if not stem:  # the last letter may be left out
+            ends += [(child, kind) for node, edits in state if not edits and node for child in self.nodes[node].values() for kind in (False, True)]
+        near = {n for end in ends for n in self.ends.get(end, ()) if self.lexicon[n].near}
+        return (1, tuple(sorted(near))) if near else (2, ())
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """For each word 1 if it is a term, 2 if it is one edit away from one, else 0."""
-        found = np.zeros(len(starts), np.int8)
+        """The outcome of each word, with as few edits as possible."""
+        found = np.zeros(len(starts), np.int32)
         alive, at, state = np.arange(len(starts)), starts.copy(), np.ones(len(starts), np.int32)
         while len(alive):
             state = self.table[state, self.classes[_LOWER[data[at]]]]
             at = at + 1
             over = at == ends[alive]
-            found[alive[over]] = self.whole[state[over]]
-            begun = self.begun[state]
-            found[alive[begun > 0]] = begun[begun > 0]
-            on = (state > 0) & ~over & (begun == 0)
+            for now in (self.begun[state], np.where(over, self.whole[state], 0)):
+                better = self.edits[now] < self.edits[found[alive]]
+                found[alive[better]] = now[better]
+            on = (state > 0) & ~over & (self.edits[found[alive]] > 0)
             alive, at, state = alive[on], at[on], state[on]
         return found
 
@@ -140,7 +169,7 @@ def _is_quoted(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word: int
 
 
 def match_counts(lexicon: list[Term]) -> Callable[[Column], Column]:
-    """A function of a text column: matches that are exact, misspelled and quoted, and the number of words."""
+    """A function of a text column: the weights of exact, misspelled and quoted matches, and the number of words."""
     built: list[Automaton] = []
 
     def count(texts: pa.Array) -> pa.Array:
@@ -154,67 +183,93 @@ def match_counts(lexicon: list[Term]) -> Callable[[Column], Column]:
         rows = np.searchsorted(first, hits, side="right") - 1
         for word, row in zip(hits.tolist(), rows.tolist(), strict=True):
             quoted = _is_quoted(data, starts, ends, word, first[row], first[row + 1])
-            counts[2 if quoted else found[word] - 1, row] += 1
+            weight = built[0].weights[found[word]]
+            # the longer a text, the likelier it holds a term of clean texts by chance
+            counts[2 if quoted else built[0].edits[found[word]], row] += weight * (1 + counts[3, row] / 100) ** (weight - 1)
         return pa.StructArray.from_arrays(list(map(pa.array, counts)), list(MATCHES))
 
     return column_function(", ".join(f"{name} double" for name in MATCHES), count)
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's different words, and three hash minima that near copies have in common."""
+    """Each text's different words with an empty one, and three hash minima that near copies have in common."""
     for piece in pieces(batches):
         words = split_words(piece.column("text"), _LETTER)
         hashes = word_hashes(words, lower=True)
         data = words.data.tobytes().lower()
         lists, copies = [], []
         for a, b in zip(words.first[:-1], words.first[1:], strict=True):
-            lists.append(sorted({data[s:e].decode(errors="replace") for s, e in zip(words.starts[a:b], words.ends[a:b], strict=True)}))
+            lists.append(["", *{data[s:e].decode(errors="replace") for s, e in zip(words.starts[a:b], words.ends[a:b], strict=True)}])
             pairs = mix(hashes[a : b - 1] * np.uint64(3) + hashes[a + 1 : b])
             copies.append(minima(pairs, np.zeros(1, int))[0, :3].astype(np.int64).tolist() if len(pairs) else [-1, -1, int(a)])
         yield pa.RecordBatch.from_arrays([piece.column("toxic"), pa.array(lists, pa.list_(pa.string())), pa.array(copies, pa.list_(pa.int64()))], ["toxic", "words", "copies"])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """At most about ``size`` documents of each label, the same ones each time: rows of (doc_id, text, label)."""
+    """At most about ``size`` documents of each label, the same ones each time: rows of (doc_id, text, label, weight).
+
+    A document's weight is the number of labelled documents it stands for.
+    """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("__id"), F.col(label).cast("int").alias(label))
     count = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
     share = F.when(F.col(label) == 1, size / max(size, count.get(1, 0))).otherwise(size / max(size, count.get(0, 0)))
-    chosen = known.where(F.pmod(F.xxhash64(F.lit(4), "__id"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = known.where(F.pmod(F.xxhash64(F.lit(4), "__id"), F.lit(1 << 20)) < share * (1 << 20)).withColumn("weight", 1 / share)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).drop("__id")
 
 
+def _surprise(toxic: Column, clean: Column, base: float) -> Column:
+    """How unlikely it is that chance gives a term this toxic share where ``base`` is usual: minus the logarithm of a bound."""
+    docs = toxic + clean
+    return toxic * F.log(toxic / (docs * base)) + F.when(clean > 0, clean * F.log(clean / (docs * (1 - base)))).otherwise(0)
+
+
 def learn_lexicon(sample: DataFrame) -> list[Term]:
-    """Words and stems that toxic texts of a sample (text, toxic) share and clean ones lack.
+    """Words and stems that are much more frequent in the toxic texts of a sample (text, toxic) than in the clean ones.
 
-    Near copies count once, else a copied text's rare words would pass for terms.
+    Frequencies are taken within each label, so it doesn't matter how many
+    documents of either the sample holds. Near copies count once, else a copied
+    text's rare words would pass for terms.
     """
     texts = sample.select("text", "toxic").mapInArrow(_distinct_words, "toxic int, words array<string>, copies array<long>")
     for i in range(3):
         texts = texts.withColumn("copy", F.col("copies")[i]).dropDuplicates(["copy"]).drop("copy")
-    words = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("docs"))
+    words = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    words = materialize(words, "labelled_words")
+    texts_of = words.where("word = ''").first()  # every text has the empty word
+    if not texts_of or not texts_of.toxic:
+        return []
     starts = F.transform(F.sequence(F.lit(PREFIXES.start), F.lit(PREFIXES.stop - 1)), lambda n: F.substring("word", F.lit(1), n))
     terms = F.array_union(F.filter(starts, lambda s: F.char_length(s) >= PREFIXES.start), F.array(F.concat("word", F.lit("$"))))
     toxic_docs = F.greatest(F.lit(LEAST_DOCS), F.lit(LEAST_SHARE) * sample.where("toxic = 1").count())
     counts = (
         words.where(F.char_length("word") >= PREFIXES.start)
-        .select(F.explode(terms).alias("term"), "toxic", "docs")
+        .select(F.explode(terms).alias("term"), "toxic", "clean")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-        .where((F.col("toxic") >= toxic_docs) & (F.col("docs") - F.col("toxic") <= F.col("docs") * CLEAN_SHARE))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(F.col("toxic") >= toxic_docs)
+        .withColumn("surprise", _surprise(F.col("toxic"), F.col("clean"), (texts_of.toxic + 1) / (texts_of.toxic + texts_of.clean + 2)))
     )
-    return choose_terms({row.term: row.toxic for row in counts.collect()})
-
-
-def choose_terms(counts: dict[str, int]) -> list[Term]:
-    """The shortest beginnings in ``counts``, each as far as nearly all its words go on alike; ``$`` ends a word."""
-    chosen = set()
-    for term in counts:
-        if any(term[:n] in counts for n in range(1, len(term.rstrip("$")))) or term.endswith("$") and term[:-1] in counts:
-            continue
-        while longer := [t for t in counts if len(t) == len(term) + 1 and t.startswith(term) and counts[t] >= 0.95 * counts[term]]:
-            term = longer[0]
-        chosen.add(Term(term.rstrip("$"), not term.endswith("$")))
-    return sorted(chosen)
+    counts = materialize(counts, "toxic_terms")
+    frequent = F.col("toxic") * texts_of.clean >= F.col("clean") * texts_of.toxic * TIMES
+    # of as many terms as are tested, chance gives about one that is so surprising
+    telling = counts.where(frequent & (F.col("surprise") >= float(np.log(max(1, counts.count())))))
+    rows = {row.term: row for row in telling.collect()}
+    lexicon = []
+    for text, stem in choose_terms({term: row.surprise for term, row in rows.items()}):
+        row = rows[text if stem else f"{text}$"]
+        times = (row.toxic + 0.5) / (texts_of.toxic + 1) * (texts_of.clean + 1) / (row.clean + 0.5)
+        lexicon.append(Term(text, stem, len(text) >= FUZZY_LENGTH and not stem, round(min(1.0, float(np.log(times) / np.log(FULL_TIMES))), 3)))
+    return lexicon
+
+
+def choose_terms(surprise: dict[str, float]) -> list[tuple[str, bool]]:
+    """The most telling terms, as text and whether it is a stem, none the beginning of another; ``$`` ends a word. Of equals the longest is taken."""
+    chosen, begun = set(), set()
+    for term in sorted(surprise, key=lambda t: (-round(surprise[t], 6), -len(t), t)):
+        if term not in begun and not any(term[:n] in chosen for n in range(1, len(term))):
+            chosen.add(term)
+            begun.update(term[:n] for n in range(1, len(term) + 1))
+    return sorted((t.rstrip("$"), not t.endswith("$")) for t in chosen)
 
 
 class Model(NamedTuple):
@@ -237,14 +292,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from documents and their labels (doc_id, toxic); at most ``SAMPLE_DOCS`` of each label are read."""
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS)
     lexicon = learn_lexicon(sample)
-    counts = sample.select("toxic", match_counts(lexicon)(F.col("text")).alias("found")).select("toxic", "found.*").toPandas()
+    counts = sample.select("toxic", "weight", match_counts(lexicon)(F.col("text")).alias("found")).select("toxic", "weight", "found.*").toPandas()
     x, y = _evidence(*(counts[c].to_numpy() for c in MATCHES)), counts.toxic.to_numpy(float)
+    weight = counts.weight.to_numpy() / max(1, counts.weight.mean())
     slope, level = 4.0, -2.0
     for _ in range(50):  # Newton steps; the ridge holds the weights where the labels leave no doubt
         p = 1 / (1 + np.exp(-np.clip(slope * x + level, -30, 30)))
         pull = np.array([slope - 4.0, level + 2.0]) * 0.5
-        gradient = np.array([((p - y) * x).sum(), (p - y).sum()]) + pull
-        w = p * (1 - p)
+        gradient = np.array([(weight * (p - y) * x).sum(), (weight * (p - y)).sum()]) + pull
+        w = weight * p * (1 - p)
         step = np.linalg.solve(np.array([[(w * x * x).sum(), (w * x).sum()], [(w * x).sum(), w.sum()]]) + np.eye(2) * 0.5, gradient)
         slope, level = slope - step[0], level - step[1]
         if abs(step).max() < 1e-9:

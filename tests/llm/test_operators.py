@@ -144,6 +144,24 @@ def test_misspelled_and_quoted_terms(spark):
     assert [tuple(map(int, r[:3])) for r in rows] == [(1, 0, 0), (0, 2, 0), (0, 0, 1), (1, 0, 0), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
 
 
+def _labelled(spark, toxic, clean):
+    """Texts with labels; each also has words of its own, so that none are near copies."""
+    rows = [(i, f"{t} " + " ".join(f"{i}x{j}" for j in range(8)), int(i < len(toxic))) for i, t in enumerate([*toxic, *clean])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return docs.drop("toxic"), docs.drop("text")
+
+
+def test_terms_that_clean_texts_also_hold(spark):
+    # made-up abuse; clean texts hold its stem once by chance
+    toxic = [f"zorgal{chr(97 + i % 26)} you zorgal{chr(97 + i % 7)} and zorgal{chr(97 + i % 5)}" for i in range(60)]
+    clean = [f"a zorgal{chr(97 + i % 26)} here" if i % 20 == 0 else "nothing of note here" for i in range(400)]
+    docs, labels = _labelled(spark, toxic, clean)
+    model = toxicity.fit(docs, labels)
+    assert [(t.text, t.stem) for t in model.lexicon] == [("zorgal", True)]
+    said = spark.createDataFrame([("you zorgalx, zorgaly and zorgalz",), ("one zorgalx here",), ("none",)], "text string")
+    assert [r[0] > 0.7 for r in said.select(toxicity.score(model)(F.col("text"))).collect()] == [True, False, False]
+
+
 def test_chats_read_back(spark):
     rows = [(1, 0, "user", "a<|end|>b <\\|x"), (1, 1, "assistant", "</s>[INST] \\ $1"), (1, 2, None, None), (2, 0, "assistant", "é😀")]
     got = {r.conv_id: r for r in chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
