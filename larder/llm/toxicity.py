@@ -4,7 +4,8 @@ The lexicon is learned from labelled documents: words, and beginnings of words,
 that are much more frequent in toxic documents than in clean ones. A term that
 clean ones hold now and then counts less. The lexicon's trie is intersected with a
 Levenshtein automaton into one table of states, which all words of many
-documents walk at the same time; longer terms also match with one edit.
+documents walk at the same time. Terms also match with one edit, unless clean
+texts show that such words are mostly others.
 
 A match inside quotation marks, or close to a word that reports speech, counts
 less than plain abuse. A small logistic model, fitted on the labelled documents,
@@ -35,9 +36,9 @@ LEAST_DOCS, LEAST_SHARE = 4, 0.01
 TIMES = 10
 #: A match of a term that is so many times as frequent counts 1, of others by the logarithm.
 FULL_TIMES = 1000
-PREFIXES = range(4, 13)
-#: Terms of so many letters also match with one edit after the first letter.
-FUZZY_LENGTH = 5
+PREFIXES = range(3, 13)  #: letters of a stem; whole words may be shorter
+#: A term matches with an edit if at most this share of clean texts brings a new word that is so near to it.
+NEAR_CHANCE = 0.002
 #: Words to each side of a match that tell quotation from abuse.
 CONTEXT_WORDS = 6
 REPORTING = frozenset("said says say called wrote writes quote quoted word words term terms meaning means".split())
@@ -123,7 +124,7 @@ class Automaton:
             follow = self.nodes[node].get(byte)
             if follow is not None and (not edits or self.near[follow]):
                 after.add((follow, edits))
-            if not edits and node and self.near[node]:
+            if not edits and self.near[node]:
                 after.add((node, 1))  # a letter too many
                 for child in self.nodes[node].values():
                     if self.near[child]:
@@ -142,9 +143,9 @@ class Automaton:
         near = {n for end in ends for n in self.ends.get(end, ()) if self.lexicon[n].near}
         return (1, tuple(sorted(near))) if near else (2, ())
 
-    def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The outcome of each word, with as few edits as possible."""
-        found = np.zeros(len(starts), np.int32)
+    def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The outcome of each word, with as few edits as possible, and where the part that matches ends."""
+        found, until = np.zeros(len(starts), np.int32), ends.copy()
         alive, at, state = np.arange(len(starts)), starts.copy(), np.ones(len(starts), np.int32)
         while len(alive):
             state = self.table[state, self.classes[_LOWER[data[at]]]]
@@ -152,10 +153,10 @@ class Automaton:
             over = at == ends[alive]
             for now in (self.begun[state], np.where(over, self.whole[state], 0)):
                 better = self.edits[now] < self.edits[found[alive]]
-                found[alive[better]] = now[better]
+                found[alive[better]], until[alive[better]] = now[better], at[better]
             on = (state > 0) & ~over & (self.edits[found[alive]] > 0)
             alive, at, state = alive[on], at[on], state[on]
-        return found
+        return found, until
 
 
 def _is_quoted(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word: int, first: int, last: int) -> bool:
@@ -168,8 +169,11 @@ def _is_quoted(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word: int
     return not REPORTING.isdisjoint(re.findall(r"\w+", f"{before} {after}".lower()))
 
 
-def match_counts(lexicon: list[Term]) -> Callable[[Column], Column]:
-    """A function of a text column: the weights of exact, misspelled and quoted matches, and the number of words."""
+def match_counts(lexicon: list[Term], known: frozenset[bytes] = frozenset()) -> Callable[[Column], Column]:
+    """A function of a text column: the weights of exact, misspelled and quoted matches, and the number of words.
+
+    Words and beginnings in ``known`` are no misspellings.
+    """
     built: list[Automaton] = []
 
     def count(texts: pa.Array) -> pa.Array:
@@ -178,10 +182,12 @@ def match_counts(lexicon: list[Term]) -> Callable[[Column], Column]:
         data, starts, ends, first = split_words(texts, _LETTER)
         counts = np.zeros((4, len(texts)))
         counts[3] = np.diff(first)
-        found = built[0].match(data, starts, ends)
+        found, until = built[0].match(data, starts, ends)
         hits = np.flatnonzero(found)
         rows = np.searchsorted(first, hits, side="right") - 1
         for word, row in zip(hits.tolist(), rows.tolist(), strict=True):
+            if built[0].edits[found[word]] and data[starts[word] : until[word]].tobytes().lower() in known:
+                continue
             quoted = _is_quoted(data, starts, ends, word, first[row], first[row + 1])
             weight = built[0].weights[found[word]]
             # the longer a text, the likelier it holds a term of clean texts by chance
@@ -223,9 +229,44 @@ def _surprise(toxic: Column, clean: Column, base: float) -> Column:
     return toxic * F.log(toxic / (docs * base)) + F.when(clean > 0, clean * F.log(clean / (docs * (1 - base)))).otherwise(0)
 
 
-def learn_lexicon(sample: DataFrame) -> list[Term]:
+def _near_terms(lexicon: list[Term]) -> Callable[[Column], Column]:
+    """A function of a column of single words: the terms one edit away, by number, and the part of the word that is near."""
+    built: list[Automaton] = []
+
+    def near(texts: pa.Array) -> pa.Array:
+        if not built:
+            built.append(Automaton(lexicon))
+        data, starts, ends, _ = split_words(texts, _LETTER)
+        found, until = built[0].match(data, starts, ends)
+        hits = [
+            [{"term": n, "part": data[a:b].tobytes()} for n in built[0].terms[outcome]] if built[0].edits[outcome] == 1 else []
+            for outcome, a, b in zip(found.tolist(), starts.tolist(), until.tolist(), strict=True)
+        ]
+        return pa.array(hits, pa.list_(pa.struct([("term", pa.int32()), ("part", pa.binary())])))
+
+    return column_function("array<struct<term int, part binary>>", near)
+
+
+def allow_edits(lexicon: list[Term], words: DataFrame, clean_texts: int) -> tuple[list[Term], frozenset[bytes]]:
+    """Decide by the words of clean texts (word, clean) which terms match with an edit, and what is no misspelling.
+
+    What only one clean text has tells how often a text brings something new.
+    """
+    near = words.where("clean > 0 and word != ''").select("clean", F.inline(_near_terms(lexicon)(F.col("word"))))
+    parts = near.groupBy("term", "part").agg(F.sum("clean").alias("clean"))
+    found = parts.groupBy("term").agg(F.count_if(F.col("clean") == 1).alias("new"), F.collect_list(F.when(F.col("clean") > 1, F.col("part"))).alias("known"))
+    most = max(1, NEAR_CHANCE * clean_texts)
+    rows = found.select("term", F.when(F.col("new") <= most, F.col("known")).alias("known")).collect()
+    refused = {row.term for row in rows if row.known is None}
+    known = frozenset(bytes(part) for row in rows for part in row.known or ())
+    return [term._replace(near=number not in refused) for number, term in enumerate(lexicon)], known
+
+
+def learn_lexicon(sample: DataFrame) -> tuple[list[Term], frozenset[bytes]]:
     """Words and stems that are much more frequent in the toxic texts of a sample (text, toxic) than in the clean ones.
 
+    Also returns words and beginnings of clean texts that are near a term without being a misspelling.
+
     Frequencies are taken within each label, so it doesn't matter how many
     documents of either the sample holds. Near copies count once, else a copied
     text's rare words would pass for terms.
@@ -233,19 +274,26 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
     texts = sample.select("text", "toxic").mapInArrow(_distinct_words, "toxic int, words array<string>, copies array<long>")
     for i in range(3):
         texts = texts.withColumn("copy", F.col("copies")[i]).dropDuplicates(["copy"]).drop("copy")
-    words = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    # a toxic text sets one of 64 bits, so that a stem that one text has in many words can be told from one in many texts
+    bit = F.when(F.col("toxic") == 1, F.expr("shiftleft(1L, cast(pmod(xxhash64(copies), 64) as int))")).otherwise(0)
+    words = (
+        texts.select("toxic", bit.alias("bits"), F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"), F.bit_or("bits").alias("bits"))
+    )
     words = materialize(words, "labelled_words")
     texts_of = words.where("word = ''").first()  # every text has the empty word
     if not texts_of or not texts_of.toxic:
-        return []
+        return [], frozenset()
     starts = F.transform(F.sequence(F.lit(PREFIXES.start), F.lit(PREFIXES.stop - 1)), lambda n: F.substring("word", F.lit(1), n))
     terms = F.array_union(F.filter(starts, lambda s: F.char_length(s) >= PREFIXES.start), F.array(F.concat("word", F.lit("$"))))
     toxic_docs = F.greatest(F.lit(LEAST_DOCS), F.lit(LEAST_SHARE) * sample.where("toxic = 1").count())
     counts = (
-        words.where(F.char_length("word") >= PREFIXES.start)
-        .select(F.explode(terms).alias("term"), "toxic", "clean")
+        words.where("word != ''")
+        .select(F.explode(terms).alias("term"), "toxic", "clean", "bits")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("bits")).alias("bits"))
+        .withColumn("toxic", F.when(F.col("term").endswith("$") | (F.col("bits") == 64), F.col("toxic")).otherwise(F.least("toxic", F.round(-64 * F.log1p(-F.col("bits") / 64)).cast("long"))))
         .where(F.col("toxic") >= toxic_docs)
         .withColumn("surprise", _surprise(F.col("toxic"), F.col("clean"), (texts_of.toxic + 1) / (texts_of.toxic + texts_of.clean + 2)))
     )
@@ -258,8 +306,8 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
     for text, stem in choose_terms({term: row.surprise for term, row in rows.items()}):
         row = rows[text if stem else f"{text}$"]
         times = (row.toxic + 0.5) / (texts_of.toxic + 1) * (texts_of.clean + 1) / (row.clean + 0.5)
-        lexicon.append(Term(text, stem, len(text) >= FUZZY_LENGTH and not stem, round(min(1.0, float(np.log(times) / np.log(FULL_TIMES))), 3)))
-    return lexicon
+        lexicon.append(Term(text, stem, True, round(min(1.0, float(np.log(times) / np.log(FULL_TIMES))), 3)))
+    return allow_edits(lexicon, words, texts_of.clean)
 
 
 def choose_terms(surprise: dict[str, float]) -> list[tuple[str, bool]]:
@@ -273,26 +321,27 @@ def choose_terms(surprise: dict[str, float]) -> list[tuple[str, bool]]:
 
 
 class Model(NamedTuple):
-    """A lexicon and the weights of a document's matches."""
+    """A lexicon, the weights of a document's matches, and what is no misspelling."""
 
     lexicon: list[Term]
     weights: list[float]
+    known: frozenset[bytes] = frozenset()
 
 
 #: What a misspelled and a quoted match count beside a plain one.
-FUZZY_WEIGHT, QUOTED_WEIGHT = 0.5, 0.25
+FUZZY_WEIGHT, QUOTED_WEIGHT = 0.75, 0.1
 
 
 def _evidence(exact, fuzzy, quoted, words, log=np.log1p, root=np.sqrt):
     """Matches by weight; in long texts a chance misspelling means less."""
-    return log(exact + QUOTED_WEIGHT * quoted + FUZZY_WEIGHT * fuzzy / root(1 + words / 100))
+    return log(exact + QUOTED_WEIGHT * quoted + FUZZY_WEIGHT * fuzzy / root(root(1 + words / 100)))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from documents and their labels (doc_id, toxic); at most ``SAMPLE_DOCS`` of each label are read."""
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS)
-    lexicon = learn_lexicon(sample)
-    counts = sample.select("toxic", "weight", match_counts(lexicon)(F.col("text")).alias("found")).select("toxic", "weight", "found.*").toPandas()
+    lexicon, known = learn_lexicon(sample)
+    counts = sample.select("toxic", "weight", match_counts(lexicon, known)(F.col("text")).alias("found")).select("toxic", "weight", "found.*").toPandas()
     x, y = _evidence(*(counts[c].to_numpy() for c in MATCHES)), counts.toxic.to_numpy(float)
     weight = counts.weight.to_numpy() / max(1, counts.weight.mean())
     slope, level = 4.0, -2.0
@@ -305,7 +354,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         slope, level = slope - step[0], level - step[1]
         if abs(step).max() < 1e-9:
             break
-    return Model(lexicon, [float(round(slope, 6)), float(round(level, 6))])
+    return Model(lexicon, [float(round(slope, 6)), float(round(level, 6))], known)
 
 
 def score(model: Model) -> Callable[[Column], Column]:
@@ -314,7 +363,7 @@ def score(model: Model) -> Callable[[Column], Column]:
     A null or empty text has no matches and gets the lowest score.
     """
     slope, level = model.weights
-    count = match_counts(model.lexicon)
+    count = match_counts(model.lexicon, model.known)
 
     def probability(text: Column) -> Column:
         found = count(text)

@@ -146,7 +146,7 @@ def test_misspelled_and_quoted_terms(spark):
 
 def _labelled(spark, toxic, clean):
     """Texts with labels; each also has words of its own, so that none are near copies."""
-    rows = [(i, f"{t} " + " ".join(f"{i}x{j}" for j in range(8)), int(i < len(toxic))) for i, t in enumerate([*toxic, *clean])]
+    rows = [(i, f"{t} " + " ".join(f"{i}x{j}" for j in range(40)), int(i < len(toxic))) for i, t in enumerate([*toxic, *clean])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     return docs.drop("toxic"), docs.drop("text")
 
@@ -154,7 +154,7 @@ def _labelled(spark, toxic, clean):
 def test_terms_that_clean_texts_also_hold(spark):
     # made-up abuse; clean texts hold its stem once by chance
     toxic = [f"zorgal{chr(97 + i % 26)} you zorgal{chr(97 + i % 7)} and zorgal{chr(97 + i % 5)}" for i in range(60)]
-    clean = [f"a zorgal{chr(97 + i % 26)} here" if i % 20 == 0 else "nothing of note here" for i in range(400)]
+    clean = [f"you and a zorgal{chr(97 + i % 26)} here" if i % 20 == 0 else "you and nothing of note here" for i in range(400)]
     docs, labels = _labelled(spark, toxic, clean)
     model = toxicity.fit(docs, labels)
     assert [(t.text, t.stem) for t in model.lexicon] == [("zorgal", True)]
@@ -162,6 +162,16 @@ def test_terms_that_clean_texts_also_hold(spark):
     assert [r[0] > 0.7 for r in said.select(toxicity.score(model)(F.col("text"))).collect()] == [True, False, False]
 
 
+def test_misspellings_of_stems_first_letters_and_short_terms(spark):
+    # made-up abuse; "bort" is a clean word near the term "vort"
+    toxic = [f"you {('zorgal', 'zorgals')[i % 5 == 0]} and vort and gx" for i in range(60)]
+    clean = ["a bort of note here" if i % 4 == 0 else "nothing of note here" for i in range(400)]
+    model = toxicity.fit(*_labelled(spark, toxic, clean))
+    said = ["zorgel", "sorgals", "orgal", "vorrt", "gx", "bort", "gy"]
+    rows = spark.createDataFrame([(t,) for t in said], "text string").select(toxicity.match_counts(model.lexicon, model.known)(F.col("text")).alias("m")).select("m.*").collect()
+    assert [(r.exact > 0, r.fuzzy > 0) for r in rows[:6]] == [(False, True)] * 4 + [(True, False), (False, False)]
+
+
 def test_chats_read_back(spark):
     rows = [(1, 0, "user", "a<|end|>b <\\|x"), (1, 1, "assistant", "</s>[INST] \\ $1"), (1, 2, None, None), (2, 0, "assistant", "é😀")]
     got = {r.conv_id: r for r in chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
