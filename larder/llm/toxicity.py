@@ -28,10 +28,10 @@ from larder.llm.near_dedup import minima
 from larder.llm.text_arrays import column_function, mix, pieces, split_words, word_hashes
 from larder.session import materialize
 
-#: So many toxic and so many clean labelled documents are learned from at most.
-SAMPLE_DOCS = 4000
-#: A term must stand in so many toxic documents, and in this share of them.
-LEAST_DOCS, LEAST_SHARE = 4, 0.01
+#: So many toxic and so many clean labelled documents are learned from at most; the more clean ones, the rarer a term can be.
+SAMPLE_DOCS, CLEAN_DOCS = 20_000, 80_000
+#: A term must stand in so many toxic documents, whatever their number.
+LEAST_DOCS = 4
 #: A term is so many times as frequent in toxic documents as in clean ones; clean ones may quote it or hold it by chance.
 TIMES = 10
 #: A match of a term that is so many times as frequent counts 1, of others by the logarithm.
@@ -211,14 +211,14 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([piece.column("toxic"), pa.array(lists, pa.list_(pa.string())), pa.array(copies, pa.list_(pa.int64()))], ["toxic", "words", "copies"])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """At most about ``size`` documents of each label, the same ones each time: rows of (doc_id, text, label, weight).
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, zeros: int | None = None) -> DataFrame:
+    """At most about ``size`` documents of each label, or ``zeros`` of label 0, the same ones each time: rows of (doc_id, text, label, weight).
 
     A document's weight is the number of labelled documents it stands for.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("__id"), F.col(label).cast("int").alias(label))
     count = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
-    share = F.when(F.col(label) == 1, size / max(size, count.get(1, 0))).otherwise(size / max(size, count.get(0, 0)))
+    share = F.when(F.col(label) == 1, size / max(size, count.get(1, 0))).otherwise((zeros or size) / max(zeros or size, count.get(0, 0)))
     chosen = known.where(F.pmod(F.xxhash64(F.lit(4), "__id"), F.lit(1 << 20)) < share * (1 << 20)).withColumn("weight", 1 / share)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).drop("__id")
 
@@ -287,14 +287,13 @@ def learn_lexicon(sample: DataFrame) -> tuple[list[Term], frozenset[bytes]]:
         return [], frozenset()
     starts = F.transform(F.sequence(F.lit(PREFIXES.start), F.lit(PREFIXES.stop - 1)), lambda n: F.substring("word", F.lit(1), n))
     terms = F.array_union(F.filter(starts, lambda s: F.char_length(s) >= PREFIXES.start), F.array(F.concat("word", F.lit("$"))))
-    toxic_docs = F.greatest(F.lit(LEAST_DOCS), F.lit(LEAST_SHARE) * sample.where("toxic = 1").count())
     counts = (
         words.where("word != ''")
         .select(F.explode(terms).alias("term"), "toxic", "clean", "bits")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("bits")).alias("bits"))
         .withColumn("toxic", F.when(F.col("term").endswith("$") | (F.col("bits") == 64), F.col("toxic")).otherwise(F.least("toxic", F.round(-64 * F.log1p(-F.col("bits") / 64)).cast("long"))))
-        .where(F.col("toxic") >= toxic_docs)
+        .where(F.col("toxic") >= LEAST_DOCS)
         .withColumn("surprise", _surprise(F.col("toxic"), F.col("clean"), (texts_of.toxic + 1) / (texts_of.toxic + texts_of.clean + 2)))
     )
     counts = materialize(counts, "toxic_terms")
@@ -338,8 +337,8 @@ def _evidence(exact, fuzzy, quoted, words, log=np.log1p, root=np.sqrt):
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """Learn from documents and their labels (doc_id, toxic); at most ``SAMPLE_DOCS`` of each label are read."""
-    sample = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS)
+    """Learn from documents and their labels (doc_id, toxic); at most ``SAMPLE_DOCS`` toxic and ``CLEAN_DOCS`` clean ones are read."""
+    sample = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS, CLEAN_DOCS)
     lexicon, known = learn_lexicon(sample)
     counts = sample.select("toxic", "weight", match_counts(lexicon, known)(F.col("text")).alias("found")).select("toxic", "weight", "found.*").toPandas()
     x, y = _evidence(*(counts[c].to_numpy() for c in MATCHES)), counts.toxic.to_numpy(float)

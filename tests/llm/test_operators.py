@@ -172,6 +172,13 @@ def test_misspellings_of_stems_first_letters_and_short_terms(spark):
     assert [(r.exact > 0, r.fuzzy > 0) for r in rows[:6]] == [(False, True)] * 4 + [(True, False), (False, False)]
 
 
+def test_terms_that_few_toxic_texts_hold(spark):
+    # made-up abuse; one term is in 8 of 900 toxic texts
+    toxic = ["you brimpok there" if i < 8 else "you zorgal there" for i in range(900)]
+    model = toxicity.fit(*_labelled(spark, toxic, ["nothing of note there"] * 1500))
+    assert {"brimpok", "zorgal"} <= {t.text for t in model.lexicon}
+
+
 def test_chats_read_back(spark):
     rows = [(1, 0, "user", "a<|end|>b <\\|x"), (1, 1, "assistant", "</s>[INST] \\ $1"), (1, 2, None, None), (2, 0, "assistant", "é😀")]
     got = {r.conv_id: r for r in chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
