@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import quality, toxicity
+from larder.llm.collocations import collocations
 from larder.llm.decontaminate import find_passages
 from larder.llm.exact_dedup import copy_groups
 from larder.llm.near_dedup import near_duplicate_groups
 from larder.llm.repeated_passages import kept_text_digests
+from larder.llm.similarity_join import similar_document_groups
 from larder.llm.source_mix import mixed_sizes
 from larder.llm.url_filter import judge_urls
 from larder.sources.tables import read_table
@@ -73,3 +75,13 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts and which of them stays."""
     return copy_groups(read_table(spark, folder, "documents")).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of similar documents, by four words in a row."""
+    return similar_document_groups(read_table(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each lang whose words attract each other most."""
+    return collocations(read_table(spark, folder, "documents"))

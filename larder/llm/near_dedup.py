@@ -1,58 +1,30 @@
 """Near-duplicate documents by MinHash.
 
 A document is the set of its distinct word shingles. Documents are linked if
-their sets' intersection holds at least ``similarity`` of their union, and a
-group is everything that links connect.
-
-1. Documents with the same set form a class, which one of them stands for.
-2. Each class gets ``BANDS * ROWS`` minima under universal hash functions. Two
-   classes that agree in all ``ROWS`` minima of a band are candidates. A pair at
-   a similarity of 0.8 is missed with a chance of one in two million.
-3. A candidate pair is judged by sizes, then by signatures of one bit for each
-   minimum, and last, exactly, on the full sets.
-4. Links become components by alternating large-star and small-star steps.
-
-A band's bucket can hold a third of all documents, so its pairs are never all
-listed. First each member is compared with one other; what that joins is one
-component and needs no more comparing. Members still outside of their bucket's
-main component are compared with the first document of each other component.
-Distances between sets obey the triangle inequality, so that one distance rules
-out nearly all others of the component. What is left is tried with a few central
-documents of the component. What links with none of these is compared singly
-with members that share enough of their differences from the first document.
+their sets' intersection holds at least ``percent`` of their union, and a group
+is everything that links connect.
+
+Each set gets ``BANDS * ROWS`` minima under universal hash functions. Two sets
+that agree in all ``ROWS`` minima of a band are candidates. A pair at a
+similarity of 0.8 is missed with a chance of one in two million. Candidates are
+judged by signatures of one bit for each minimum, and last, exactly, on the full
+sets; links become components by alternating large-star and small-star steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.components import connected_components
-from larder.llm.text_arrays import mix, pieces, split_words, word_hashes
-from larder.session import materialize
+from larder.llm.shingle_groups import SKETCH, group_by_shingles, set_keys, shingles
+from larder.llm.text_arrays import mix, pieces
 
 BANDS = 80
 ROWS = 8
-#: So many documents of a component are tried before all others that may be similar.
-CENTRAL = 8
-
-
-def _shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, sorted, and where each text's begin (one longer than the column)."""
-    words = split_words(column)
-    hashes = word_hashes(words, lower=True)
-    sets = []
-    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-        size = min(length, b - a)
-        total = np.full(max(0, b - a - size + 1) if size else 0, size, np.uint64)
-        for i in range(size):
-            total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[a + i : a + i + len(total)]
-        sets.append(np.unique(mix(total)))
-    return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
 
 
 def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
@@ -74,10 +46,10 @@ def minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _sketch(length: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            values, first = _shingles(piece.column("text"), length)
+            values, first = shingles(piece.column("text"), length)
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
-            keys, bands, marks = np.zeros((2, len(piece)), np.int64), [None] * len(piece), [None] * len(piece)
+            bands, marks = [None] * len(piece), [None] * len(piece)
             if len(full):
                 least = minima(values, first[full])
                 rows = least.reshape(len(full), BANDS, ROWS).astype(np.uint64)
@@ -87,132 +59,23 @@ def _sketch(length: int):
                 bits = np.packbits(mix(least.astype(np.uint64)).astype(np.uint8) & 1, axis=1).view(np.int64)
                 for i, at in enumerate(full.tolist()):
                     bands[at], marks[at] = total[i].view(np.int64), bits[i]
-                keys[0, full] = np.add.reduceat(mix(values), first[full]).view(np.int64)
-                keys[1, full] = np.bitwise_xor.reduceat(mix(values + np.uint64(1)), first[full]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "key_a", "key_b", "bands", "marks"],
+                [piece.column("doc_id"), pa.array(sizes), *set_keys(values, first), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
+                SKETCH,
             )
 
     return sketch
 
 
-def _sets(length: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            values, first = _shingles(piece.column("text"), length)
-            rows = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(rows, pa.binary())], ["id", "shingles"])
-
-    return sets
-
-
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles each pair of sets has in common and in all."""
-    for batch in batches:
-        both, union = [], []
-        for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-            both.append(len(np.intersect1d(x, y, assume_unique=True)))
-            union.append(len(x) + len(y) - both[-1])
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "both", "union"])
-
-
-def _marks_allow(percent: int, one: str = "marks_a", other: str = "marks_b") -> Column:
+def _marks_allow(percent: int):
     """Whether two signatures differ in no more bits than a link's would, by five standard deviations."""
     bits, differ = BANDS * ROWS, (1 - percent / 100) / 2
-    unlike = sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(bits // 64))
-    return unlike <= bits * differ + 5 * (bits * differ * (1 - differ)) ** 0.5
-
-
-def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Add a column of both documents of each pair (a, b)."""
-    for side in "ab":
-        pairs = pairs.join(table.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-    return pairs
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The exact similarity of each pair (a, b), and whether it is a link."""
-    counts = _with_both(pairs, sets, "shingles").mapInArrow(_shared, "a long, b long, both long, union long")
-    return counts.select("a", "b", (F.col("both") / F.col("union")).alias("similarity"), (F.col("both") * 100 >= F.col("union") * percent).alias("linked"))
-
-
-def _differences(percent: int):
-    """The shingles that only one of each two sets has, and the two counts that ``_sharing_differences`` needs.
-
-    ``enough`` is how many of them must be looked up, ``beyond`` half of what they exceed a link's differences by.
-    """
-    reach = (100 - percent) / (100 + percent)
-
-    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            apart, enough, beyond = [], [], []
-            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (a, b))
-                apart.append(np.setxor1d(x, y, assume_unique=True))
-                enough.append(len(apart[-1]) - int((len(apart[-1]) + reach * (len(x) - len(y))) / 2 - 1e-9))
-                beyond.append((len(apart[-1]) - reach * (len(x) + len(y))) / 2)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart, pa.list_(pa.int64())), pa.array(enough, pa.int64()), pa.array(beyond, pa.float64())], ["a", "b", "apart", "enough", "beyond"])
-
-    return differences
 
+    def allow(one: Column, other: Column) -> Column:
+        unlike = sum(F.bit_count(one["marks"][i].bitwiseXOR(other["marks"][i])) for i in range(bits // 64))
+        return unlike <= bits * differ + 5 * (bits * differ * (1 - differ)) ** 0.5
 
-def _sharing_differences(outside: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of an outside document ``x`` and a component's member ``id`` that may be linked.
-
-    ``outside`` has (component, x), where x isn't linked with the component's
-    first document. Two sets are linked if no more than a share r of their sizes'
-    sum is in only one of them. So x differs from the first document in more than
-    that, and can only be linked with a member that shares with x more than
-    ``(d + r * (size of the first - size of the member)) / 2`` of the d shingles
-    in which the member differs from the first. Looking up all but so many of
-    these d finds every such pair; the ones rarest among outside documents are taken.
-    Of these, a pair must share as many as half of what x's differences from the
-    first document exceed a link's by.
-    """
-
-    def apart(rows: DataFrame, name: str) -> DataFrame:
-        pairs = rows.select(F.col("component").alias("a"), F.col(name).alias("b")).distinct()
-        found = _with_both(pairs, sets, "shingles").mapInArrow(_differences(percent), "a long, b long, apart array<long>, enough long, beyond double")
-        return found.select(F.col("a").alias("component"), F.col("b").alias(name), "enough", "beyond", F.explode("apart").alias("shingle"))
-
-    outside = materialize(outside, "outside_documents")
-    theirs = materialize(apart(outside, "x").drop("enough"), "outside_differences")
-    counts = theirs.groupBy("component", "shingle").agg(F.count("x").alias("n"))
-    inside = members.where("id <> component").join(outside.select("component").distinct(), "component", "left_semi")
-    rarest = Window.partitionBy("component", "id").orderBy(F.coalesce("n", F.lit(0)), "shingle")
-    rare = apart(inside, "id").drop("beyond").join(counts, ["component", "shingle"], "left").withColumn("rank", F.row_number().over(rarest))
-    shared = theirs.join(rare.where("rank <= enough and n > 0").select("component", "shingle", "id"), ["component", "shingle"])
-    return shared.groupBy("component", "id", "x").agg(F.count("shingle").alias("both"), F.first("beyond").alias("beyond")).where("both >= beyond - 1e-6").select("id", "x")
-
-
-def _links_between(members: DataFrame, sets: DataFrame, links_among: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Links between documents that share a bucket but no component yet.
-
-    ``members`` has bucket, id, leader, size, component and the ``similarity``
-    to the component's first document.
-    """
-    mains = members.where("id = leader").select("bucket", F.col("component").alias("main"))
-    outside = members.join(mains, "bucket").where("component <> main").select("bucket", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("marks").alias("marks_x"), F.col("component").alias("own"), "main")
-    present = members.groupBy("bucket", "component").agg(F.min("similarity").alias("farthest"), F.min("size").alias("least"), F.max("size").alias("most"), F.count("id").alias("many"), F.first("marks").alias("marks_y"))
-    once = (F.col("component") == F.col("main")) | (F.col("component") < F.col("own"))
-    may_fit = (F.col("size_x") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("size_x") * percent)
-    may_fit &= (F.col("many") > 1) | _marks_allow(percent, "marks_x", "marks_y")
-    tries = materialize(outside.join(present, "bucket").where(once & may_fit).select("bucket", "component", "x", "size_x", "farthest"), "component_tries")
-    firsts = _compared(tries.select(F.col("component").alias("a"), F.col("x").alias("b")).distinct(), sets, percent)
-    firsts = materialize(firsts.select(F.col("a").alias("component"), F.col("b").alias("x"), F.col("similarity").alias("to_first"), "linked"), "compared_firsts")
-    # with distances of 1 - similarity, x and y can only be linked if their distances to a third differ by no more than a link's
-    reach = 1 - percent / 100 + 1e-9
-    open_tries = tries.join(firsts.where("not linked"), ["component", "x"]).where(F.col("farthest") - F.col("to_first") <= reach)
-    central = members.where("id <> component").groupBy("component").agg(F.array(*[F.max(F.when(F.pmod(F.hash("id"), F.lit(CENTRAL)) == i, F.struct("similarity", "id")))["id"] for i in range(CENTRAL)]).alias("ids"))
-    trials = open_tries.select("component", "x").distinct().join(central, "component").select("component", "x", F.explode("ids").alias("id")).where("id is not null")
-    trials = materialize(trials.select("component", "x", F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")), "central_trials")
-    found = links_among(trials.select("a", "b").distinct())
-    settled = trials.join(found, ["a", "b"]).select("component", "x").distinct()
-    pairs = _sharing_differences(open_tries.select("component", "x").distinct().join(settled, ["component", "x"], "left_anti"), members, sets, percent)
-    rest = links_among(pairs.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()).unionByName(found)
-    return firsts.where("linked").select(F.col("component").alias("a"), F.col("x").alias("b")).unionByName(rest)
+    return allow
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -222,51 +85,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     and kept (whether it is the document's own). ``shingle`` is the length of a
     shingle in words, ``percent`` the similarity from which documents are
     linked. A text with fewer words is one shingle; one without words, or null,
-    is linked with nothing. Rows that repeat a doc_id count as one document;
-    without a doc_id a row is left alone. No documents give no rows.
+    is linked with nothing. Rows that repeat a doc_id count as one document; a
+    row without a doc_id gets the group of documents with the same shingles, if
+    there is one. No documents give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, marks array<long>"
-    sketches = materialize(texts.mapInArrow(_sketch(shingle), schema), "sketches")
-    key = ["n_shingles", "key_a", "key_b"]
-    classes = sketches.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id is not null")
-    classes = materialize(classes, "shingle_classes")
-    heads = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    heads = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands", "marks")
-
-    banded = heads.select("id", "size", F.explode("bands").alias("bucket"))
-    leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = materialize(banded.join(leaders.select("bucket", "leader"), "bucket"), "bucket_members")
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
-    signatures = materialize(heads.select("id", "marks").join(ids.withColumnRenamed("doc_id", "id"), "id", "left_semi"), "signatures")
-    sets = materialize(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets(shingle), "id long, shingles binary"), "shingle_sets")
-
-    def links_among(pairs: DataFrame) -> DataFrame:
-        likely = _with_both(pairs, signatures, "marks").where(_marks_allow(percent))
-        return materialize(_compared(likely.select("a", "b"), sets, percent).where("linked").select("a", "b"), "links")
-
-    nearest = members.where("leader < id").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
-    links = links_among(nearest)
-    joined = connected_components(links).select(F.col("node").alias("id"), "component")
-    to_first = _compared(joined.where("id <> component").select(F.col("component").alias("a"), F.col("id").alias("b")), sets, percent)
-    joined = joined.join(to_first.select(F.col("b").alias("id"), "similarity"), "id", "left")
-    members = members.join(signatures, "id").join(joined, "id", "left").withColumns({"component": F.coalesce("component", "id"), "similarity": F.coalesce("similarity", F.lit(1.0))})
-    links = links.unionByName(_links_between(materialize(members, "labelled_members"), sets, links_among, percent))
-
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    named = classes.join(groups, "id", "left").select(*(F.col(c).alias(f"_{c}") for c in key), F.coalesce("component", "id").alias("component_id"), "copies")
-    return _with_groups(sketches.select("doc_id", *key), named, key)
-
-
-def _with_groups(sketches: DataFrame, classes: DataFrame, key: list[str]) -> DataFrame:
-    """Give every document its class's group; classes with very many copies are few and so are broadcast."""
-    most = max(1, sketches.count() // 1000)
-    same = [F.col(c) == F.col(f"_{c}") for c in key]
-    large, small = F.broadcast(classes.where(F.col("copies") > most)), classes.where(F.col("copies") <= most)
-    out = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
-    rest = sketches.join(large, same, "left_anti").join(small, same, "left").select(*out)
-    found = sketches.join(large, same).select(*out).unionByName(rest)
-    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    groups = group_by_shingles(docs, shingle, percent, _sketch(shingle), _marks_allow(percent))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
