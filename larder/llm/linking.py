@@ -5,8 +5,9 @@ ids of sets into buckets, so that similar sets share one. This module confirms
 the similar pairs and joins them to groups, without listing a bucket's pairs: a
 bucket can hold a third of all sets.
 
-1. Each set is compared with the smallest id in its buckets. Most copies are in
-   one component after that, and a bucket that holds one component is done.
+1. In buckets of up to ``SMALL`` sets, which most are, all are compared. In larger
+   ones, each is compared with the smallest id. Most copies are in one component
+   after that, and a bucket that holds one component is done.
 2. In each other bucket all sets are compared with one centre, and known from
    then on by the elements in which they differ from it. The copies of a text
    differ from it in few elements, and mostly in different ones.
@@ -31,6 +32,9 @@ from pyspark.sql import functions as F
 from larder.llm.components import connected_components
 from larder.session import materialize
 
+#: Buckets with up to so many sets have few enough pairs to compare them all.
+SMALL = 8
+
 
 def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add a column of both sets of each pair (a, b)."""
@@ -106,9 +110,16 @@ def _sharing_differences(apart: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_buckets(banded: DataFrame) -> DataFrame:
-    """Of rows (bucket, id), those whose bucket holds several ids, with its smallest as ``leader``."""
-    leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    return materialize(banded.join(leaders.select("bucket", "leader"), "bucket"), "bucket_members")
+    """Of rows (bucket, id), those whose bucket holds several ids, with its smallest as ``leader`` and its rows as ``many``."""
+    leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.count("id").alias("many")).where("leader < last")
+    # written first, so that Spark knows its size: hardly any buckets are shared
+    return materialize(banded.join(materialize(leaders.drop("last"), "shared_buckets"), "bucket"), "bucket_members")
+
+
+def _all_pairs(small: DataFrame) -> DataFrame:
+    """Each pair of ids in buckets of up to ``SMALL`` rows."""
+    groups = small.groupBy("bucket").agg(F.array_sort(F.collect_set("id")).alias("ids")).select("ids").distinct()
+    return groups.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b")).distinct()
 
 
 def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -120,10 +131,12 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely: Cal
     a component is named after its smallest id. ``likely`` may drop pairs (a, b)
     that can't be linked before their sets are compared. No members give no rows.
     """
-    nearest = members.where("leader < id").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
-    near = materialize(connected_components(confirmed_links(likely(nearest), sets, percent)), "near_components")
+    large = members.where(F.col("many") > SMALL)
+    nearest = large.where("leader < id").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
+    pairs = _all_pairs(members.where(F.col("many") <= SMALL)).unionByName(nearest).distinct()
+    near = materialize(connected_components(confirmed_links(likely(pairs), sets, percent)), "near_components")
 
-    labelled = members.join(near.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = large.join(near.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     labelled = materialize(labelled.select("bucket", "id", "component"), "labelled_members")
     mixed = labelled.groupBy("bucket").agg(F.min_by("component", "id").alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     around = labelled.join(mixed.select("bucket", "centre"), "bucket").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"), "component").distinct()

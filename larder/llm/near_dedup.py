@@ -85,7 +85,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     and kept (whether it is the document's own). ``shingle`` is the length of a
     shingle in words, ``percent`` the similarity from which documents are
     linked. A text with fewer words is one shingle; one without words, or null,
-    is linked with nothing. Rows that repeat a doc_id count as one document; a
+    is linked with nothing. Rows that repeat a doc_id are linked with each other; a
     row without a doc_id gets the group of documents with the same shingles, if
     there is one. No documents give no rows.
     """

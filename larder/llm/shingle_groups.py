@@ -67,13 +67,13 @@ def group_by_shingles(docs: DataFrame, length: int, percent: int, sketch: Callab
     sketches = materialize(texts.mapInArrow(sketch, _SKETCH_SCHEMA), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy(*_KEY).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id is not null")
     classes = materialize(classes, "shingle_classes")
-    heads = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    heads = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
 
     members = shared_buckets(heads.select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")))
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     marks = heads.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.struct(F.col("n_shingles").alias("size"), "marks").alias("signature"))
     marks = materialize(marks, "signatures")
-    sets = materialize(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets(length), "id long, elements binary"), "shingle_sets")
+    sets = materialize(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(length), "id long, elements binary"), "shingle_sets")
 
     def likely(pairs: DataFrame) -> DataFrame:
         return with_both(pairs, marks, "signature").where(allow(F.col("signature_a"), F.col("signature_b"))).select("a", "b")

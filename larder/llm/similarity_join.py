@@ -132,7 +132,7 @@ def similar_document_groups(docs: DataFrame, shingle: int = 5, percent: int = 80
     least ``percent`` of their union. Returns doc_id, n_shingles and component_id,
     the smallest doc_id that links reach. A text with fewer words is one shingle;
     one without words, or null, is linked with nothing. Rows that repeat a doc_id
-    count as one document; a row without a doc_id gets the group of documents
+    are linked with each other; a row without a doc_id gets the group of documents
     with the same shingles, if there is one. No documents give no rows. Other
     columns are ignored.
     """

@@ -50,6 +50,13 @@ def test_groups_equal_comparing_all_pairs(spark, texts, length, percent, find):
     assert len({g for _, g in want.values()}) > 10
 
 
+def test_repeated_and_missing_ids(spark):
+    # made-up rows: document 3 has two texts, and equal texts come with and without an id
+    rows = [(3, "a b c d e f"), (3, "u v w x y z"), (5, "u v w x y z"), (4, "a b c d e f"), (None, "A b c d e f"), (None, "alone"), (3, "a b c d e f")]
+    got = similar_document_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (-1, 3), (3, 3), (3, 3), (3, 3), (4, 3), (5, 3)]
+
+
 def test_no_documents(spark):
     assert similar_document_groups(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
