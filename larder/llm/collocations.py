@@ -11,9 +11,8 @@ length. Instead:
    counted yet. A further pass counts these, until no pass finds a new one.
 
 All counts are exact, whatever the sample holds. Tasks know the proposed phrases
-from a table of 16 bits each, of up to ``MAX_TABLE_BITS``. A phrase that the table
-takes for a proposed one is treated as proposed throughout, so that mistakes, which
-grow more frequent in a full table, cost counting but change no result.
+from a bit table. A phrase that the table takes for a proposed one is treated as
+proposed throughout, so that its mistakes cost counting but change no result.
 """
 
 from __future__ import annotations
@@ -30,10 +29,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.llm.bit_table import build_table, in_table, table_bits
 from larder.llm.text_arrays import mix, pieces, split_words, word_hashes
 from larder.session import materialize
 
-MAX_TABLE_BITS = 1 << 30
 #: Bytes that end a clause; phrases don't reach across them.
 CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
@@ -51,26 +50,6 @@ class Pass(NamedTuple):
     sample: float = 1.0  #: share of the clauses read
 
 
-def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the table holds each hash."""
-    found, most = np.ones(len(hashes), bool), np.uint64(len(table) * 8 - 1)
-    for shift in (0, 32):
-        at = (hashes >> np.uint64(shift)) & most
-        found &= (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    return found
-
-
-def _table(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A packed table of ``bits`` bits, two of them set for each phrase."""
-    at = F.explode(F.array(*(F.shiftrightunsigned("phrase", shift).bitwiseAND(F.lit(bits - 1)) + 1 for shift in (0, 32)))).alias("at")
-    blocks = phrases.select(at).groupBy(F.bitmap_bucket_number("at").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
-    table = np.zeros(bits // 8, np.uint8)
-    for row in blocks.toLocalIterator():
-        block = np.frombuffer(row.bits, np.uint8)
-        table[(row.block - 1) * len(block) : row.block * len(block)] = block
-    return table
-
-
 class _Clauses:
     """The words of a piece of input, in the sampled clauses only."""
 
@@ -132,7 +111,7 @@ def _counter(task: Pass):
                     if table is not None and length <= task.deepest:
                         at = np.flatnonzero(wanted[i])
                         inside[i] = np.zeros(len(phrases), bool)
-                        inside[i][at] = _known(table, phrases[at])
+                        inside[i][at] = in_table(table, phrases[at])
                 if length in task.lengths:
                     at = np.flatnonzero(wanted[0] & ~wanted[1] if task.before else wanted[0])
                     found, first, n = np.unique(phrases[at], return_index=True, return_counts=True)
@@ -159,7 +138,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample
         return materialize(totals.where((F.col("length") == 0) | (F.col("n") >= threshold)), name)
 
     def table_of(phrases: DataFrame) -> np.ndarray:
-        return _table(phrases, min(MAX_TABLE_BITS, max(1 << 16, 1 << (16 * phrases.count()).bit_length())))
+        return build_table(phrases.select("phrase"), table_bits(phrases.count()))
 
     # four standard deviations below what a phrase at the threshold has in the sample
     lowered = max(1, int(sample * least - 4 * (sample * (1 - sample) * least) ** 0.5))
@@ -169,9 +148,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample
     held = context.broadcast(table)
     found = last = counted(Pass(range(1, longest + 1), held, longest), least, "phrases")
     while True:
-        known = F.pandas_udf(lambda phrases, held=held: pd.Series(_known(held.value, phrases.to_numpy().view(np.uint64))), "boolean")
+        known = F.pandas_udf(lambda phrases, held=held: pd.Series(in_table(held.value, phrases.to_numpy().view(np.uint64))), "boolean")
         missed = last.where(F.col("length").between(1, longest - 1)).where(~known("phrase"))
-        more = _table(missed, len(table) * 8)
+        more = build_table(missed.select("phrase"), len(table) * 8)
         if not more.any():
             return found
         table, before = table | more, held

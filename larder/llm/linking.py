@@ -25,10 +25,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.llm.bit_table import build_table, in_table, table_bits
 from larder.llm.components import connected_components
 from larder.session import materialize
 
@@ -38,9 +40,12 @@ SMALL = 8
 
 def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add a column of both sets of each pair (a, b)."""
+    paired = pairs
     for side in "ab":
-        pairs = pairs.join(table.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-    return pairs
+        # only what the pairs name is shuffled
+        named = table.join(pairs.select(F.col(side).alias("id")).distinct(), "id", "left_semi")
+        paired = paired.join(named.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return paired
 
 
 def _confirm(percent: int):
@@ -59,7 +64,8 @@ def _confirm(percent: int):
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets' intersection holds at least ``percent`` of their union."""
-    return with_both(pairs, sets, "elements").mapInArrow(_confirm(percent), "a long, b long")
+    # written first, so that Spark knows whether they are few enough to be sent to the sets
+    return with_both(materialize(pairs, "likely_pairs"), sets, "elements").mapInArrow(_confirm(percent), "a long, b long")
 
 
 _DIFFERENCES = "centre long, id long, component long, linked boolean, size long, differ long, look_up long, apart array<long>"
@@ -110,10 +116,13 @@ def _sharing_differences(apart: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_buckets(banded: DataFrame) -> DataFrame:
-    """Of rows (bucket, id), those whose bucket holds several ids, with its smallest as ``leader`` and its rows as ``many``."""
-    leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.count("id").alias("many")).where("leader < last")
-    # written first, so that Spark knows its size: hardly any buckets are shared
-    return materialize(banded.join(materialize(leaders.drop("last"), "shared_buckets"), "bucket"), "bucket_members")
+    """Of rows (bucket, id), those whose bucket holds several rows, with its smallest id as ``leader`` and its rows as ``many``."""
+    leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("id").alias("many")).where("many > 1")
+    leaders = materialize(leaders, "shared_buckets")
+    # hardly any buckets are shared, so most rows need not be shuffled again
+    table = banded.sparkSession.sparkContext.broadcast(build_table(leaders.select("bucket"), table_bits(leaders.count())))
+    shared = F.pandas_udf(lambda buckets: pd.Series(in_table(table.value, buckets.to_numpy().view(np.uint64))), "boolean")
+    return materialize(banded.where(shared("bucket")).join(leaders, "bucket"), "bucket_members")
 
 
 def _all_pairs(small: DataFrame) -> DataFrame:
@@ -140,7 +149,7 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely: Cal
     labelled = materialize(labelled.select("bucket", "id", "component"), "labelled_members")
     mixed = labelled.groupBy("bucket").agg(F.min_by("component", "id").alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     around = labelled.join(mixed.select("bucket", "centre"), "bucket").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"), "component").distinct()
-    apart = materialize(with_both(around, sets, "elements").mapInArrow(_differences(percent), _DIFFERENCES), "differences")
+    apart = materialize(with_both(materialize(around, "around_centres"), sets, "elements").mapInArrow(_differences(percent), _DIFFERENCES), "differences")
 
     found = confirmed_links(likely(_sharing_differences(apart, percent)), sets, percent)
     for side in "ab":

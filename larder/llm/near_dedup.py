@@ -32,11 +32,11 @@ def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1), rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 
 
-def minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each set's smallest value under every hash function; the sets must not be empty."""
+def minima(values: np.ndarray, starts: np.ndarray, functions: int = BANDS * ROWS) -> np.ndarray:
+    """Each set's smallest value under the first hash functions; the sets must not be empty."""
     low, out = (values >> np.uint64(32)).astype(np.uint32) ^ values.astype(np.uint32), []
     room = np.empty_like(low)
-    for a, b in zip(*_hash_functions(), strict=True):
+    for a, b in zip(*(f[:functions] for f in _hash_functions()), strict=True):
         np.multiply(low, a, out=room)
         np.add(room, b, out=room)
         out.append(np.minimum.reduceat(room, starts))

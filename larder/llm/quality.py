@@ -130,11 +130,16 @@ class Network(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.logits(means) / self.temperature, -30, 30)))
 
 
-def train(means: np.ndarray, labels: np.ndarray, vectors: np.ndarray, steps: int = 600) -> Network:
-    """Fit the two layers by Adam on four fifths of the rows, and the temperature on the rest."""
+def train(means: np.ndarray, labels: np.ndarray, vectors: np.ndarray, stands_for: np.ndarray | None = None, steps: int = 600) -> Network:
+    """Fit the two layers by Adam on four fifths of the rows, and the temperature on the rest.
+
+    ``stands_for`` is the number of labelled documents behind each row, so that
+    scores keep to the labels' true shares where the rows don't.
+    """
     rng = np.random.default_rng(0)
     order = rng.permutation(len(labels))
     means, labels = means[order].astype(float), labels[order].astype(float)
+    counts = np.ones(len(labels)) if stands_for is None else (stands_for[order] / stands_for.mean() if len(labels) else stands_for)
     held = len(labels) // 5
     x, y = means[held:], labels[held:]
     centre, scale = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else (np.zeros(means.shape[1]), np.ones(means.shape[1]))
@@ -144,7 +149,7 @@ def train(means: np.ndarray, labels: np.ndarray, vectors: np.ndarray, steps: int
     for step in range(1, steps + 1 if len(y) else 1):
         some = rng.integers(0, len(y), min(512, len(y)))
         layer = np.maximum(0, x[some] @ weights[0] + weights[1])
-        error = (1 / (1 + np.exp(-np.clip(layer @ weights[2] + weights[3], -30, 30))) - y[some]) / len(some)
+        error = (1 / (1 + np.exp(-np.clip(layer @ weights[2] + weights[3], -30, 30))) - y[some]) * counts[held:][some] / len(some)
         back = np.outer(error, weights[2]) * (layer > 0)
         slopes = [x[some].T @ back, back.sum(axis=0), layer.T @ error, error.sum(keepdims=True)]
         for i, slope in enumerate(slopes):
@@ -157,7 +162,7 @@ def train(means: np.ndarray, labels: np.ndarray, vectors: np.ndarray, steps: int
         logits, truth = network.logits(means[:held]), labels[:held]
 
         def loss(temperature: float) -> float:
-            return np.logaddexp(0, np.where(truth == 1, -1, 1) * logits / temperature).mean()
+            return (np.logaddexp(0, np.where(truth == 1, -1, 1) * logits / temperature) * counts[:held]).sum()
 
         network = network._replace(temperature=float(min(np.geomspace(0.5, 8, 60), key=loss)))
     return network
@@ -168,8 +173,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Network:
     vectors = word_vectors(docs)
     means = column_function("binary", lambda texts: pa.array([m.tobytes() for m in pooled(texts, vectors)], pa.binary()))
     sample = labelled_sample(docs, labels, "quality", SAMPLE_DOCS)
-    rows = sample.select("doc_id", "quality", means(F.col("text")).alias("means")).toPandas().sort_values("doc_id")
-    return train(np.frombuffer(b"".join(rows.means), np.float32).reshape(-1, DIMENSIONS), rows.quality.to_numpy(), vectors)
+    rows = sample.select("doc_id", "quality", "weight", means(F.col("text")).alias("means")).toPandas().sort_values("doc_id")
+    return train(np.frombuffer(b"".join(rows.means), np.float32).reshape(-1, DIMENSIONS), rows.quality.to_numpy(), vectors, rows.weight.to_numpy(float))
 
 
 def score(network: Network) -> Callable[[Column], Column]:

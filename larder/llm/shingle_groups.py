@@ -67,10 +67,12 @@ def group_by_shingles(docs: DataFrame, length: int, percent: int, sketch: Callab
     sketches = materialize(texts.mapInArrow(sketch, _SKETCH_SCHEMA), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy(*_KEY).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id is not null")
     classes = materialize(classes, "shingle_classes")
-    heads = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    # one document stands for each class; only the classes with copies, which are fewer, are joined
+    copied = materialize(_renamed(classes.where("copies > 1")).select(*(f"_{c}" for c in _KEY), "id"), "copied_classes")
+    heads = sketches.where("n_shingles > 0 and doc_id is not null").join(copied, _same_class(), "left").where("id is null or id = doc_id").drop(*copied.columns)
 
     members = shared_buckets(heads.select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")))
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
+    ids = materialize(members.select(F.col("id").alias("doc_id")).distinct(), "compared_documents")
     marks = heads.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.struct(F.col("n_shingles").alias("size"), "marks").alias("signature"))
     marks = materialize(marks, "signatures")
     sets = materialize(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(length), "id long, elements binary"), "shingle_sets")
@@ -79,15 +81,22 @@ def group_by_shingles(docs: DataFrame, length: int, percent: int, sketch: Callab
         return with_both(pairs, marks, "signature").where(allow(F.col("signature_a"), F.col("signature_b"))).select("a", "b")
 
     groups = linked_groups(members, sets, percent, likely).withColumnRenamed("node", "id")
-    named = classes.join(groups, "id", "left").select(*(F.col(c).alias(f"_{c}") for c in _KEY), F.coalesce("component", "id").alias("component_id"), "copies")
+    named = _renamed(classes.join(groups, "id", "left").withColumn("component_id", F.coalesce("component", "id")))
     return _with_groups(sketches.select("doc_id", *_KEY), named)
 
 
+def _renamed(classes: DataFrame) -> DataFrame:
+    return classes.withColumnsRenamed({c: f"_{c}" for c in _KEY})
+
+
+def _same_class() -> list[Column]:
+    return [F.col(c) == F.col(f"_{c}") for c in _KEY]
+
+
 def _with_groups(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     """Give every document its class's group; classes with very many copies are few and so are broadcast."""
     most = max(1, sketches.count() // 1000)
-    same = [F.col(c) == F.col(f"_{c}") for c in _KEY]
     large, small = F.broadcast(classes.where(F.col("copies") > most)), classes.where(F.col("copies") <= most)
     out = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
-    rest = sketches.join(large, same, "left_anti").join(small, same, "left").select(*out)
-    return sketches.join(large, same).select(*out).unionByName(rest)
+    rest = sketches.join(large, _same_class(), "left_anti").join(small, _same_class(), "left").select(*out)
+    return sketches.join(large, _same_class()).select(*out).unionByName(rest)

@@ -198,7 +198,7 @@ def match_counts(lexicon: list[Term], known: frozenset[bytes] = frozenset()) ->
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's different words with an empty one, and three hash minima that near copies have in common."""
+    """Each text's different words with an empty one, and three hash minima, all of which only near copies have in common."""
     for piece in pieces(batches):
         words = split_words(piece.column("text"), _LETTER)
         hashes = word_hashes(words, lower=True)
@@ -207,7 +207,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for a, b in zip(words.first[:-1], words.first[1:], strict=True):
             lists.append(["", *{data[s:e].decode(errors="replace") for s, e in zip(words.starts[a:b], words.ends[a:b], strict=True)}])
             pairs = mix(hashes[a : b - 1] * np.uint64(3) + hashes[a + 1 : b])
-            copies.append(minima(pairs, np.zeros(1, int))[0, :3].astype(np.int64).tolist() if len(pairs) else [-1, -1, int(a)])
+            copies.append(minima(pairs, np.zeros(1, int), 3)[0].astype(np.int64).tolist() if len(pairs) else [-1, -1, int(hashes[a:b].sum() >> np.uint64(1))])
         yield pa.RecordBatch.from_arrays([piece.column("toxic"), pa.array(lists, pa.list_(pa.string())), pa.array(copies, pa.list_(pa.int64()))], ["toxic", "words", "copies"])
 
 
@@ -272,8 +272,7 @@ def learn_lexicon(sample: DataFrame) -> tuple[list[Term], frozenset[bytes]]:
     text's rare words would pass for terms.
     """
     texts = sample.select("text", "toxic").mapInArrow(_distinct_words, "toxic int, words array<string>, copies array<long>")
-    for i in range(3):
-        texts = texts.withColumn("copy", F.col("copies")[i]).dropDuplicates(["copy"]).drop("copy")
+    texts = texts.groupBy("toxic", "copies").agg(F.min("words").alias("words"))
     # a toxic text sets one of 64 bits, so that a stem that one text has in many words can be told from one in many texts
     bit = F.when(F.col("toxic") == 1, F.expr("shiftleft(1L, cast(pmod(xxhash64(copies), 64) as int))")).otherwise(0)
     words = (
