@@ -5,10 +5,11 @@ ids of sets into buckets, so that similar sets share one. This module confirms
 the similar pairs and joins them to groups, without listing a bucket's pairs: a
 bucket can hold a third of all sets.
 
-1. In buckets of up to ``SMALL`` sets, which most are, all are compared. In larger
-   ones, each is compared with the smallest id. Most copies are in one component
-   after that, and a bucket that holds one component is done.
-2. In each other bucket all sets are compared with one centre, and known from
+1. In buckets of up to ``SMALL`` sets, which most are, all are compared. A larger
+   one has a centre, the set that meets most others in its buckets; copies meet
+   their original most. Each set is compared with its most central one. Most
+   copies are in one component after that, and a bucket of one component is done.
+2. In each other bucket all sets are compared with the centre, and known from
    then on by the elements in which they differ from it. The copies of a text
    differ from it in few elements, and mostly in different ones.
 3. Two sets x and y that are linked share many of these differences, unless both
@@ -105,19 +106,20 @@ def _sharing_differences(apart: DataFrame, percent: int) -> DataFrame:
     each = around.select("centre", "id", "component", "size", "differ", "look_up", "linked", F.explode("apart").alias("element"))
     rarest = Window.partitionBy("centre", "id").orderBy(F.coalesce("n", F.lit(0)), "element")
     ranked = each.join(counts, ["centre", "element"], "left").withColumn("rank", F.row_number().over(rarest))
-    looked_up = ranked.where("rank <= look_up and n > 0")
+    looked_up = ranked.where("rank <= look_up").withColumn("able", F.count_if(F.col("n") > F.when(F.col("linked"), 0).otherwise(1)).over(Window.partitionBy("centre", "id")))
     x = lone.select("centre", "element", *(F.col(c).alias(f"{c}_x") for c in ("id", "component", "size", "differ")))
-    met = looked_up.join(x, ["centre", "element"]).where("component <> component_x")
     one, other = 100 - percent, 100 + percent
-    # what x and y share beyond those of y's differences that were not looked up
+    # what x and y must share of those of y's differences that were looked up; others may share at most ``able`` of them
     least = (F.col("differ") + F.col("differ_x")) * other - (F.col("size") + F.col("size_x")) * one - 2 * other * (F.col("differ") - F.col("look_up"))
+    enough = F.col("able") * (2 * other) >= least
+    met = looked_up.where("n > 0 and able > 0").join(x, ["centre", "element"]).where((F.col("component") != F.col("component_x")) & enough)
     pairs = met.groupBy("centre", "id", "id_x").agg(F.count("element").alias("both"), F.first(least).alias("least")).where(F.col("both") * (2 * other) >= F.col("least"))
     return pairs.select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b")).distinct()
 
 
 def shared_buckets(banded: DataFrame) -> DataFrame:
-    """Of rows (bucket, id), those whose bucket holds several rows, with its smallest id as ``leader`` and its rows as ``many``."""
-    leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("id").alias("many")).where("many > 1")
+    """Of rows (bucket, id), those whose bucket holds several rows, with its number of rows as ``many``."""
+    leaders = banded.groupBy("bucket").agg(F.count("id").alias("many")).where("many > 1")
     leaders = materialize(leaders, "shared_buckets")
     # hardly any buckets are shared, so most rows need not be shuffled again
     table = banded.sparkSession.sparkContext.broadcast(build_table(leaders.select("bucket"), table_bits(leaders.count())))
@@ -141,20 +143,23 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely: Cal
     that can't be linked before their sets are compared. No members give no rows.
     """
     large = members.where(F.col("many") > SMALL)
-    nearest = large.where("leader < id").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
+    meetings = large.groupBy("id").agg(F.sum("many").alias("met"))
+    centres = large.join(meetings, "id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("back"))).alias("first"))
+    large = materialize(large.join(centres, "bucket").select("bucket", "id", "first", (-F.col("first.back")).alias("centre")), "large_buckets")
+    nearest = large.groupBy("id").agg(F.max("first").alias("first")).select((-F.col("first.back")).alias("a"), F.col("id").alias("b")).where("a <> b")
     pairs = _all_pairs(members.where(F.col("many") <= SMALL)).unionByName(nearest).distinct()
     near = materialize(connected_components(confirmed_links(likely(pairs), sets, percent)), "near_components")
 
     labelled = large.join(near.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    labelled = materialize(labelled.select("bucket", "id", "component"), "labelled_members")
-    mixed = labelled.groupBy("bucket").agg(F.min_by("component", "id").alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    around = labelled.join(mixed.select("bucket", "centre"), "bucket").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"), "component").distinct()
+    labelled = materialize(labelled.select("bucket", "id", "centre", "component"), "labelled_members")
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    around = labelled.join(mixed.select("bucket"), "bucket").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"), "component").distinct()
     apart = materialize(with_both(materialize(around, "around_centres"), sets, "elements").mapInArrow(_differences(percent), _DIFFERENCES), "differences")
 
-    found = confirmed_links(likely(_sharing_differences(apart, percent)), sets, percent)
+    found = confirmed_links(likely(_sharing_differences(apart, percent)), sets, percent).union(apart.where("linked").select("centre", "id"))
     for side in "ab":
         found = found.join(labelled.select(F.col("id").alias(side), F.col("component").alias(f"component_{side}")).distinct(), side)
-    across = found.select("component_a", "component_b").union(apart.where("linked").select("centre", "component"))
+    across = found.select("component_a", "component_b")
     joined = connected_components(across.distinct()).select(F.col("node").alias("component"), F.col("component").alias("whole"))
     every = near.unionByName(joined.select(F.col("component").alias("node"), "component")).distinct()
     return every.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
