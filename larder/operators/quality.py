@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import finite_or_null
 from larder.schemas import ORDER_PRODUCTS_SCHEMA, ORDERS_SCHEMA, UNSIGNED_LIMITS
+from larder.sources.lake import staged_folder, staged_time
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
@@ -222,3 +223,34 @@ def redelivered_payloads(log: DataFrame) -> DataFrame:
         same.alias("same_payload"),
     )
     return per_batch.where(F.col("row_count") > 1)
+
+
+def batch_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per staged batch, whether its orders file and its products file agree.
+
+    A batch's two files share folder and time stamp; either may be missing.
+    ``mismatched_orders`` have another number of lines than their rows declare,
+    ``orphan_orders`` have lines but no row.
+    """
+    batch = [staged_folder("source_file").alias("folder"), staged_time("source_file").alias("batch_time")]
+    key = ["folder", "batch_time", "order_id"]
+    declared = orders.groupBy(*batch, "order_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("product_count").alias("expected"))
+    found = lines.groupBy(*batch, "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    each = declared.join(found, key, "full").fillna(0, ["rows", "expected", "lines"])
+    return each.groupBy("folder", "batch_time").agg(
+        F.sum("rows").alias("order_rows"),
+        F.sum("expected").alias("expected_lines"),
+        F.sum("lines").alias("line_rows"),
+        F.count_if((F.col("rows") > 0) & (F.col("lines") != F.col("expected"))).alias("mismatched_orders"),
+        F.count_if(F.col("rows") == 0).alias("orphan_orders"),
+    )
+
+
+def product_trend(staged_lines: DataFrame, landed_lines: DataFrame) -> DataFrame:
+    """Per product, its share of staged and of newly landed lines, and how the share has grown."""
+    sides = [lines.groupBy("product_id").agg(F.count(F.lit(1)).alias(f"{side}_lines")) for side, lines in (("staged", staged_lines), ("landed", landed_lines))]
+    rows = sides[0].join(sides[1], "product_id", "full").fillna(0, ["staged_lines", "landed_lines"])
+    for side, lines in (("staged", staged_lines), ("landed", landed_lines)):
+        total = lines.agg(F.count(F.lit(1))).scalar()
+        rows = rows.withColumn(f"{side}_share_pct", F.try_divide(F.col(f"{side}_lines") * F.lit(100.0), total))
+    return rows.withColumn("trend", F.try_divide("landed_share_pct", "staged_share_pct"))

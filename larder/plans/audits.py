@@ -65,3 +65,14 @@ def late_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def redelivered_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Fetched batches whose payload file landed more than once."""
     return Q.redelivered_payloads(order_payloads(spark, folder))
+
+
+def staged_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged batch, whether its orders file and its products file agree."""
+    return Q.batch_reconciliation(staged_orders(spark, folder), staged_order_lines(spark, folder))
+
+
+def product_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that gain or lose share of basket lines in landed payloads against the staged lake."""
+    landed = P.flatten_order_products(P.valid_payloads(order_payloads(spark, folder)))
+    return Q.product_trend(staged_order_lines(spark, folder), landed)

@@ -7,7 +7,7 @@ modules and are added by name.
 
 from __future__ import annotations
 
-from larder.plans import audits, insights, reports, snapshot, streams
+from larder.plans import audits, insights, lake_load, reports, snapshot, streams
 from larder.plans.dashboard_refresh import dashboard_refresh
 
 
@@ -26,5 +26,7 @@ def jobs() -> dict:
         found.update(_defined_in(module))
     found["load_order_snapshot"] = snapshot.load_order_snapshot
     found["ingest_order_payloads"] = snapshot.ingest_order_payloads
+    found["merge_order_history"] = snapshot.merge_order_history
+    found["ingest_and_load_orders"] = lake_load.ingest_and_load_orders
     found["dashboard_refresh"] = dashboard_refresh
     return dict(sorted(found.items()))

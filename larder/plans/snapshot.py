@@ -26,6 +26,7 @@ from larder.session import new_run_dir
 from larder.sources import lake as L
 from larder.sources import payloads as P
 from larder.sources import warehouse as W
+from larder.sources.history import merge_orders, order_history, payload_copies, staged_copies
 from larder.sources.tables import order_payloads, staged_order_lines, staged_orders
 
 DEFAULT_DATABASE = "orders_analytics"
@@ -147,3 +148,11 @@ def ingest_order_payloads(spark: SparkSession, folder: str) -> DataFrame:
         "eval_set",
         "product_count",
     )
+
+
+def merge_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the staged lake and then the landed payloads into a fresh order history; one current row per order."""
+    root = new_run_dir(spark, "history")
+    merge_orders(spark, staged_copies(staged_orders(spark, folder), staged_order_lines(spark, folder)), root)
+    merge_orders(spark, payload_copies(order_payloads(spark, folder)), root)
+    return order_history(spark, root)

@@ -15,6 +15,7 @@ from larder.plans.snapshot import DEFAULT_DATABASE
 from larder.session import new_run_dir
 from larder.sources import warehouse as W
 from larder.streaming.aggregates import department_totals, orders_per_window, read_result, start_complete_to_folder
+from larder.streaming.kpi_history import RunHistory, run_history, start_history
 from larder.streaming.refresh import SnapshotRefresh, start_refresh
 from larder.streaming.sources import table_stream
 
@@ -50,3 +51,12 @@ def running_department_totals(spark: SparkSession, folder: str) -> DataFrame:
     result = department_totals(table_stream(spark, folder))
     start_complete_to_folder(result, f"{run_dir}/result", f"{run_dir}/checkpoint").awaitTermination()
     return read_result(spark, f"{run_dir}/result", DEPARTMENT_TOTALS_SCHEMA)
+
+
+def refresh_kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline numbers of every half-hourly refresh over the whole landing log."""
+    run_dir = new_run_dir(spark, "kpi_history")
+    database = f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}"
+    history = RunHistory(spark, f"{run_dir}/history", database, f"{run_dir}/warehouse")
+    start_history(table_stream(spark, folder), history, f"{run_dir}/checkpoint").awaitTermination()
+    return run_history(spark, f"{run_dir}/history")

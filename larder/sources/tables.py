@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(table_path(folder, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files below ``path``; no rows while it doesn't exist."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order rows of the staged lake, one per order per staged batch file."""
     return read_table(spark, folder, "staged_orders", STAGED_ORDERS_SCHEMA)
