@@ -4,27 +4,16 @@ Distinct counts use Spark's HyperLogLog++ aggregate and percentiles its
 Greenwald-Khanna aggregate; both keep a fixed-size sketch per task and merge
 sketches, never values.
 
-Heavy hitters use Misra-Gries summaries, which are mergeable: every task
-folds its Arrow batches into at most ``k`` counters (numpy inside the task),
-emits those counters and its line count, and a shuffle on product_id adds the
-counters up. An estimate is never above the true count and never below it by
-more than N / (k + 1), whatever the partitioning, so a product holding a third
-of all lines is exactly one counter per task.
+Heavy hitters use Spark's frequent-items sketch, which tracks a fixed number of
+items and whose estimates are off by at most 3.5 in that number of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import _col
-from larder.session import ensure_checkpoint_dir, ship_by_value
-
-ship_by_value(__name__)
 
 
 def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.01) -> DataFrame:
@@ -48,54 +37,14 @@ def approx_percentiles(
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce counters to at most ``k`` by subtracting the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def heavy_hitter_counters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
-    """Merged Misra-Gries counters for ``column`` plus the total row count.
-
-    Returns (item, estimate) for at most ``k`` items per task, summed over
-    tasks, and a ``total`` column holding N on every row.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            items, hits = np.unique(values.dropna().to_numpy(dtype="int64"), return_counts=True)
-            counters = counters.add(pd.Series(hits, index=items), fill_value=0).astype("int64")
-            if len(counters) > 2 * k:
-                counters = _misra_gries(counters, k)
-        counters = _misra_gries(counters, k)
-        out = pd.DataFrame({"item": counters.index.astype("int64"), "estimate": counters.to_numpy("int64")})
-        out["rows"] = 0
-        tally = pd.DataFrame({"item": [None], "estimate": [0], "rows": [rows]})
-        yield pd.concat([out, tally], ignore_index=True).astype({"estimate": "int64", "rows": "int64"})
-
-    partial = df.select(column).mapInPandas(summarise, "item long, estimate long, rows long")
-    merged = partial.groupBy("item").agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows"))
-    # at most k counters per task: checkpoint them so the Python pass runs once
-    ensure_checkpoint_dir(df.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    total = merged.agg(F.sum("rows")).scalar()
-    return merged.where(F.col("item").isNotNull()).select("item", "estimate", total.alias("total"))
-
-
-def approx_heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, tracked: int = 16384) -> DataFrame:
     """Items holding at least ``min_share`` of rows, with estimated counts.
 
-    Reports every item at or above ``min_share`` and none below
-    ``min_share - 2 / (k + 1)``; each estimate is within N / (k + 1) of the truth.
+    Reports every item at or above ``min_share`` and none 5% or more below it, as
+    long as ``3.5 / tracked`` is under a twentieth of ``min_share``. Null items
+    count as rows and are never reported.
     """
-    counters = heavy_hitter_counters(df, column, k)
-    slack = 1.0 / (k + 1)
-    keep = F.col("estimate") >= (F.lit(min_share - slack) * F.col("total"))
-    return counters.where(keep).select(F.col("item").alias(column), F.col("estimate").alias("estimated_lines"))
+    most = int(1.2 / min_share) + 1  # so many items can reach the share, estimates included
+    found = df.agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    items = found.select("total", F.inline("top")).where(F.col("item").isNotNull())
+    return items.where(F.col("count") >= F.col("total") * (0.975 * min_share)).select(F.col("item").alias(column), F.col("count").alias("estimated_lines"))

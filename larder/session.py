@@ -98,19 +98,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def ship_by_value(module_name: str) -> None:
-    """Serialise functions of ``module_name`` by value when Spark sends them to Python workers.
-
-    Code that runs inside tasks (``mapInPandas`` and friends) then needs no
-    installed copy of this package on the executors.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def materialize(df, name: str):
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 

@@ -51,6 +51,6 @@ def test_heavy_hitters_with_one_product_holding_a_third(spark):
     rows = spark.range(60000).select(
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise((F.col("id") * 7919) % 5000 + 2).cast("long").alias("product_id")
     ).repartition(9)
-    got = {r.product_id: r.estimated_lines for r in S.approx_heavy_hitters(rows, "product_id", 0.01, k=50).collect()}
+    got = {r.product_id: r.estimated_lines for r in S.approx_heavy_hitters(rows, "product_id", 0.01).collect()}
     _check_heavy_hitters(rows, got)
     assert 1 in got
