@@ -140,8 +140,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample
     def table_of(phrases: DataFrame) -> np.ndarray:
         return build_table(phrases.select("phrase"), table_bits(phrases.count()))
 
-    # four standard deviations below what a phrase at the threshold has in the sample
-    lowered = max(1, int(sample * least - 4 * (sample * (1 - sample) * least) ** 0.5))
+    # three standard deviations below what a phrase at the threshold has in the sample
+    lowered = max(1, int(sample * least - 3 * (sample * (1 - sample) * least) ** 0.5))
     short = counted(Pass(range(1, 3), sample=sample), lowered, "sampled_pairs")
     longer = counted(Pass(range(3, longest + 1), context.broadcast(table_of(short)), 2, sample=sample), lowered, "sampled_phrases")
     table = table_of(short.unionByName(longer))
