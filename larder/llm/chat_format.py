@@ -62,6 +62,22 @@ def _visit(part: Column) -> Column:
     return F.struct(shown.alias("shown"), part["type"].alias("type"), part["ref"].alias("ref"), tokens.alias("tokens"))
 
 
+def _join_texts(parts: Column) -> Column:
+    """The parts with neighbouring texts as one, so that no control string can come together from several."""
+
+    def is_text(part: Column) -> Column:
+        return ~F.coalesce(part["type"], F.lit("text")).isin(*ATTACHMENTS)
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        whole = last.withField("text", F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit(""))))
+        joined = F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(whole))
+        return F.when((F.size(done) > 0) & is_text(last) & is_text(part), joined).otherwise(F.concat(done, F.array(part)))
+
+    none = F.array().cast(f"array<{PART}>")
+    return F.when(F.size(parts) > 1, F.aggregate(parts, none, add)).otherwise(parts)
+
+
 def text_part(text: str = "text") -> Column:
     """The content of a turn that is only text."""
     return F.array(F.struct(F.lit("text").alias("type"), F.col(text).alias("text"), *(F.lit(None).cast(t).alias(c) for c, t in (("ref", "string"), ("width", "int"), ("height", "int"), ("seconds", "double"), ("pages", "int")))))
@@ -76,7 +92,7 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     content. A null role or text is empty, a part of an unknown type shows its
     text, and a turn without parts is an empty one. No turns give no rows.
     """
-    seen = F.transform(F.coalesce(F.col("parts"), F.array().cast(f"array<{PART}>")), _visit)
+    seen = F.transform(_join_texts(F.coalesce(F.col("parts"), F.array()).cast(f"array<{PART}>")), _visit)
     visited = turns.select("conv_id", F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), seen.alias("parts")).alias("turn"))
     said = visited.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 

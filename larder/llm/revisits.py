@@ -55,9 +55,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     outcome: "resolved"; "changed" where the validators disagree, with no
     full_id; "missing" where no earlier full response exists. A response of the
     same time is not earlier; of several latest ones, the largest record_id
-    counts. Null urls share the empty key; records without a time are missing.
+    counts. Records without a url or a time are missing.
     """
-    rows = captures.where(F.col("status").isin(200, 304)).select("record_id", canonical_url(F.col("url")).alias("url_key"), "captured_at", (F.col("status") == 200).alias("is_full"), _lowered("headers").alias("headers"))
+    nowhere = captures.where("url is null and status = 304").select("record_id", F.lit("").alias("url_key"), "captured_at", F.lit(None).cast(captures.schema["record_id"].dataType).alias("full_id"), _lowered("headers").alias("headers"), F.lit("missing").alias("outcome"))
+    rows = captures.where("url is not null").where(F.col("status").isin(200, 304)).select("record_id", canonical_url(F.col("url")).alias("url_key"), "captured_at", (F.col("status") == 200).alias("is_full"), _lowered("headers").alias("headers"))
     rows = rows.withColumn("slot", F.floor(F.unix_seconds("captured_at") / (3600 * HOURS)))
     full = F.when(F.col("is_full") & F.col("captured_at").isNotNull(), F.struct("captured_at", "record_id", "headers"))
     at = F.unix_micros("captured_at")
@@ -76,4 +77,5 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     kept = F.map_filter("full.headers", lambda k, _: ~F.map_contains_key(updates, k))
     merged = F.when(F.col("outcome") == "resolved", F.map_concat(kept, updates)).otherwise(F.col("headers"))
     found = found.withColumn("outcome", outcome)
-    return found.select("record_id", "url_key", "captured_at", F.when(F.col("outcome") == "resolved", F.col("full.record_id")).alias("full_id"), merged.alias("headers"), "outcome")
+    found = found.select("record_id", "url_key", "captured_at", F.when(F.col("outcome") == "resolved", F.col("full.record_id")).alias("full_id"), merged.alias("headers"), "outcome")
+    return found.unionByName(nowhere)
