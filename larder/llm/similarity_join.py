@@ -16,6 +16,12 @@ Segments without any element would be the same in very many sets, so they name n
 bucket. If linked sets agreed in no others, the elements of both would lie in as
 few segments as they can have differences. Such sets are rare, show it
 themselves, and are sketched again with other hashes.
+
+A passage in very many documents would bring unlike ones into one bucket. Sets
+that differ in few elements still do so without the elements of any third set. So
+the first sketch leaves out the shingles that are common in a sample of the
+documents, and only sets with little else are sketched again, with all of theirs.
+Which shingles are left out changes the work, never the links.
 """
 
 from __future__ import annotations
@@ -24,11 +30,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.bit_table import build_table, in_table, table_bits
 from larder.llm.shingle_groups import SKETCH, group_by_shingles, set_keys, shingles
 from larder.llm.text_arrays import mix, pieces
+from larder.session import materialize
 
 #: The largest set of a size band is larger than its smallest by this factor.
 BAND_RATIO = 1.25
@@ -61,11 +70,13 @@ def _segment_names(place: np.ndarray, segments: np.ndarray, owner: np.ndarray) -
     return (place - (np.cumsum(segments) - segments)[owner]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def segment_buckets(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def segment_buckets(values: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of each set, as (set, bucket): linked sets that aren't equal share at least one.
 
-    Set i's elements are ``values[first[i]:first[i + 1]]``.
+    Set i's elements are ``values[first[i]:first[i + 1]]``. ``common`` is a bit table
+    of elements to leave out where a set has enough others, the same for all sets.
     """
+    rare = np.ones(len(values), bool) if common is None else ~in_table(common, values)
     edges, most = size_bands(percent)
     sizes = np.diff(first)
     own, last = (np.searchsorted(edges, s, side="right") - 1 for s in (sizes, sizes * 100 // percent))
@@ -78,8 +89,9 @@ def segment_buckets(values: np.ndarray, first: np.ndarray, percent: int) -> tupl
                 break
             band = own[rows] + step
             segments = most[band] + most[band] // 10 + 2
-            elements = np.concatenate([values[first[i] : first[i + 1]] for i in rows.tolist()])
-            owner, found = _segment_keys(elements, np.repeat(np.arange(len(rows)), sizes[rows]), band, segments, attempt)
+            at = np.concatenate([np.arange(first[i], first[i + 1]) for i in rows.tolist()])
+            used = rare[at] | (attempt > 0)
+            owner, found = _segment_keys(values[at[used]], np.repeat(np.arange(len(rows)), sizes[rows])[used], band, segments, attempt)
             owners.append(rows[owner])
             keys.append(found)
             few = np.bincount(owner, minlength=len(rows)) <= most[band]
@@ -100,11 +112,24 @@ def parity_bits(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(odd, axis=1).view(np.int64)
 
 
-def _sketch(length: int, percent: int):
+def common_shingles(docs: DataFrame, length: int, sample: float, least: int) -> np.ndarray:
+    """A bit table of the shingles that ``least`` documents of a sample share."""
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            values, n = np.unique(shingles(piece.column("text"), length)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["element", "n"])
+
+    counts = docs.select("text").sample(sample, seed=13).mapInArrow(elements, "element long, n long").groupBy("element").agg(F.sum("n").alias("n"))
+    common = materialize(counts.where(F.col("n") >= least).select("element"), "common_shingles")
+    return build_table(common, table_bits(common.count()))
+
+
+def _sketch(length: int, percent: int, common: Broadcast):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             values, first = shingles(piece.column("text"), length)
-            owner, keys = segment_buckets(values, first, percent)
+            owner, keys = segment_buckets(values, first, percent, common.value)
             order = np.argsort(owner, kind="stable")
             starts = np.searchsorted(owner[order], np.arange(len(piece) + 1)).astype(np.int32)
             buckets = pa.ListArray.from_arrays(pa.array(starts), pa.array(keys[order].view(np.int64)))
@@ -124,7 +149,7 @@ def _bits_allow(percent: int):
     return allow
 
 
-def similar_document_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+def similar_document_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, sample: float = 1 / 16, least: int = 8) -> DataFrame:
     """Every document with the group of similar documents that it belongs to.
 
     A document is the set of its distinct shingles of ``shingle`` words, A-Z
@@ -134,6 +159,8 @@ def similar_document_groups(docs: DataFrame, shingle: int = 5, percent: int = 80
     one without words, or null, is linked with nothing. Rows that repeat a doc_id
     are linked with each other; a row without a doc_id gets the group of documents
     with the same shingles, if there is one. No documents give no rows. Other
-    columns are ignored.
+    columns are ignored. Shingles that ``least`` documents of a ``sample`` share are
+    looked up last, which saves work and changes no result.
     """
-    return group_by_shingles(docs, shingle, percent, _sketch(shingle, percent), _bits_allow(percent))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, shingle, sample, least))
+    return group_by_shingles(docs, shingle, percent, _sketch(shingle, percent, common), _bits_allow(percent))

@@ -50,6 +50,12 @@ def test_groups_equal_comparing_all_pairs(spark, texts, length, percent, find):
     assert len({g for _, g in want.values()}) > 10
 
 
+def test_common_shingles_change_no_group(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_document_groups(docs, 2, 70, sample=1.0, least=20).collect()}
+    assert got == _groups(texts, 2, 70)
+
+
 def test_repeated_and_missing_ids(spark):
     # made-up rows: document 3 has two texts, and equal texts come with and without an id
     rows = [(3, "a b c d e f"), (3, "u v w x y z"), (5, "u v w x y z"), (4, "a b c d e f"), (None, "A b c d e f"), (None, "alone"), (3, "a b c d e f")]
