@@ -13,20 +13,23 @@ length. Instead:
 All counts are exact, whatever the sample holds. Tasks know the proposed phrases
 from a bit table. A phrase that the table takes for a proposed one is treated as
 proposed throughout, so that its mistakes cost counting but change no result.
+
+The border is most of what is counted, and little of it is frequent. So phrases
+are counted by number only; a last reading adds texts and parts to those found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.bit_table import build_table, in_table, table_bits
@@ -37,7 +40,17 @@ from larder.session import materialize
 CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "phrase long, length int, lang string, word string, front long, back long, n long"
+_COUNTS = "phrase long, n long"
+_DESCRIPTIONS = "phrase long, lang string, text string, firsts array<long>, rests array<long>"
+
+
+def _numbered(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Numbers of phrases: a hash whose last three bits are the length in words, 0 for a lang."""
+    return hashes & ~np.uint64(7) | np.uint64(length)
+
+
+def _length() -> Column:
+    return F.col("phrase").bitwiseAND(F.lit(7))
 
 
 class Pass(NamedTuple):
@@ -58,13 +71,14 @@ class _Clauses:
         read[list(CLAUSE_ENDS)] = 10
         words = split_words(piece.column("text"), ~np.isin(read, [9, 10, 32]))
         words = words._replace(data=read[words.data])
-        self.data, starts, ends = words.data.tobytes(), words.starts, words.ends
+        self.data, starts, ends = words.data, words.starts, words.ends
         owner = np.repeat(np.arange(len(piece)), np.diff(words.first))
         coded = piece.column("lang").dictionary_encode()
-        self.langs = coded.dictionary.to_pylist()
+        self.langs = coded.dictionary
         lang = coded.indices.to_numpy()[owner]
-        names = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in self.langs], np.uint64)
-        hashes = mix(word_hashes(words) + names[lang])
+        names = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in self.langs.to_pylist()], np.uint64)
+        self.lang_numbers = _numbered(names, 0)
+        hashes = _numbered(mix(word_hashes(words) + names[lang]), 1)
         breaks = np.append(0, np.cumsum(words.data == 10))
         last = np.ones(len(hashes), bool)
         last[:-1] = (breaks[starts[1:]] > breaks[ends[:-1]]) | (np.diff(owner) > 0)
@@ -73,83 +87,110 @@ class _Clauses:
             number = np.cumsum(last) - last
             ids = piece.column("doc_id").fill_null(-1).to_numpy().view(np.uint64)
             keep = mix(mix(ids)[owner] + (number - number[words.first[:-1].clip(max=len(number) - 1)][owner]).astype(np.uint64)) < np.uint64(int(sample * (1 << 64)))
-        self.hashes, self.last, self.lang, self.starts, self.ends = (x[keep] for x in (hashes, last, lang, starts, ends))
+        self.hashes, self.last, self.lang, self.sizes = (x[keep] for x in (hashes, last, lang, ends - starts))
+
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the phrase that begins at each word, and whether it lies within a clause."""
+        found, within = self.hashes, np.ones(len(self.hashes), bool)
+        for length in range(1, min(longest, len(self.hashes)) + 1):
+            if length > 1:
+                within = within[:-1] & ~self.last[length - 2 : -1]
+                found = _numbered(mix(found[:-1] * _STEP + self.hashes[length - 1 :]), length)
+            yield length, found, within
+
+    def texts(self) -> pa.Array:
+        """The text of every word, if all clauses were read."""
+        letters = self.data[~np.isin(self.data, [9, 10, 32])]
+        offsets = np.append(0, np.cumsum(self.sizes)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(self.sizes), pa.py_buffer(offsets), pa.py_buffer(letters))
+
 
-    def texts(self, at: np.ndarray) -> pa.Array:
-        spans = zip(self.starts[at].tolist(), self.ends[at].tolist(), strict=True)
-        return pa.array([self.data[a:b] for a, b in spans], pa.binary()).cast(pa.string())
+def _held(table: np.ndarray, phrases: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Whether the table holds each phrase that is asked for."""
+    at = np.flatnonzero(asked)
+    held = np.zeros(len(phrases), bool)
+    held[at] = in_table(table, phrases[at])
+    return held
 
 
 def _counter(task: Pass):
-    """Counts within each piece of input: phrases with their parts, words also with their text, and each lang's words."""
+    """Counts phrases, and each lang's words, within each piece of input."""
 
-    def rows(length: int, phrases, front, back, n, lang=None, word=None) -> pa.RecordBatch:
-        none = pa.nulls(len(n), pa.string())
-        columns = [pa.array(phrases.view(np.int64)), pa.array(np.full(len(n), length, np.int32)), none if lang is None else lang, none if word is None else word]
-        return pa.RecordBatch.from_arrays([*columns, *(pa.array(x.view(np.int64)) for x in (front, back, n))], ["phrase", "length", "lang", "word", "front", "back", "n"])
+    def rows(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [b and b.value for b in (task.proposed, task.before)]
         for piece in pieces(batches):
             words = _Clauses(piece, task.sample)
             if 1 in task.lengths:
-                n = np.bincount(words.lang, minlength=len(words.langs))
-                none = np.zeros(len(n), np.int64)
-                yield rows(0, none, none, none, n, pa.array(words.langs, pa.string()))
-            front = back = phrases = words.hashes
-            joined = np.ones(len(phrases), bool)
-            inside = [joined, joined]
-            for length in range(1, min(task.lengths.stop, len(words.hashes) + 1)):
-                wanted = inside
-                if length > 1:
-                    joined = joined[:-1] & ~words.last[length - 2 : -1]
-                    front, back = phrases[:-1], phrases[1:]
-                    phrases = mix(front * _STEP + words.hashes[length - 1 :])
-                    wanted = [x[:-1] & x[1:] & joined for x in inside]
-                inside = list(wanted)
-                for i, table in enumerate(tables):
-                    if table is not None and length <= task.deepest:
-                        at = np.flatnonzero(wanted[i])
-                        inside[i] = np.zeros(len(phrases), bool)
-                        inside[i][at] = in_table(table, phrases[at])
+                yield rows(words.lang_numbers, np.bincount(words.lang, minlength=len(words.langs)))
+            inside = []
+            for length, phrases, within in words.phrases(task.lengths[-1]):
+                wanted = [x[:-1] & x[1:] & within for x in inside] or [within, within]
+                inside = [x if t is None or length > task.deepest else _held(t, phrases, x) for t, x in zip(tables, wanted, strict=True)]
                 if length in task.lengths:
-                    at = np.flatnonzero(wanted[0] & ~wanted[1] if task.before else wanted[0])
-                    found, first, n = np.unique(phrases[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    names = [pa.array(words.langs, pa.string()).take(pa.array(words.lang[at])), words.texts(at)] if length == 1 else []
-                    yield rows(length, found, front[at], back[at], n, *names)
+                    yield rows(*np.unique(phrases[wanted[0] & ~wanted[1] if task.before else wanted[0]], return_counts=True))
 
     return count
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample: float = 0.2) -> DataFrame:
-    """All phrases of up to ``longest`` words that occur ``least`` times or more in a lang.
+def _describer(frequent: Broadcast, longest: int):
+    """The langs, and the phrases of several words that a table holds, with their text and the phrases they can be cut into."""
 
-    Rows of phrase (a hash that differs between langs), length, front and back
-    (the phrases without the last and the first word) and n. Single words also
-    have lang and word. Each lang has a row of length 0 with its number of words.
+    def parts(levels: list[np.ndarray]) -> pa.Array:
+        lists = np.stack(levels, axis=1).view(np.int64)
+        return pa.FixedSizeListArray.from_arrays(pa.array(lists.reshape(-1)), lists.shape[1]).cast(pa.list_(pa.int64()))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["phrase", "lang", "text", "firsts", "rests"]
+        for piece in pieces(batches):
+            words = _Clauses(piece, 1)
+            none = [pa.nulls(len(words.langs), t) for t in (pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([pa.array(words.lang_numbers.view(np.int64)), words.langs, *none], names)
+            texts, levels, inside = words.texts(), [], None
+            for length, phrases, within in words.phrases(longest):
+                levels.append(phrases)
+                inside = _held(frequent.value, phrases, within if inside is None else inside[:-1] & inside[1:] & within)
+                if length == 1:
+                    continue
+                at = np.flatnonzero(inside)
+                found, first = np.unique(phrases[at], return_index=True)
+                at = at[first]
+                text = pc.binary_join_element_wise(*(texts.take(pa.array(at + i)) for i in range(length)), " ")
+                firsts = parts([levels[k - 1][at] for k in range(1, length)])
+                rests = parts([levels[length - k - 1][at + k] for k in range(1, length)])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), words.langs.take(pa.array(words.lang[at])), text, firsts, rests], names)
+
+    return describe
+
+
+def _table_of(phrases: DataFrame) -> np.ndarray:
+    return build_table(phrases.select("phrase"), table_bits(phrases.count()))
+
+
+def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5, sample: float = 0.2) -> DataFrame:
+    """The number and the count n of all phrases of up to ``longest`` words that occur ``least`` times or more in a lang.
+
+    ``texts`` has doc_id, text and lang without nulls in the last two. Each lang
+    has a row too, with its number of words.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    context = docs.sparkSession.sparkContext
+    context = texts.sparkSession.sparkContext
 
     def counted(task: Pass, threshold: int, name: str) -> DataFrame:
-        counts = texts.mapInArrow(_counter(task), _COUNTS).groupBy("phrase", "length", "lang", "word")
-        totals = counts.agg(F.first("front").alias("front"), F.first("back").alias("back"), F.sum("n").alias("n"))
-        return materialize(totals.where((F.col("length") == 0) | (F.col("n") >= threshold)), name)
-
-    def table_of(phrases: DataFrame) -> np.ndarray:
-        return build_table(phrases.select("phrase"), table_bits(phrases.count()))
+        totals = texts.mapInArrow(_counter(task), _COUNTS).groupBy("phrase").agg(F.sum("n").alias("n"))
+        return materialize(totals.where((_length() == 0) | (F.col("n") >= threshold)), name)
 
     # three standard deviations below what a phrase at the threshold has in the sample
     lowered = max(1, int(sample * least - 3 * (sample * (1 - sample) * least) ** 0.5))
     short = counted(Pass(range(1, 3), sample=sample), lowered, "sampled_pairs")
-    longer = counted(Pass(range(3, longest + 1), context.broadcast(table_of(short)), 2, sample=sample), lowered, "sampled_phrases")
-    table = table_of(short.unionByName(longer))
+    longer = counted(Pass(range(3, longest + 1), context.broadcast(_table_of(short)), 2, sample=sample), lowered, "sampled_phrases")
+    table = _table_of(short.unionByName(longer))
     held = context.broadcast(table)
     found = last = counted(Pass(range(1, longest + 1), held, longest), least, "phrases")
     while True:
         known = F.pandas_udf(lambda phrases, held=held: pd.Series(in_table(held.value, phrases.to_numpy().view(np.uint64))), "boolean")
-        missed = last.where(F.col("length").between(1, longest - 1)).where(~known("phrase"))
+        missed = last.where(_length().between(1, longest - 1)).where(~known("phrase"))
         more = build_table(missed.select("phrase"), len(table) * 8)
         if not more.any():
             return found
@@ -159,19 +200,6 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample
         found = found.unionByName(last)
 
 
-def _with_parts(found: DataFrame, longest: int) -> DataFrame:
-    """Every phrase with its text and how often its first and its last words occur, by their number."""
-    none = F.array().cast("array<long>")
-    words = found.where("length = 1").select("phrase", "lang", F.col("word").alias("text"), F.col("word").alias("last"), "n", none.alias("firsts"), none.alias("rests"))
-    levels = [words]
-    for length in range(2, longest + 1):
-        front = levels[-1].select(F.col("phrase").alias("front"), "lang", F.col("text").alias("start"), F.concat("firsts", F.array("n")).alias("firsts"))
-        back = levels[-1].select(F.col("phrase").alias("back"), "last", F.concat(F.array("n"), "rests").alias("rests"))
-        level = found.where(F.col("length") == length).select("phrase", "front", "back", "n").join(front, "front").join(back, "back")
-        levels.append(materialize(level.select("phrase", "lang", F.concat_ws(" ", "start", "last").alias("text"), "last", "n", "firsts", "rests"), "phrase_texts"))
-    return reduce(DataFrame.unionByName, levels[1:])
-
-
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, longest: int = 5, sample: float = 0.2) -> DataFrame:
     """Each lang's ``top`` phrases of words that attract each other most.
 
@@ -186,15 +214,20 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, longest: in
     Rows with a null lang are of lang ``und``; null texts are empty. Rows that
     repeat a doc_id count each; other columns are ignored.
     """
-    found = frequent_phrases(docs, least, longest, sample)
-    sizes = found.where("length = 0").groupBy("lang").agg(F.sum("n").alias("total"))
-    inside = reduce(DataFrame.unionByName, (found.where("length > 2").select(F.col(part).alias("phrase"), "n") for part in ("front", "back"))).distinct()
-    phrases = _with_parts(found, longest).join(inside, ["phrase", "n"], "left_anti").join(F.broadcast(sizes), "lang")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
+    found = frequent_phrases(texts, least, longest, sample)
+    frequent = docs.sparkSession.sparkContext.broadcast(_table_of(found))
+    described = materialize(texts.mapInArrow(_describer(frequent, longest), _DESCRIPTIONS).distinct().join(found, "phrase"), "phrase_texts")
+    sizes = described.where(_length() == 0).select("lang", F.col("n").alias("total"))
+    shorter = F.explode(F.array(F.element_at("firsts", -1), F.element_at("rests", 1))).alias("phrase")
+    inside = described.where(_length() > 2).select(shorter, "n").distinct()
+    phrases = described.where(_length() > 1).join(inside, ["phrase", "n"], "left_anti").join(F.broadcast(sizes), "lang")
 
     # 1000 * a * n and l * r may pass 64 bits
     cut = "cast(1000 * n as decimal(19, 0)) * cast(total as decimal(18, 0)) div (cast(l as decimal(18, 0)) * cast(r as decimal(18, 0)))"
-    cuts = phrases.select("lang", "text", "n", "total", F.posexplode(F.arrays_zip(F.col("firsts").alias("l"), F.col("rests").alias("r"))).alias("cut", "parts"))
-    scored = cuts.select("lang", "text", "n", "total", "cut", "parts.l", "parts.r").withColumn("score", F.expr(cut))
+    cuts = phrases.select("lang", "text", "n", "total", F.posexplode(F.arrays_zip("firsts", "rests")).alias("cut", "parts"))
+    left, right = (found.select(F.col("phrase").alias(part), F.col("n").alias(name)) for part, name in (("firsts", "l"), ("rests", "r")))
+    scored = cuts.select("lang", "text", "n", "total", "cut", "parts.*").join(left, "firsts").join(right, "rests").withColumn("score", F.expr(cut))
     lowest = scored.groupBy("lang", "text", "n", "total").agg(F.min(F.struct("score", "cut", "l", "r")).alias("low"))
     order = Window.partitionBy("lang").orderBy(F.desc("low.score"), F.desc("n"), "text")
     ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
