@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from larder.functions.columns import loyalty_60_30, rate_divide_first
 from larder.operators import dashboards as D
 from larder.operators import marts as M
+from larder.operators import repurchases as R
 from larder.operators.shares import share_of_total
-from larder.sources.tables import staged_order_lines, staged_orders
+from larder.sources.tables import product_catalog, staged_order_lines, staged_orders
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,8 +306,6 @@ def order_gap_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 best sellers by catalog product, with the catalog's current names."""
-    from larder.sources.tables import product_catalog
-
     return D.catalog_top_products(_lines(spark, folder), product_catalog(spark, folder))
 
 
@@ -333,3 +332,8 @@ def aisle_reorder_lift(spark: SparkSession, folder: str) -> DataFrame:
 def first_item_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of baskets that start with an item of each department."""
     return D.first_item_share(_lines(spark, folder))
+
+
+def product_repurchase_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers come back for each product, and after how many orders."""
+    return R.repurchase_cycle(_orders(spark, folder), _lines(spark, folder), product_catalog(spark, folder))

@@ -28,6 +28,7 @@ from larder.sources import payloads as P
 from larder.sources import warehouse as W
 from larder.sources.history import merge_orders, order_history, payload_copies, staged_copies
 from larder.sources.tables import order_payloads, staged_order_lines, staged_orders
+from larder.sources.versions import list_versions, publish_version
 
 DEFAULT_DATABASE = "orders_analytics"
 
@@ -156,3 +157,14 @@ def merge_order_history(spark: SparkSession, folder: str) -> DataFrame:
     merge_orders(spark, staged_copies(staged_orders(spark, folder), staged_order_lines(spark, folder)), root)
     merge_orders(spark, payload_copies(order_payloads(spark, folder)), root)
     return order_history(spark, root)
+
+
+def publish_warehouse_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staged lake and then the landed payloads as two versions of a fresh warehouse; what each version holds."""
+    root = new_run_dir(spark, "versions")
+    orders, lines = staged_orders(spark, folder), staged_order_lines(spark, folder)
+    _range_check(orders, lines)
+    publish_version(spark, snapshot_tables(Q.clean_orders(orders), Q.clean_order_lines(lines)), root)
+    landed = ingest_payloads(spark, order_payloads(spark, folder), f"{root}/lake")
+    publish_version(spark, snapshot_tables(landed["orders"], landed["lines"]), root)
+    return list_versions(spark, root)
