@@ -61,11 +61,13 @@ def _read_whole(text: Column, schema: str) -> Column:
     """Parse text that holds exactly one JSON value of the schema; null for anything else.
 
     The parser stops after the first value, so the text is read inside a larger
-    document whose end must be reached too.
+    document whose end must be reached too. That end is the text's own hash, which
+    a text that closes the larger document early doesn't hold.
     """
-    around = F.concat(F.lit('{"payload":['), text, F.lit('],"end":1}'))
-    read = F.from_json(around, f"struct<payload:array<{schema}>,end:int,{CORRUPT_FIELD}:string>", _JSON_OPTIONS)
-    whole = read[CORRUPT_FIELD].isNull() & (read["end"] == 1) & (F.size(read["payload"]) == 1)
+    end = F.xxhash64(text)
+    around = F.concat(F.lit('{"payload":['), text, F.lit('],"end":'), end.cast("string"), F.lit("}"))
+    read = F.from_json(around, f"struct<payload:array<{schema}>,end:bigint,{CORRUPT_FIELD}:string>", _JSON_OPTIONS)
+    whole = read[CORRUPT_FIELD].isNull() & (read["end"] == end) & (F.size(read["payload"]) == 1)
     return F.when(whole, read["payload"][0])
 
 

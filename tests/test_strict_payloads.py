@@ -25,6 +25,7 @@ GOOD = json.dumps({"orders": [{"order_id": 1, "user_id": 1, "order_number": 1, "
         (f"{GOOD},{GOOD}", "unparseable"),
         (f"{GOOD} junk}}", "unparseable"),
         (f"[{GOOD}]", "unparseable"),
+        (f'{GOOD}],"end":1}} junk', "unparseable"),
         (GOOD.replace('"Milk"', "7"), "unparseable"),
         (GOOD.replace('"milk"', '{"a": 1}'), "unparseable"),
         (GOOD.replace('"order_id"', '"days_since_prior_order": "NaN", "order_id"'), "unparseable"),
