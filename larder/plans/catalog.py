@@ -27,6 +27,7 @@ def jobs() -> dict:
     found["load_order_snapshot"] = snapshot.load_order_snapshot
     found["ingest_order_payloads"] = snapshot.ingest_order_payloads
     found["merge_order_history"] = snapshot.merge_order_history
+    found["publish_warehouse_versions"] = snapshot.publish_warehouse_versions
     found["ingest_and_load_orders"] = lake_load.ingest_and_load_orders
     found["dashboard_refresh"] = dashboard_refresh
     return dict(sorted(found.items()))
