@@ -19,10 +19,10 @@ PRIOR_ORDERS = 200
 
 def _past_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each product on each past order, with the order's customers and the product's department."""
-    past = orders.groupBy("order_id").agg(F.bool_or(F.col("eval_set") == "prior").alias("prior"), F.bool_or(F.col("eval_set").isin("train", "test")).alias("upcoming"))
-    past = past.where(F.col("prior") & ~F.coalesce("upcoming", F.lit(False))).select("order_id")
-    placed = orders.select("order_id", "user_id").distinct().join(past, "order_id")
-    return lines.groupBy("order_id", "product_id").agg(F.min("department_id").alias("department_id")).join(placed, "order_id")
+    kinds = F.bool_or(F.col("eval_set") == "prior").alias("prior"), F.bool_or(F.col("eval_set").isin("train", "test")).alias("upcoming")
+    placed = orders.groupBy("order_id").agg(*kinds, F.collect_set(F.struct("user_id")).alias("customers"))
+    placed = placed.where(F.col("prior") & ~F.coalesce("upcoming", F.lit(False))).select("order_id", F.inline("customers"))
+    return lines.groupBy("order_id", "product_id").agg(F.min("department_id").alias("department_id")).join(placed.hint("merge"), "order_id")
 
 
 def new_products(orders: DataFrame, lines: DataFrame, top: int = 10) -> DataFrame:
@@ -32,14 +32,15 @@ def new_products(orders: DataFrame, lines: DataFrame, top: int = 10) -> DataFram
     test. Repeated rows add nothing. The score estimates the share of the group's
     orders that hold the product. Ties go to the smaller product_id. A customer who
     has bought nearly everything gets what is left.
+
+    Tables that grow with the customers are merged, never broadcast: as compressed
+    files they look far smaller than they are in memory.
     """
     bought = materialize(_past_purchases(orders, lines), "past_purchases")
     tastes = bought.groupBy("user_id", "department_id").agg(F.count(F.lit(1)).alias("n"))
-    groups = tastes.groupBy("user_id").agg(F.max_by("department_id", F.struct("n", -F.col("department_id"))).alias("taste"))
-    owned = bought.groupBy("user_id").agg(F.count_distinct("product_id").alias("owned"))
-    customers = materialize(groups.join(owned, "user_id"), "customer_tastes")
+    customers = tastes.groupBy("user_id").agg(F.max_by("department_id", F.struct("n", -F.col("department_id"))).alias("taste"))
 
-    grouped = bought.join(customers, "user_id")
+    grouped = materialize(bought.join(customers.hint("merge"), "user_id").select("user_id", "taste", "order_id", "product_id"), "purchases_by_taste")
     sizes = grouped.select("taste", "order_id").distinct().groupBy("taste").agg(F.count(F.lit(1)).alias("group_orders"))
     sold = grouped.select("taste", "product_id", "order_id").distinct().groupBy("taste", "product_id").agg(F.count(F.lit(1)).alias("n"))
     everyone = bought.select("product_id", "order_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("all_n"))
@@ -47,13 +48,16 @@ def new_products(orders: DataFrame, lines: DataFrame, top: int = 10) -> DataFram
     tastes_found = [F.struct(F.lit(r.taste).alias("taste"), F.lit(r.group_orders).alias("group_orders")) for r in sizes.orderBy("taste").collect()]  # one for each department
     if not tastes_found:
         return bought.select("user_id", F.lit(1).alias("rank"), "product_id", F.lit(0.0).alias("score"))
-    listed = everyone.select("product_id", "all_n", F.inline(F.array(*tastes_found))).join(sold, ["taste", "product_id"], "left")
+    listed = everyone.select("product_id", "all_n", F.inline(F.array(*tastes_found))).join(sold.hint("merge"), ["taste", "product_id"], "left")
     score = (F.coalesce("n", F.lit(0)) + PRIOR_ORDERS * F.col("all_n") / every) / (F.col("group_orders") + PRIOR_ORDERS)
     best = Window.partitionBy("taste").orderBy(F.desc("score"), "product_id")
-    listed = listed.withColumn("score", score).withColumn("place", F.row_number().over(best)).select("taste", "place", "product_id", "score")
-
-    # so many places hold ``top`` new products even if all of the customer's own come first
-    places = customers.select("user_id", "taste", F.explode(F.sequence(F.lit(1), (F.col("owned") + top).cast("int"))).alias("place"))
-    offered = places.join(listed, ["taste", "place"]).join(bought.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    return offered.withColumn("rank", rank).where(F.col("rank") <= top).select("user_id", "rank", "product_id", "score")
+    listed = materialize(listed.withColumn("score", score).withColumn("place", F.row_number().over(best)).select("taste", "place", "product_id", "score"), "best_sellers")
+
+    # the customer's own products take places in the list; the new product of rank r is
+    # as many places further down as own products have fewer than r new ones before them
+    own = grouped.select("user_id", "taste", "product_id").distinct().join(listed.drop("score").hint("merge"), ["taste", "product_id"], "left")
+    new_before = F.col("place") - F.row_number().over(Window.partitionBy("user_id").orderBy(F.asc_nulls_last("place")))
+    places = [F.struct(F.lit(r).alias("rank"), (r + F.count_if(F.col("new_before") < r)).cast("int").alias("place")) for r in range(1, top + 1)]
+    offered = own.withColumn("new_before", new_before).groupBy("user_id", "taste").agg(F.array(*places).alias("places"))
+    offered = offered.select("user_id", "taste", F.inline("places"))
+    return offered.join(listed.hint("merge"), ["taste", "place"]).select("user_id", "rank", "product_id", "score")

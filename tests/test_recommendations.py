@@ -29,3 +29,9 @@ def test_everything_left_is_listed(spark):
     rows = new_products(*_input(spark, [(1, 1, "prior", [1, 2, 3]), (2, 2, "prior", [3, 4])])).collect()
     assert {(r.user_id, r.product_id) for r in rows} == {(1, 4), (2, 1), (2, 2)}
     assert new_products(*_input(spark, [(1, 1, "train", [1])])).count() == 0
+
+
+def test_customers_are_never_broadcast(spark, capsys):
+    new_products(*_input(spark, [(1, 1, "prior", [1, 2, 3]), (2, 2, "prior", [3, 4])])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
