@@ -1,5 +1,6 @@
 """Next-basket predictions on made-up customers."""
 
+from larder.operators import reorders
 from larder.operators.reorders import next_basket_reorders
 from tests.helpers import PEAR, staged_lines, staged_orders
 
@@ -39,3 +40,21 @@ def test_no_past_orders(spark):
     orders, lines = _tables(spark, 4)
     assert next_basket_reorders(orders.where("eval_set <> 'prior'"), lines).isEmpty()
     assert next_basket_reorders(orders.limit(0), lines.limit(0)).isEmpty()
+
+
+def test_many_upcoming_orders_of_a_customer_are_judged_once(spark, monkeypatch):
+    orders, lines = _tables(spark)
+    one = {r.product_id: r.probability for r in next_basket_reorders(orders, lines).where("order_id = 76").collect()}
+    more = staged_orders(spark, [(1000 + i, 7, 7 + i, 1, 8, None, "test", 0, FILE) for i in range(70)])
+    signs, judged = reorders._signs, []
+
+    def count(bought, targets, *rest):
+        judged.append(targets.groupBy("user_id").count().where("count > 1").count())
+        return signs(bought, targets, *rest)
+
+    monkeypatch.setattr(reorders, "_signs", count)
+    got = {}
+    for r in next_basket_reorders(orders.unionByName(more), lines).where("order_id = 76 or order_id >= 1000").collect():
+        got.setdefault(r.order_id, {})[r.product_id] = r.probability
+    assert judged == [0, 0]
+    assert len(got) == 71 and all(own == one for own in got.values())
