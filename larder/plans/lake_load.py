@@ -37,7 +37,8 @@ def retired_runs(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def pending_rows(spark: SparkSession, lake_root: str) -> tuple[DataFrame, DataFrame]:
     """The lake's orders and lines that no load has taken yet."""
-    done = retired_runs(spark, lake_root).select(L.RUN_COLUMN)
+    # a row for each load's runs; shuffling by run instead would bring all rows of a run to one task
+    done = F.broadcast(retired_runs(spark, lake_root).select(L.RUN_COLUMN))
     orders, lines = L.lake_scan(spark, lake_root)
     return orders.join(done, L.RUN_COLUMN, "left_anti"), lines.join(done, L.RUN_COLUMN, "left_anti")
 

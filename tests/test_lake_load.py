@@ -33,3 +33,12 @@ def test_backlog_and_new_rows_load_once(spark, scratch, monkeypatch):
     more = lake_load.ingest_and_load(spark, log, lake, database, f"{scratch}/warehouse").first()
     assert tuple(more)[1:] == (3, 1, 10, 12, 10, 12)
     assert ("orders", 10) in [tuple(r) for r in W.load_audit(spark, database).collect()]
+
+
+def test_rows_of_a_run_are_not_brought_together(spark, scratch, capsys):
+    file = "raw_orders/w00/orders_20260105_010006.parquet"
+    lake_load.import_backlog(staged_orders(spark, [(50, 7, 1, 1, 8, None, None, 1, file)]), staged_lines(spark, [(50, 100, *PEAR, 1, 1, file)]), f"{scratch}/lake")
+    for rows in lake_load.pending_rows(spark, f"{scratch}/lake"):
+        rows.explain()
+        assert "hashpartitioning(ingest_run" not in capsys.readouterr().out
+        assert rows.count() == 1
