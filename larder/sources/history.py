@@ -72,20 +72,27 @@ def merge_orders(spark: SparkSession, copies: DataFrame, root: str, parts: int =
     """
     part = F.pmod(F.xxhash64("order_id"), F.lit(parts)).cast("int").alias(PART)
     fetched = F.col("version.fetched_at")
-    new = materialize(copies.select("*", fetched.alias("first_fetched_at"), fetched.alias("last_fetched_at"), part), "order_copies")
+    new = materialize(copies.select("*", part), "order_copies")
     touched = F.broadcast(new.select(PART).distinct())  # at most ``parts`` rows
     orders, lines = (stored.join(touched, PART, "left_semi") for stored in (read_or_empty(spark, f"{root.rstrip('/')}/orders", _ORDERS), _stored_lines(spark, root)))
-    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(*(name for name, _ in PRODUCT_FIELDS)))).alias("basket"))
-    every = new.unionByName(orders.join(baskets, "order_id", "left"))
-    latest = F.max(F.struct("version", *_COLUMNS[1:], F.array_sort(F.coalesce("basket", F.array().cast(_BASKET))).alias("basket"))).alias("kept")
-    merged = every.groupBy("order_id", PART).agg(latest, F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at"))
-    merged = materialize(merged, "merged_orders")
+    basket = F.array_sort(F.coalesce("basket", F.array().cast(_BASKET))).alias("basket")
+    # new copies, stored orders and their stored lines meet in one shuffle, already dealt as they are written
+    every = new.select("order_id", PART, F.struct("version", *_COLUMNS[1:], basket).alias("copy"), fetched.alias("first_fetched_at"), fetched.alias("last_fetched_at"))
+    for rows in (
+        orders.select("order_id", PART, F.struct("version", *_COLUMNS[1:]).alias("stored"), "first_fetched_at", "last_fetched_at"),
+        lines.select("order_id", PART, F.struct(*(name for name, _ in PRODUCT_FIELDS)).alias("product")),
+    ):
+        every = every.unionByName(rows, allowMissingColumns=True)
+    latest = [F.max("copy").alias("copy"), F.max("stored").alias("stored"), F.collect_list("product").alias("basket")]
+    merged = every.repartition(PART).groupBy("order_id", PART).agg(*latest, F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at"))
+    stored = F.when(F.col("stored").isNotNull(), F.struct("stored.version", *(f"stored.{c}" for c in _COLUMNS[1:]), basket))
+    merged = materialize(merged.select("order_id", PART, F.greatest("copy", stored).alias("kept"), "first_fetched_at", "last_fetched_at"), "merged_orders")
     for name, rows in (
         ("orders", merged.select("order_id", *(f"kept.{c}" for c in _COLUMNS[1:]), "first_fetched_at", "last_fetched_at", "kept.version", PART)),
         # an empty basket has a row too, so that every touched partition is replaced
         ("lines", merged.select("order_id", F.inline_outer("kept.basket"), PART)),
     ):
-        rows.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(f"{root.rstrip('/')}/{name}")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(f"{root.rstrip('/')}/{name}")
 
 
 def order_history(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from larder.sources import history
 from larder.sources.history import merge_orders, order_history, order_history_lines, payload_copies, staged_copies
 from tests.helpers import MILK, PEAR, payload_log, product, staged_lines, staged_orders
 
@@ -37,3 +38,18 @@ def test_last_fetched_copy_stays_in_any_order_of_merges(spark, scratch):
     assert (rows[1].first_fetched_at, rows[1].last_fetched_at) == (dt.datetime(2026, 1, 5, 1, 0, 6), dt.datetime(2026, 3, 6))
     assert (rows[2].order_hour_of_day, rows[2].days_since_prior_order) == (9, 3.0)
     assert [(r[0], r[1]) for r in states[0][1]] == [(2, 100)]
+
+
+def test_copies_are_shuffled_once_as_they_are_written(spark, scratch, monkeypatch, capsys):
+    write, plans = history.materialize, []
+
+    def keep(df, name):
+        df.explain()
+        plans.append((name, capsys.readouterr().out))
+        return write(df, name)
+
+    monkeypatch.setattr(history, "materialize", keep)
+    for _ in range(2):
+        merge_orders(spark, payload_copies(payload_log(spark, [{"orders": [_order(1, 10, [product(200, *MILK, 1, 1)])]}])), scratch, parts=4)
+    merged = [plan for name, plan in plans if name == "merged_orders"]
+    assert len(merged) == 2 and all("REPARTITION_BY_COL" in plan and "hashpartitioning(order_id" not in plan for plan in merged)
