@@ -7,8 +7,11 @@ work by it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BITS = 1 << 30
@@ -38,3 +41,14 @@ def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         at = (hashes >> np.uint64(shift)) & most
         found &= (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
     return found
+
+
+def member_test(values: DataFrame) -> Callable[[Column | str], Column]:
+    """A function that tells of a column whether its values are among those of the only column of ``values``.
+
+    With it, a large table is filtered where it is read, so that a join shuffles little of it.
+    """
+    hashes = values.select(F.xxhash64(*values.columns).alias("hash"))
+    table = values.sparkSession.sparkContext.broadcast(build_table(hashes, table_bits(hashes.count())))
+    held = F.pandas_udf(lambda hashes: pd.Series(in_table(table.value, hashes.to_numpy().view(np.uint64))), "boolean")
+    return lambda column: held(F.xxhash64(column))

@@ -5,13 +5,15 @@ ids of sets into buckets, so that similar sets share one. This module confirms
 the similar pairs and joins them to groups, without listing a bucket's pairs: a
 bucket can hold a third of all sets.
 
-1. In buckets of up to ``SMALL`` sets, which most are, all are compared. A larger
-   one has a centre, the set that meets most others in its buckets; copies meet
-   their original most. Each set is compared with its most central one. Most
-   copies are in one component after that, and a bucket of one component is done.
-2. In each other bucket all sets are compared with the centre, and known from
-   then on by the elements in which they differ from it. The copies of a text
-   differ from it in few elements, and mostly in different ones.
+1. In buckets of up to ``SMALL`` sets, which most are, all are compared. Each set
+   in a larger one is compared with the most central set that it meets, the one
+   that meets most others; copies meet their original most. Most copies are in one
+   component after that, and a bucket of one component is done.
+2. Each other bucket has a centre, the set that is the most central one to most of
+   its sets. It need not be in the bucket: so all buckets of a text's copies have
+   the same centre, however many there are, and a copy is compared with it once.
+   The sets are known from then on by the elements in which they differ from it.
+   The copies of a text differ from it in few elements, and mostly in different ones.
 3. Two sets x and y that are linked share many of these differences, unless both
    are linked with the centre and so are joined already. With r = (100 - percent)
    / (100 + percent), x and y are linked if only r of their sizes' sum is in just
@@ -31,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.bit_table import build_table, in_table, table_bits
+from larder.llm.bit_table import build_table, in_table, member_test, table_bits
 from larder.llm.components import connected_components
 from larder.session import materialize
 
@@ -41,10 +43,10 @@ SMALL = 8
 
 def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add a column of both sets of each pair (a, b)."""
-    paired = pairs
+    paired = pairs = materialize(pairs, "likely_pairs")
     for side in "ab":
         # only what the pairs name is shuffled
-        named = table.join(pairs.select(F.col(side).alias("id")).distinct(), "id", "left_semi")
+        named = table.where(member_test(pairs.select(side).distinct())("id"))
         paired = paired.join(named.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
     return paired
 
@@ -65,8 +67,7 @@ def _confirm(percent: int):
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets' intersection holds at least ``percent`` of their union."""
-    # written first, so that Spark knows whether they are few enough to be sent to the sets
-    return with_both(materialize(pairs, "likely_pairs"), sets, "elements").mapInArrow(_confirm(percent), "a long, b long")
+    return with_both(pairs, sets, "elements").mapInArrow(_confirm(percent), "a long, b long")
 
 
 _DIFFERENCES = "centre long, id long, component long, linked boolean, size long, differ long, look_up long, apart array<long>"
@@ -133,6 +134,13 @@ def _all_pairs(small: DataFrame) -> DataFrame:
     return groups.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b")).distinct()
 
 
+def _with_centres(large: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Add to rows (bucket, id) the bucket's centre: what is ``first`` to most of its sets."""
+    votes = large.join(nearest, "id").groupBy("bucket", "first").agg(F.count("id").alias("votes"))
+    chosen = votes.groupBy("bucket").agg(F.max(F.struct("votes", "first")).alias("most"))
+    return large.join(chosen.select("bucket", (-F.col("most.first.back")).alias("centre")), "bucket")
+
+
 def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The group of every set that is linked with another: rows of (node, component).
 
@@ -144,9 +152,10 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely: Cal
     """
     large = members.where(F.col("many") > SMALL)
     meetings = large.groupBy("id").agg(F.sum("many").alias("met"))
-    centres = large.join(meetings, "id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("back"))).alias("first"))
-    large = materialize(large.join(centres, "bucket").select("bucket", "id", "first", (-F.col("first.back")).alias("centre")), "large_buckets")
-    nearest = large.groupBy("id").agg(F.max("first").alias("first")).select((-F.col("first.back")).alias("a"), F.col("id").alias("b")).where("a <> b")
+    firsts = large.join(meetings, "id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("back"))).alias("first"))
+    nearest = materialize(large.join(firsts, "bucket").groupBy("id").agg(F.max("first").alias("first")), "nearest_centres")
+    large = materialize(_with_centres(large.select("bucket", "id"), nearest), "large_buckets")
+    nearest = nearest.select((-F.col("first.back")).alias("a"), F.col("id").alias("b")).where("a <> b")
     pairs = _all_pairs(members.where(F.col("many") <= SMALL)).unionByName(nearest).distinct()
     near = materialize(connected_components(confirmed_links(likely(pairs), sets, percent)), "near_components")
 
@@ -154,7 +163,7 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely: Cal
     labelled = materialize(labelled.select("bucket", "id", "centre", "component"), "labelled_members")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     around = labelled.join(mixed.select("bucket"), "bucket").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"), "component").distinct()
-    apart = materialize(with_both(materialize(around, "around_centres"), sets, "elements").mapInArrow(_differences(percent), _DIFFERENCES), "differences")
+    apart = materialize(with_both(around, sets, "elements").mapInArrow(_differences(percent), _DIFFERENCES), "differences")
 
     found = confirmed_links(likely(_sharing_differences(apart, percent)), sets, percent).union(apart.where("linked").select("centre", "id"))
     for side in "ab":

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from larder.llm import linking
 from larder.llm.near_dedup import near_duplicate_groups
 from larder.llm.similarity_join import segment_buckets, similar_document_groups
 
@@ -78,3 +79,14 @@ def test_linked_sets_share_a_bucket():
                 continue
             owner, keys = segment_buckets(np.concatenate([one, other]), np.array([0, size, size + len(other)]), percent)
             assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size
+
+
+def test_copies_are_compared_with_one_centre(spark, monkeypatch):
+    # sets 1 to 40 each differ from set 0 in elements of their own; the last four buckets lack set 0
+    rows = [(i, np.array([*range(i % 5, 100), *range(1000 * i, 1000 * i + 30 * (i > 0))], np.int64).tobytes()) for i in range(41)]
+    members = [(b, i, 21) for b in range(6) for i in range(41) if i == 0 or i % 2 == b % 2] + [(6 + b, i, 10) for b in range(4) for i in range(1, 41) if i % 4 == b]
+    seen, sharing = [], linking._sharing_differences
+    monkeypatch.setattr(linking, "_sharing_differences", lambda apart, percent: seen.append(apart) or sharing(apart, percent))
+    groups = linking.linked_groups(spark.createDataFrame(members, "bucket long, id long, many long"), spark.createDataFrame(rows, "id long, elements binary"), 80, lambda pairs: pairs)
+    assert groups.isEmpty()
+    assert sorted((r.centre, r.id) for r in seen[0].collect()) == [(0, i) for i in range(1, 41)]
