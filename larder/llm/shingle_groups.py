@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.bit_table import member_test
 from larder.llm.linking import linked_groups, shared_buckets, with_both
 from larder.llm.text_arrays import mix, pieces, split_words, word_hashes
 from larder.session import materialize
@@ -72,10 +73,10 @@ def group_by_shingles(docs: DataFrame, length: int, percent: int, sketch: Callab
     heads = sketches.where("n_shingles > 0 and doc_id is not null").join(copied, _same_class(), "left").where("id is null or id = doc_id").drop(*copied.columns)
 
     members = shared_buckets(heads.select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")))
-    ids = materialize(members.select(F.col("id").alias("doc_id")).distinct(), "compared_documents")
-    marks = heads.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.struct(F.col("n_shingles").alias("size"), "marks").alias("signature"))
+    compared = member_test(members.select("id").distinct())
+    marks = heads.where(compared("doc_id")).select(F.col("doc_id").alias("id"), F.struct(F.col("n_shingles").alias("size"), "marks").alias("signature"))
     marks = materialize(marks, "signatures")
-    sets = materialize(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(length), "id long, elements binary"), "shingle_sets")
+    sets = materialize(texts.where(compared("doc_id")).mapInArrow(_sets(length), "id long, elements binary"), "shingle_sets")
 
     def likely(pairs: DataFrame) -> DataFrame:
         return with_both(pairs, marks, "signature").where(allow(F.col("signature_a"), F.col("signature_b"))).select("a", "b")
