@@ -70,7 +70,9 @@ def group_by_shingles(docs: DataFrame, length: int, percent: int, sketch: Callab
     classes = materialize(classes, "shingle_classes")
     # one document stands for each class; only the classes with copies, which are fewer, are joined
     copied = materialize(_renamed(classes.where("copies > 1")).select(*(f"_{c}" for c in _KEY), "id"), "copied_classes")
-    heads = sketches.where("n_shingles > 0 and doc_id is not null").join(copied, _same_class(), "left").where("id is null or id = doc_id").drop(*copied.columns)
+    rows = sketches.where("n_shingles > 0 and doc_id is not null").withColumn("several", member_test(copied.select("_key_a"))("key_a"))
+    chosen = rows.where("several").join(copied, _same_class(), "left").where("id is null or id = doc_id").drop(*copied.columns)
+    heads = rows.where("not several").unionByName(chosen)
 
     members = shared_buckets(heads.select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")))
     compared = member_test(members.select("id").distinct())
