@@ -16,6 +16,8 @@ proposed throughout, so that its mistakes cost counting but change no result.
 
 The border is most of what is counted, and little of it is frequent. So phrases
 are counted by number only; a last reading adds texts and parts to those found.
+It describes only some occurrences of each phrase, the smaller a share the more
+there are, so that its rows grow with the phrases and not with the texts as well.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ from larder.session import materialize
 #: Bytes that end a clause; phrases don't reach across them.
 CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
+#: How many occurrences of a phrase are described, on average, if it has just enough of them to be frequent.
+DESCRIBED = 16
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "phrase long, n long"
 _DESCRIPTIONS = "phrase long, lang string, text string, firsts array<long>, rests array<long>"
@@ -135,8 +140,12 @@ def _counter(task: Pass):
     return count
 
 
-def _describer(frequent: Broadcast, longest: int):
-    """The langs, and the phrases of several words that a table holds, with their text and the phrases they can be cut into."""
+def _describer(frequent: Broadcast, longest: int, wanted: Broadcast, share: float, common: list[tuple[Broadcast, float]]):
+    """The langs, and wanted phrases of several words, with their text and the phrases they can be cut into.
+
+    Only a ``share`` of their occurrences is described, and a smaller one of those
+    that a table in ``common`` holds. ``frequent`` holds all wanted phrases and their parts.
+    """
 
     def parts(levels: list[np.ndarray]) -> pa.Array:
         lists = np.stack(levels, axis=1).view(np.int64)
@@ -149,12 +158,17 @@ def _describer(frequent: Broadcast, longest: int):
             none = [pa.nulls(len(words.langs), t) for t in (pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([pa.array(words.lang_numbers.view(np.int64)), words.langs, *none], names)
             texts, levels, inside = words.texts(), [], None
+            draws = np.random.default_rng(piece.column("doc_id").fill_null(0).to_numpy().view(np.uint64)[:1]).random(len(words.hashes))
             for length, phrases, within in words.phrases(longest):
                 levels.append(phrases)
                 inside = _held(frequent.value, phrases, within if inside is None else inside[:-1] & inside[1:] & within)
                 if length == 1:
                     continue
-                at = np.flatnonzero(inside)
+                drawn = draws[: len(phrases)]
+                chosen = _held(wanted.value, phrases, inside & (drawn < share))
+                for table, less in common:
+                    chosen &= ~_held(table.value, phrases, chosen & (drawn >= less))
+                at = np.flatnonzero(chosen)
                 found, first = np.unique(phrases[at], return_index=True)
                 at = at[first]
                 text = pc.binary_join_element_wise(*(texts.take(pa.array(at + i)) for i in range(length)), " ")
@@ -200,6 +214,26 @@ def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5, sampl
         found = found.unionByName(last)
 
 
+def _phrase_texts(texts: DataFrame, found: DataFrame, least: int, longest: int) -> DataFrame:
+    """Add lang, text and parts to the found phrases of several words, and lang to the langs."""
+    context, several = texts.sparkSession.sparkContext, found.where(_length() > 1)
+    frequent = context.broadcast(_table_of(found))
+
+    def described(phrases: DataFrame, *choice) -> DataFrame:
+        rows = texts.mapInArrow(_describer(frequent, longest, *choice), _DESCRIPTIONS)
+        return materialize(rows.distinct().join(phrases, "phrase"), "phrase_texts")
+
+    most, level, common = several.agg(F.max("n")).first()[0] or 0, 4 * least, []
+    while level <= most:
+        common.append((context.broadcast(_table_of(several.where(F.col("n") >= level))), DESCRIBED / level))
+        level *= 4
+    first = described(found, frequent, DESCRIBED / least, common)
+    missed = materialize(several.join(first.select("phrase"), "phrase", "left_anti"), "phrases_without_text")
+    if missed.isEmpty():
+        return first
+    return first.unionByName(described(missed, context.broadcast(_table_of(missed)), 1, []))
+
+
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, longest: int = 5, sample: float = 0.2) -> DataFrame:
     """Each lang's ``top`` phrases of words that attract each other most.
 
@@ -216,8 +250,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, longest: in
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     found = frequent_phrases(texts, least, longest, sample)
-    frequent = docs.sparkSession.sparkContext.broadcast(_table_of(found))
-    described = materialize(texts.mapInArrow(_describer(frequent, longest), _DESCRIPTIONS).distinct().join(found, "phrase"), "phrase_texts")
+    described = _phrase_texts(texts, found, least, longest)
     sizes = described.where(_length() == 0).select("lang", F.col("n").alias("total"))
     shorter = F.explode(F.array(F.element_at("firsts", -1), F.element_at("rests", 1))).alias("phrase")
     inside = described.where(_length() > 2).select(shorter, "n").distinct()

@@ -3,9 +3,13 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from larder.llm import collocations as mined
 from larder.llm.collocations import collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string"
@@ -44,5 +48,25 @@ def test_collocations_equal_counting_everything(spark, sample):
     assert any(r[2] == "one two three four five" for r in got)
 
 
+def test_phrases_are_described_wherever_they_occur(spark, monkeypatch):
+    # so few occurrences are described at first that most phrases need the further reading
+    monkeypatch.setattr(mined, "DESCRIBED", 0.1)
+    rows = [(i, f"one two three, w{i % 7} and w{i % 5} or", "en" if i % 3 else None, "") for i in range(90)]
+    got = {tuple(r) for r in collocations(spark.createDataFrame(rows, SCHEMA).repartition(3), least=5, top=40).collect()}
+    assert got == _expected(rows, 5, 40)
+
+
+def test_described_occurrences_do_not_grow_with_the_texts():
+    every = SimpleNamespace(value=np.full(1 << 13, 255, np.uint8))
+
+    def described(documents):
+        batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": ["one two"], "lang": ["en"]}) for i in range(documents)]
+        rows = mined._describer(every, 5, every, 16 / 100, [(every, 16 / documents)])(iter(batches))
+        return sum(len(b) - b.column("text").null_count for b in rows)
+
+    assert 4 <= described(400) <= 40
+    assert 4 <= described(4000) <= 40
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
