@@ -22,7 +22,7 @@ there are, so that its rows grow with the phrases and not with the texts as well
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.bit_table import build_table, in_table, table_bits
 from larder.llm.text_arrays import mix, pieces, split_words, word_hashes
-from larder.session import materialize
+from larder.session import materialize, materialize_numbers
 
 #: Bytes that end a clause; phrases don't reach across them.
 CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -191,9 +191,9 @@ def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5, sampl
     """
     context = texts.sparkSession.sparkContext
 
-    def counted(task: Pass, threshold: int, name: str) -> DataFrame:
+    def counted(task: Pass, threshold: int, name: str, write: Callable = materialize) -> DataFrame:
         totals = texts.mapInArrow(_counter(task), _COUNTS).groupBy("phrase").agg(F.sum("n").alias("n"))
-        return materialize(totals.where((_length() == 0) | (F.col("n") >= threshold)), name)
+        return write(totals.where((_length() == 0) | (F.col("n") >= threshold)), name)
 
     # three standard deviations below what a phrase at the threshold has in the sample
     lowered = max(1, int(sample * least - 3 * (sample * (1 - sample) * least) ** 0.5))
@@ -210,7 +210,7 @@ def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5, sampl
             return found
         table, before = table | more, held
         held = context.broadcast(table)
-        last = counted(Pass(range(2, longest + 1), held, longest, before), least, "further_phrases")
+        last = counted(Pass(range(2, longest + 1), held, longest, before), least, "further_phrases", materialize_numbers)
         found = found.unionByName(last)
 
 
@@ -228,7 +228,7 @@ def _phrase_texts(texts: DataFrame, found: DataFrame, least: int, longest: int)
         common.append((context.broadcast(_table_of(several.where(F.col("n") >= level))), DESCRIBED / level))
         level *= 4
     first = described(found, frequent, DESCRIBED / least, common)
-    missed = materialize(several.join(first.select("phrase"), "phrase", "left_anti"), "phrases_without_text")
+    missed = materialize_numbers(several.join(first.select("phrase"), "phrase", "left_anti"), "phrases_without_text")
     if missed.isEmpty():
         return first
     return first.unionByName(described(missed, context.broadcast(_table_of(missed)), 1, []))
