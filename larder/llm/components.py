@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.session import materialize
+from larder.session import materialize_numbers
 
 
 def _nearest(links: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def _nearest(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hang each node's larger neighbours on its smallest one."""
+    """Hang each node's larger neighbours on its smallest one; links may repeat."""
     both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    return _nearest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
+    return _nearest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -28,6 +28,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return up.unionByName(across).distinct()
 
 
+def _all_on_roots(links: DataFrame) -> bool:
+    """Whether each node has a single link, to one that has none itself."""
+    ends = F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("up")), F.struct(F.col("other").alias("id"), F.lit(0).alias("up"))))
+    roles = links.select(ends.alias("end")).groupBy("end.id").agg((F.sum("end.up") + F.max(1 - F.col("end.up"))).alias("roles"))
+    return (roles.agg(F.max("roles")).first()[0] or 0) <= 1
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of each linked node: rows of (node, component), the smallest node reachable.
 
@@ -37,13 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in links.columns[:2])
     current = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct()
-    before = None
-    while True:
-        current = materialize(current, "component_links")
-        state = current.agg(F.count("node"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        current = _small_star(_large_star(current))
+    current = materialize_numbers(current, "component_links")
+    while not _all_on_roots(current):
+        current = materialize_numbers(_small_star(_large_star(current)), "component_links")
     roots = current.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     return current.select("node", F.col("other").alias("component")).unionByName(roots)

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from larder.llm import linking
+from larder.llm import components, linking
 from larder.llm.near_dedup import near_duplicate_groups
 from larder.llm.similarity_join import segment_buckets, similar_document_groups
 
@@ -90,3 +90,12 @@ def test_copies_are_compared_with_one_centre(spark, monkeypatch):
     groups = linking.linked_groups(spark.createDataFrame(members, "bucket long, id long, many long"), spark.createDataFrame(rows, "id long, elements binary"), 80, lambda pairs: pairs)
     assert groups.isEmpty()
     assert sorted((r.centre, r.id) for r in seen[0].collect()) == [(0, i) for i in range(1, 41)]
+
+
+def test_links_to_one_root_take_no_further_step(spark, monkeypatch):
+    written, write = [], components.materialize_numbers
+    monkeypatch.setattr(components, "materialize_numbers", lambda df, name: written.append(name) or write(df, name))
+    links = spark.createDataFrame([(1, i) for i in range(2, 30)] + [(40, 41), (41, 40)], "a long, b long")
+    got = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert got == {i: 1 for i in range(1, 30)} | {40: 40, 41: 40}
+    assert len(written) == 1
