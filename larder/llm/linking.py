@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.bit_table import build_table, in_table, member_test, table_bits
 from larder.llm.components import connected_components
-from larder.session import materialize
+from larder.session import materialize, materialize_numbers
 
 #: Buckets with up to so many sets have few enough pairs to compare them all.
 SMALL = 8
@@ -43,10 +43,10 @@ SMALL = 8
 
 def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add a column of both sets of each pair (a, b)."""
-    paired = pairs = materialize(pairs, "likely_pairs")
+    paired = pairs = materialize_numbers(pairs, "likely_pairs")
+    # only what the pairs name is shuffled
+    named = table.where(member_test(pairs.select(F.explode(F.array("a", "b")).alias("id")))("id"))
     for side in "ab":
-        # only what the pairs name is shuffled
-        named = table.where(member_test(pairs.select(side).distinct())("id"))
         paired = paired.join(named.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
     return paired
 
@@ -125,7 +125,7 @@ def shared_buckets(banded: DataFrame) -> DataFrame:
     # hardly any buckets are shared, so most rows need not be shuffled again
     table = banded.sparkSession.sparkContext.broadcast(build_table(leaders.select("bucket"), table_bits(leaders.count())))
     shared = F.pandas_udf(lambda buckets: pd.Series(in_table(table.value, buckets.to_numpy().view(np.uint64))), "boolean")
-    return materialize(banded.where(shared("bucket")).join(leaders, "bucket"), "bucket_members")
+    return materialize_numbers(banded.where(shared("bucket")).join(leaders, "bucket"), "bucket_members")
 
 
 def _all_pairs(small: DataFrame) -> DataFrame:
@@ -153,14 +153,14 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely: Cal
     large = members.where(F.col("many") > SMALL)
     meetings = large.groupBy("id").agg(F.sum("many").alias("met"))
     firsts = large.join(meetings, "id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("back"))).alias("first"))
-    nearest = materialize(large.join(firsts, "bucket").groupBy("id").agg(F.max("first").alias("first")), "nearest_centres")
-    large = materialize(_with_centres(large.select("bucket", "id"), nearest), "large_buckets")
+    nearest = materialize_numbers(large.join(firsts, "bucket").groupBy("id").agg(F.max("first").alias("first")), "nearest_centres")
+    large = materialize_numbers(_with_centres(large.select("bucket", "id"), nearest), "large_buckets")
     nearest = nearest.select((-F.col("first.back")).alias("a"), F.col("id").alias("b")).where("a <> b")
     pairs = _all_pairs(members.where(F.col("many") <= SMALL)).unionByName(nearest).distinct()
-    near = materialize(connected_components(confirmed_links(likely(pairs), sets, percent)), "near_components")
+    near = materialize_numbers(connected_components(confirmed_links(likely(pairs), sets, percent)), "near_components")
 
     labelled = large.join(near.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    labelled = materialize(labelled.select("bucket", "id", "centre", "component"), "labelled_members")
+    labelled = materialize_numbers(labelled.select("bucket", "id", "centre", "component"), "labelled_members")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     around = labelled.join(mixed.select("bucket"), "bucket").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"), "component").distinct()
     apart = materialize(with_both(around, sets, "elements").mapInArrow(_differences(percent), _DIFFERENCES), "differences")

@@ -99,3 +99,13 @@ def test_links_to_one_root_take_no_further_step(spark, monkeypatch):
     got = {r.node: r.component for r in components.connected_components(links).collect()}
     assert got == {i: 1 for i in range(1, 30)} | {40: 40, 41: 40}
     assert len(written) == 1
+
+
+def test_both_sides_of_pairs_are_found_with_one_table(spark, monkeypatch):
+    tables, make = [], linking.member_test
+    monkeypatch.setattr(linking, "member_test", lambda values: tables.append(values) or make(values))
+    names = spark.createDataFrame([(i, f"n{i}") for i in range(9)], "id long, name string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (4, 8)], "a long, b long")
+    got = {(r.a, r.b, r.name_a, r.name_b) for r in linking.with_both(pairs, names, "name").collect()}
+    assert got == {(a, b, f"n{a}", f"n{b}") for a, b in ((1, 2), (1, 3), (4, 8))}
+    assert len(tables) == 1
