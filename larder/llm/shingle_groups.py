@@ -11,13 +11,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.bit_table import member_test
+from larder.llm.bit_table import held_by, in_table, member_table, member_test
 from larder.llm.linking import linked_groups, shared_buckets, with_both
 from larder.llm.text_arrays import mix, pieces, split_words, word_hashes
-from larder.session import materialize
+from larder.session import materialize, materialize_numbers
 
 #: What a method's sketch of each document holds: buckets to share with similar documents, and marks to judge pairs by.
 SKETCH = ["doc_id", "n_shingles", "key_a", "key_b", "buckets", "marks"]
@@ -48,12 +49,19 @@ def set_keys(values: np.ndarray, first: np.ndarray) -> tuple[pa.Array, pa.Array]
     return pa.array(keys[0]), pa.array(keys[1])
 
 
-def _sets(length: int):
+def _sets(length: int, wanted: Broadcast):
+    """The sets of the documents that a table holds by ``hash``.
+
+    Testing for them here and not in a function before saves each task a second Python process.
+    """
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            values, first = shingles(piece.column("text"), length)
-            rows = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(rows, pa.binary())], ["id", "elements"])
+        for batch in batches:
+            held = in_table(wanted.value, batch.column("hash").to_numpy().view(np.uint64))
+            for piece in pieces([batch.filter(pa.array(held))]):
+                values, first = shingles(piece.column("text"), length)
+                rows = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(rows, pa.binary())], ["id", "elements"])
 
     return sets
 
@@ -67,25 +75,25 @@ def group_by_shingles(docs: DataFrame, length: int, percent: int, sketch: Callab
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(texts.mapInArrow(sketch, _SKETCH_SCHEMA), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy(*_KEY).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id is not null")
-    classes = materialize(classes, "shingle_classes")
     # one document stands for each class; only the classes with copies, which are fewer, are joined
-    copied = materialize(_renamed(classes.where("copies > 1")).select(*(f"_{c}" for c in _KEY), "id"), "copied_classes")
+    copied = materialize_numbers(_renamed(classes.where("copies > 1")).select(*(f"_{c}" for c in _KEY), "id"), "copied_classes")
     rows = sketches.where("n_shingles > 0 and doc_id is not null").withColumn("several", member_test(copied.select("_key_a"))("key_a"))
     chosen = rows.where("several").join(copied, _same_class(), "left").where("id is null or id = doc_id").drop(*copied.columns)
-    heads = rows.where("not several").unionByName(chosen)
+    heads = materialize(rows.where("not several").unionByName(chosen).select(F.col("doc_id").alias("id"), "n_shingles", "buckets", "marks"), "class_heads")
 
-    members = shared_buckets(heads.select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")))
-    compared = member_test(members.select("id").distinct())
-    marks = heads.where(compared("doc_id")).select(F.col("doc_id").alias("id"), F.struct(F.col("n_shingles").alias("size"), "marks").alias("signature"))
+    members = shared_buckets(heads.select("id", F.explode("buckets").alias("bucket")))
+    wanted = member_table(members.select("id"))
+    marks = heads.where(held_by(wanted)("id")).select("id", F.struct(F.col("n_shingles").alias("size"), "marks").alias("signature"))
     marks = materialize(marks, "signatures")
-    sets = materialize(texts.where(compared("doc_id")).mapInArrow(_sets(length), "id long, elements binary"), "shingle_sets")
+    hashed = texts.withColumn("hash", F.xxhash64("doc_id"))
+    sets = materialize(hashed.mapInArrow(_sets(length, wanted), "id long, elements binary"), "shingle_sets")
 
     def likely(pairs: DataFrame) -> DataFrame:
         return with_both(pairs, marks, "signature").where(allow(F.col("signature_a"), F.col("signature_b"))).select("a", "b")
 
     groups = linked_groups(members, sets, percent, likely).withColumnRenamed("node", "id")
     named = _renamed(classes.join(groups, "id", "left").withColumn("component_id", F.coalesce("component", "id")))
-    return _with_groups(sketches.select("doc_id", *_KEY), named)
+    return _with_groups(sketches.select("doc_id", *_KEY), materialize_numbers(named, "class_groups"))
 
 
 def _renamed(classes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from larder.llm import components, linking
+from larder.llm import components, linking, shingle_groups
 from larder.llm.near_dedup import near_duplicate_groups
 from larder.llm.similarity_join import segment_buckets, similar_document_groups
 
@@ -109,3 +109,18 @@ def test_both_sides_of_pairs_are_found_with_one_table(spark, monkeypatch):
     got = {(r.a, r.b, r.name_a, r.name_b) for r in linking.with_both(pairs, names, "name").collect()}
     assert got == {(a, b, f"n{a}", f"n{b}") for a, b in ((1, 2), (1, 3), (4, 8))}
     assert len(tables) == 1
+
+
+def test_tasks_need_one_python_process(spark, texts, monkeypatch):
+    plans, write = {}, shingle_groups.materialize
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(shingle_groups, "materialize", noted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert similar_document_groups(docs, 4, 85).count() == len(texts)
+    assert plans["shingle_sets"].count("MapInArrow") == 1
+    assert "ArrowEvalPython" not in plans["shingle_sets"]
+    assert plans["signatures"].count("ArrowEvalPython") == 1
