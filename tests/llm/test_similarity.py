@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from larder.llm import components, linking, shingle_groups
+from larder.llm import components, linking, near_dedup, shingle_groups
 from larder.llm.near_dedup import near_duplicate_groups
 from larder.llm.similarity_join import segment_buckets, similar_document_groups
 
@@ -124,3 +124,19 @@ def test_tasks_need_one_python_process(spark, texts, monkeypatch):
     assert plans["shingle_sets"].count("MapInArrow") == 1
     assert "ArrowEvalPython" not in plans["shingle_sets"]
     assert plans["signatures"].count("ArrowEvalPython") == 1
+
+
+def test_long_texts_are_read_in_small_batches(spark):
+    make, most = near_dedup._sketch(2), 8 << 20
+
+    def sketch(batches):
+        for batch in batches:
+            assert batch.nbytes < most
+            yield from make(iter([batch]))
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.range(400).coalesce(1).selectExpr("id as doc_id", "repeat(concat('w', id % 300, ' '), 10000) as text")
+    groups = shingle_groups.group_by_shingles(docs, 2, 80, sketch, near_dedup._marks_allow(80)).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: i % 300 for i in range(400)}
+    assert spark.conf.get(name) == before
