@@ -8,7 +8,8 @@ length. Instead:
 2. One pass over all texts counts the proposed phrases and their negative border:
    every phrase that occurs and whose two parts, but not itself, were proposed.
 3. If a border phrase turns out frequent, longer phrases around it were not
-   counted yet. A further pass counts these, until no pass finds a new one.
+   counted yet. One further pass counts these, of all lengths: whatever holds such
+   a phrase is treated as proposed if its two parts are.
 
 All counts are exact, whatever the sample holds. Tasks know the proposed phrases
 from a bit table. A phrase that the table takes for a proposed one is treated as
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.bit_table import build_table, in_table, table_bits
-from larder.llm.text_arrays import mix, pieces, split_words, word_hashes
+from larder.llm.text_arrays import mix, pieces, split_words, text_bytes, word_hashes
 from larder.session import materialize, materialize_numbers
 
 #: Bytes that end a clause; phrases don't reach across them.
@@ -45,6 +46,10 @@ CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
 DESCRIBED = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_ENDS = np.isin(np.arange(256), list(CLAUSE_ENDS))
+_IN_WORD = ~_ENDS & ~np.isin(np.arange(256), list(b"\t "))
+#: Letters in lower case, and every clause end as a line end.
+_READ = np.where(_ENDS, 10, np.frombuffer(bytes(range(256)).lower(), np.uint8)).astype(np.uint8)
 _COUNTS = "phrase long, n long"
 _DESCRIPTIONS = "phrase long, lang string, text string, firsts array<long>, rests array<long>"
 
@@ -68,31 +73,38 @@ class Pass(NamedTuple):
     sample: float = 1.0  #: share of the clauses read
 
 
+def _sampled(piece: pa.RecordBatch, sample: float) -> pa.RecordBatch:
+    """The piece with a share of its clauses, chosen by doc_id and place, before any words are looked for."""
+    data, bounds = text_bytes(piece.column("text"))
+    starts = np.unique(np.concatenate([np.flatnonzero(_ENDS[data]) + 1, bounds[:-1]]))
+    starts = starts[starts < len(data)]
+    owner = np.searchsorted(bounds, starts, side="right") - 1
+    ids = piece.column("doc_id").fill_null(-1).to_numpy().view(np.uint64)
+    keep = mix(mix(ids)[owner] + (starts - bounds[owner]).astype(np.uint64)) < np.uint64(int(sample * (1 << 64)))
+    sizes = np.diff(np.append(starts, len(data)))
+    offsets = np.append(0, np.cumsum(np.bincount(owner, sizes * keep, len(piece)))).astype(np.int32)
+    texts = pa.StringArray.from_buffers(len(piece), pa.py_buffer(offsets), pa.py_buffer(data[np.repeat(keep, sizes)]))
+    return piece.set_column(piece.schema.get_field_index("text"), "text", texts)
+
+
 class _Clauses:
     """The words of a piece of input, in the sampled clauses only."""
 
     def __init__(self, piece: pa.RecordBatch, sample: float):
-        read = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
-        read[list(CLAUSE_ENDS)] = 10
-        words = split_words(piece.column("text"), ~np.isin(read, [9, 10, 32]))
-        words = words._replace(data=read[words.data])
-        self.data, starts, ends = words.data, words.starts, words.ends
+        words = split_words((_sampled(piece, sample) if sample < 1 else piece).column("text"), _IN_WORD)
+        words = words._replace(data=_READ[words.data])
+        self.data, self.sizes = words.data, words.ends - words.starts
         owner = np.repeat(np.arange(len(piece)), np.diff(words.first))
         coded = piece.column("lang").dictionary_encode()
         self.langs = coded.dictionary
-        lang = coded.indices.to_numpy()[owner]
+        self.lang = coded.indices.to_numpy()[owner]
         names = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in self.langs.to_pylist()], np.uint64)
         self.lang_numbers = _numbered(names, 0)
-        hashes = _numbered(mix(word_hashes(words) + names[lang]), 1)
-        breaks = np.append(0, np.cumsum(words.data == 10))
-        last = np.ones(len(hashes), bool)
-        last[:-1] = (breaks[starts[1:]] > breaks[ends[:-1]]) | (np.diff(owner) > 0)
-        keep = slice(None)
-        if sample < 1 and len(hashes):
-            number = np.cumsum(last) - last
-            ids = piece.column("doc_id").fill_null(-1).to_numpy().view(np.uint64)
-            keep = mix(mix(ids)[owner] + (number - number[words.first[:-1].clip(max=len(number) - 1)][owner]).astype(np.uint64)) < np.uint64(int(sample * (1 << 64)))
-        self.hashes, self.last, self.lang, self.sizes = (x[keep] for x in (hashes, last, lang, ends - starts))
+        self.hashes = _numbered(mix(word_hashes(words) + names[self.lang]), 1)
+        # the words before each clause end and the last of each text
+        before = np.concatenate([np.searchsorted(words.starts, np.flatnonzero(words.data == 10)), words.first[1:]]) - 1
+        self.last = np.zeros(len(self.hashes), bool)
+        self.last[before[before >= 0]] = True
 
     def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, the phrase that begins at each word, and whether it lies within a clause."""
@@ -104,8 +116,8 @@ class _Clauses:
             yield length, found, within
 
     def texts(self) -> pa.Array:
-        """The text of every word, if all clauses were read."""
-        letters = self.data[~np.isin(self.data, [9, 10, 32])]
+        """The text of every word."""
+        letters = self.data[_IN_WORD[self.data]]
         offsets = np.append(0, np.cumsum(self.sizes)).astype(np.int32)
         return pa.StringArray.from_buffers(len(self.sizes), pa.py_buffer(offsets), pa.py_buffer(letters))
 
@@ -133,18 +145,21 @@ def _counter(task: Pass):
             inside = []
             for length, phrases, within in words.phrases(task.lengths[-1]):
                 wanted = [x[:-1] & x[1:] & within for x in inside] or [within, within]
-                inside = [x if t is None or length > task.deepest else _held(t, phrases, x) for t, x in zip(tables, wanted, strict=True)]
+                # what the pass before did not count may be frequent, however long
+                known = [wanted[1] if task.before else wanted[0], wanted[1]]
+                inside = [x if t is None or length > task.deepest else x & ~k | _held(t, phrases, x & k) for t, x, k in zip(tables, wanted, known, strict=True)]
                 if length in task.lengths:
                     yield rows(*np.unique(phrases[wanted[0] & ~wanted[1] if task.before else wanted[0]], return_counts=True))
 
     return count
 
 
-def _describer(frequent: Broadcast, longest: int, wanted: Broadcast, share: float, common: list[tuple[Broadcast, float]]):
+def _describer(frequent: Broadcast, longest: int, wanted: Broadcast, share: float, common: list[tuple[Broadcast, float]], rarer: Broadcast | None = None):
     """The langs, and wanted phrases of several words, with their text and the phrases they can be cut into.
 
     Only a ``share`` of their occurrences is described, and a smaller one of those
-    that a table in ``common`` holds. ``frequent`` holds all wanted phrases and their parts.
+    that a table in ``common`` holds, unless ``rarer`` has them: phrases that such a
+    table takes for more common ones. ``frequent`` holds all wanted phrases and their parts.
     """
 
     def parts(levels: list[np.ndarray]) -> pa.Array:
@@ -166,8 +181,10 @@ def _describer(frequent: Broadcast, longest: int, wanted: Broadcast, share: floa
                     continue
                 drawn = draws[: len(phrases)]
                 chosen = _held(wanted.value, phrases, inside & (drawn < share))
+                passed = np.zeros(len(phrases), bool)
                 for table, less in common:
-                    chosen &= ~_held(table.value, phrases, chosen & (drawn >= less))
+                    passed |= _held(table.value, phrases, chosen & (drawn >= less))
+                chosen &= ~passed | _held(rarer.value, phrases, passed) if rarer else ~passed
                 at = np.flatnonzero(chosen)
                 found, first = np.unique(phrases[at], return_index=True)
                 at = at[first]
@@ -183,6 +200,11 @@ def _table_of(phrases: DataFrame) -> np.ndarray:
     return build_table(phrases.select("phrase"), table_bits(phrases.count()))
 
 
+def _known(table: Broadcast) -> Callable[[Column | str], Column]:
+    """A function that tells of a column of phrases whether the table holds them."""
+    return F.pandas_udf(lambda phrases: pd.Series(in_table(table.value, phrases.to_numpy().view(np.uint64))), "boolean")
+
+
 def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5, sample: float = 0.2) -> DataFrame:
     """The number and the count n of all phrases of up to ``longest`` words that occur ``least`` times or more in a lang.
 
@@ -201,17 +223,13 @@ def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5, sampl
     longer = counted(Pass(range(3, longest + 1), context.broadcast(_table_of(short)), 2, sample=sample), lowered, "sampled_phrases")
     table = _table_of(short.unionByName(longer))
     held = context.broadcast(table)
-    found = last = counted(Pass(range(1, longest + 1), held, longest), least, "phrases")
-    while True:
-        known = F.pandas_udf(lambda phrases, held=held: pd.Series(in_table(held.value, phrases.to_numpy().view(np.uint64))), "boolean")
-        missed = last.where(_length().between(1, longest - 1)).where(~known("phrase"))
-        more = build_table(missed.select("phrase"), len(table) * 8)
-        if not more.any():
-            return found
-        table, before = table | more, held
-        held = context.broadcast(table)
-        last = counted(Pass(range(2, longest + 1), held, longest, before), least, "further_phrases", materialize_numbers)
-        found = found.unionByName(last)
+    found = counted(Pass(range(1, longest + 1), held, longest), least, "phrases")
+    missed = found.where(_length().between(1, longest - 1)).where(~_known(held)("phrase"))
+    more = build_table(missed.select("phrase"), len(table) * 8)
+    if not more.any():
+        return found
+    further = Pass(range(2, longest + 1), context.broadcast(table | more), longest, held)
+    return found.unionByName(counted(further, least, "further_phrases", materialize_numbers))
 
 
 def _phrase_texts(texts: DataFrame, found: DataFrame, least: int, longest: int) -> DataFrame:
@@ -223,11 +241,14 @@ def _phrase_texts(texts: DataFrame, found: DataFrame, least: int, longest: int)
         rows = texts.mapInArrow(_describer(frequent, longest, *choice), _DESCRIPTIONS)
         return materialize(rows.distinct().join(phrases, "phrase"), "phrase_texts")
 
-    most, level, common = several.agg(F.max("n")).first()[0] or 0, 4 * least, []
+    most, level, common, mistaken = several.agg(F.max("n")).first()[0] or 0, 4 * least, [], F.lit(False)
     while level <= most:
-        common.append((context.broadcast(_table_of(several.where(F.col("n") >= level))), DESCRIBED / level))
+        table = context.broadcast(_table_of(several.where(F.col("n") >= level)))
+        common.append((table, DESCRIBED / level))
+        mistaken |= (F.col("n") < level) & _known(table)("phrase")
         level *= 4
-    first = described(found, frequent, DESCRIBED / least, common)
+    rarer = context.broadcast(_table_of(several.where(mistaken)))
+    first = described(found, frequent, DESCRIBED / least, common, rarer)
     missed = materialize_numbers(several.join(first.select("phrase"), "phrase", "left_anti"), "phrases_without_text")
     if missed.isEmpty():
         return first

@@ -70,3 +70,19 @@ def test_described_occurrences_do_not_grow_with_the_texts():
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_one_further_pass_finds_phrases_of_all_lengths(spark, monkeypatch):
+    written, write = [], mined.materialize_numbers
+    monkeypatch.setattr(mined, "materialize_numbers", lambda df, name: written.append(name) or write(df, name))
+    rows = [(1 + i, f"one two three four five six, w{i}", "en", "") for i in range(60)]
+    got = {tuple(r) for r in collocations(spark.createDataFrame(rows, SCHEMA).repartition(3), least=50, top=40, sample=0.001).collect()}
+    assert got == _expected(rows, 50, 40)
+    assert written.count("further_phrases") == 1
+
+
+def test_phrases_taken_for_more_common_ones_are_described():
+    every = SimpleNamespace(value=np.full(1 << 13, 255, np.uint8))
+    piece = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["one two"], "lang": ["en"]})
+    texts = [r["text"] for b in mined._describer(every, 5, every, 1, [(every, 0)], every)(iter([piece])) for r in b.to_pylist()]
+    assert texts == [None, "one two"]
